@@ -32,8 +32,10 @@ def is_score(score: ColumnOrName) -> Column:
 
 def is_matrix(matrix: Column) -> Column:
     """Whether a list holds exactly five numbers within [0, 1]. Never null."""
-    valid = (F.size(matrix) == len(CLASSES)) & F.forall(matrix, lambda p: p.between(0.0, 1.0))
-    return F.coalesce(valid, F.lit(False))
+    in_range = (F.array_min(matrix) >= 0.0) & (F.array_max(matrix) <= 1.0)
+    # The search for a number that is not there gives null if the list holds a null.
+    is_filled = ~F.array_contains(matrix, -1.0)
+    return F.coalesce((F.size(matrix) == len(CLASSES)) & in_range & is_filled, F.lit(False))
 
 
 def predicted_class(matrix: ColumnOrName) -> Column:
@@ -58,7 +60,11 @@ def published_sentiment(sentences: ColumnOrName) -> Column:
 
 def post_weighted(matrices: ColumnOrName) -> Column:
     """The mean, over sentences, of the expected worth of the class."""
-    return _mean(matrices, lambda p: sum(F.get(p, k) * float(k - NEUTRAL) for k in CLASSES))
+
+    def expectation(p: Column) -> Column:
+        return 2.0 * (F.get(p, 4) - F.get(p, 0)) + (F.get(p, 3) - F.get(p, 1))
+
+    return _mean(matrices, expectation)
 
 
 def _mean(items: ColumnOrName, term: Callable[[Column], Column]) -> Column:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.text import digest
-from moodtide.operators.relational import skew_join, with_column_once
+from moodtide.operators.relational import with_column_once
 
 
 class SentenceModel(Protocol):
@@ -21,24 +19,7 @@ class SentenceModel(Protocol):
         """
 
 
-def predict_by_sentence(rows: DataFrame, classify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """`SentenceModel.predict` for a model that needs a table with one sentence per row.
-
-    `classify` gets the distinct rows `_post`, `position`, `text` and adds `matrix`. Posts are
-    identified by their content, so copies are classified once and a retried task finds the same
-    identities again.
-    """
-    keyed = with_column_once(rows, "_post", digest(F.to_json("sentence_texts")))
-    table = (
-        keyed.select("_post", "sentence_texts")
-        .distinct()
-        .select("_post", F.posexplode("sentence_texts").alias("position", "text"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "matrix")))
-    answers = classify(table).groupBy("_post").agg(in_order["matrix"].alias("matrices"))
-    matrices = F.when(F.size("sentence_texts") == 0, F.array()).otherwise(F.col("matrices"))
-    return (
-        skew_join(keyed, answers, ["_post"], "left")
-        .withColumns({"matrices": matrices, "error": F.lit(None).cast("string")})
-        .drop("_post")
-    )
+def with_matrices(rows: DataFrame, matrices: Column) -> DataFrame:
+    """The answer of a model that is an expression and cannot fail."""
+    answered = with_column_once(rows, "matrices", matrices)
+    return answered.withColumn("error", F.lit(None).cast("string"))

@@ -8,10 +8,11 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from moodtide.functions.scores import CLASSES, NEUTRAL
 from moodtide.operators.relational import with_column_once
@@ -21,6 +22,8 @@ Classifier = Callable[[str], Sequence[float]]
 # A post on several tracks reaches a task as adjacent rows, so a small cache spares the repeats.
 CACHED_SENTENCES = 4096
 
+_ANSWER = pa.struct({"matrices": pa.list_(pa.list_(pa.float64())), "error": pa.string()})
+
 # Send this module's functions along with the tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,13 +42,12 @@ class PythonModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         load = self._load
 
-        @F.pandas_udf("matrices array<array<double>>, error string")
-        def answers(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf(from_arrow_type(_ANSWER))
+        def answers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             classify = load()
             cached = lru_cache(CACHED_SENTENCES)(lambda text: [float(p) for p in classify(text)])
             for posts in batches:
-                results = [_answer(cached, sentences) for sentences in posts]
-                yield pd.DataFrame(results, columns=["matrices", "error"])
+                yield pa.array([_answer(cached, texts) for texts in posts.to_pylist()], _ANSWER)
 
         answered = with_column_once(rows, "_answer", answers("sentence_texts"))
         return answered.select(*rows.columns, "_answer.*")

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.scores import NEUTRAL, SCORE_LIMIT
 from moodtide.functions.text import digest, tokens
-from moodtide.models.base import predict_by_sentence
+from moodtide.models.base import with_matrices
 from moodtide.operators.relational import skew_join, with_column_once
 
 TOTALS = range(-SCORE_LIMIT, SCORE_LIMIT + 1)
@@ -35,57 +33,60 @@ class Lexicon:
         self._table = table
         self._weights = small_lexicon(table, max_inline_words)
 
-    @property
-    def is_inline(self) -> bool:
-        return self._weights is not None
+    def with_classes(self, rows: DataFrame) -> DataFrame:
+        """Add `classes`: for each of `sentence_texts`, 2 plus its summed weights, kept within 0 to 4."""
+        if self._weights is None:
+            return self._with_joined_classes(rows)
+        return rows.withColumn("classes", F.transform("sentence_texts", self._inline_class))
 
-    @cached_property
-    def _words_by_weight(self) -> Mapping[int, Sequence[str]]:
-        groups = defaultdict(list)
+    def with_class(self, rows: DataFrame) -> DataFrame:
+        """Add the class `predicted` for each row's `text`, taken as one sentence."""
+        classified = self.with_classes(rows.withColumn("sentence_texts", F.array("text")))
+        return with_column_once(classified, "predicted", F.get("classes", 0)).select(
+            *rows.columns, "predicted"
+        )
+
+    def _inline_class(self, sentence: Column) -> Column:
+        words_by_weight = defaultdict(list)
         for word, weight in sorted(self._weights.items()):
             if weight:
-                groups[weight].append(word)
-        return groups
-
-    def total(self, sentence: Column) -> Column:
-        """The summed weights of a sentence, clamped to [-2, 2]. Needs an inline lexicon."""
+                words_by_weight[weight].append(word)
 
-        def weight_of(token: Column) -> Column:
+        def add(total: Column, token: Column) -> Column:
             # `isin` is a hash lookup, whereas a map literal is searched entry by entry.
-            groups = self._words_by_weight.items()
-            return F.coalesce(*(F.when(token.isin(words), w) for w, words in groups), F.lit(0))
-
-        return _clamp(
-            F.aggregate(tokens(sentence), F.lit(0), lambda so_far, token: so_far + weight_of(token))
-        )
-
-    def with_total(self, rows: DataFrame) -> DataFrame:
-        """Add the clamped `total` of each row's `text`, taken as one sentence."""
-        if self.is_inline:
-            return rows.withColumn("total", self.total(F.col("text")))
-        texts = rows.select("text").distinct()
-        words = texts.withColumn("_text", digest("text")).select(
-            "_text", F.explode(tokens("text")).alias("word")
+            sums = (F.when(token.isin(words), total + w) for w, words in words_by_weight.items())
+            return F.coalesce(*sums, total)
+
+        return _class_of(F.aggregate(tokens(sentence), F.lit(0), add))
+
+    def _with_joined_classes(self, rows: DataFrame) -> DataFrame:
+        """Rows are identified by their sentences, so copies are worked out once."""
+        keyed = with_column_once(rows, "_post", digest(F.to_json("sentence_texts")))
+        words = (
+            keyed.select("_post", "sentence_texts")
+            .distinct()
+            .select("_post", F.posexplode("sentence_texts").alias("position", "text"))
+            .select("_post", "position", F.explode(tokens("text")).alias("word"))
         )
         totals = (
             skew_join(words, self._table, ["word"])
-            .groupBy("_text")
+            .groupBy("_post", "position")
             .agg(F.sum("weight").alias("total"))
+            .groupBy("_post")
+            .agg(F.map_from_entries(F.collect_list(F.struct("position", "total"))).alias("_totals"))
         )
-        return (
-            skew_join(rows.withColumn("_text", digest("text")), totals, ["_text"], "left")
-            .withColumn("total", _clamp(F.col("total")))
-            .drop("_text")
+        classes = F.transform(
+            "sentence_texts",
+            lambda _, position: _class_of(F.coalesce(F.col("_totals")[position], F.lit(0))),
+        )
+        return skew_join(keyed, totals, ["_post"], "left").select(
+            *rows.columns, classes.alias("classes")
         )
-
-    def with_class(self, rows: DataFrame) -> DataFrame:
-        """Add the class `predicted` for each row's `text`."""
-        return self.with_total(rows).withColumn("predicted", F.col("total") + NEUTRAL).drop("total")
 
 
-def _clamp(total: Column) -> Column:
-    known = F.coalesce(total, F.lit(0))
-    return F.greatest(F.lit(TOTALS[0]), F.least(F.lit(TOTALS[-1]), known)).cast("int")
+def _class_of(total: Column) -> Column:
+    clamped = F.greatest(F.lit(TOTALS[0]), F.least(F.lit(TOTALS[-1]), total))
+    return (clamped + NEUTRAL).cast("int")
 
 
 class LexiconModel:
@@ -99,19 +100,5 @@ class LexiconModel:
         self._matrices = [matrix for _, matrix in rows]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        if not self._lexicon.is_inline:
-            return predict_by_sentence(rows, self._classify)
-        matrices = F.transform(
-            "sentence_texts", lambda sentence: self._matrix(self._lexicon.total(sentence))
-        )
-        return with_column_once(rows, "matrices", matrices).withColumn(
-            "error", F.lit(None).cast("string")
-        )
-
-    def _classify(self, sentences: DataFrame) -> DataFrame:
-        return self._lexicon.with_total(sentences).withColumn(
-            "matrix", self._matrix(F.col("total"))
-        )
-
-    def _matrix(self, total: Column) -> Column:
-        return F.get(F.lit(self._matrices), total - TOTALS[0])
+        matrices = F.transform("classes", lambda index: F.get(F.lit(self._matrices), index))
+        return with_matrices(self._lexicon.with_classes(rows), matrices).drop("classes")

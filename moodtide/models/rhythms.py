@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.operators.trends import HOURS_PER_DAY, day_profiles
-from moodtide.session import materialize
+from moodtide.session import in_parallel, materialize
 
 
 class Rhythms(NamedTuple):
@@ -43,8 +43,10 @@ def _assign(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=100, initSteps=clusters)
-    models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
+    k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=100)
+    models = in_parallel(
+        points.sparkSession, lambda seed: k_means.fit(points, {k_means.seed: seed}), range(attempts)
+    )
     return min(models, key=_shortcomings).transform(points)
 
 

@@ -2,42 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.scores import CLASSES
+from moodtide import schemas
+from moodtide.functions.columns import ColumnOrName
+from moodtide.functions.scores import CLASS_NAMES, CLASSES
 from moodtide.functions.text import TOKEN, clean
-from moodtide.models.base import predict_by_sentence
-from moodtide.session import cached, materialize
+from moodtide.models.base import with_matrices
+from moodtide.session import cached
 
 # A word, joined to the negation before it if there is one.
 TERM = rf"(?:(?:not|no|never|hardly|(?<=n['’])t) )?{TOKEN}"
-CONTRAST = r"\bbut\b"
+CONTRAST = " but "
+# The model's row for this term, which no sentence has, holds the intercepts.
+BIAS = ""
 
-# The model holds five weights per term, so this bounds it at ten megabytes.
+# A model has five weights for each of its most frequent terms, so it stays below 20 MB.
 MAX_TERMS = 2**18
+WEIGHTS = schemas.record(term=schemas.STRING, **dict.fromkeys(CLASS_NAMES, schemas.DOUBLE))
 
 
-def terms(text: str) -> Column:
-    """The features of a sentence. A term that comes before a "but" is one of its own."""
+def terms(sentence: ColumnOrName) -> Column:
+    """The features of a sentence. What is conceded before a "but" gets terms of its own."""
 
     def add_clause(earlier: Column, clause: Column) -> Column:
-        conceded = F.transform(earlier, lambda term: F.concat(F.lit("~"), term))
+        conceded = F.transform(earlier, lambda term: F.concat(term, F.lit(CONTRAST)))
         return F.array_union(conceded, F.regexp_extract_all(clause, F.lit(TERM), 0))
 
-    clauses = F.split(F.lower(clean(text)), CONTRAST, 2)
+    clauses = F.split(F.lower(clean(sentence)), CONTRAST, 2)
     return F.aggregate(clauses, F.array().cast("array<string>"), add_clause)
 
 
 class TrainedModel:
-    """A `SentenceModel` that Spark ML trains and applies across the cluster."""
+    """A `SentenceModel` given by a table of `WEIGHTS`.
 
-    def __init__(self, stages: PipelineModel) -> None:
-        self._stages = stages
+    Spark ML fits it. Scoring works on Arrow batches of whole posts, because Spark ML would need a
+    row per sentence, and so a shuffle to put the posts together again.
+    """
+
+    def __init__(self, weights: pa.Table) -> None:
+        self._weights = weights
 
     @classmethod
     def fit(cls, examples: DataFrame, iterations: int = 30, penalty: float = 1.0) -> TrainedModel:
@@ -45,39 +55,62 @@ class TrainedModel:
 
         `penalty` is the precision of a normal prior on the weights, so it fades as data grows.
         """
-        counted = examples.groupBy(terms("text").alias("terms"), "label").agg(
-            F.count("*").alias("weight")
-        )
+        counted = examples.groupBy("text", "label").agg(F.count("*").alias("weight"))
         # One blank example per class keeps all five possible, even if the data lacks some.
         prior = examples.sparkSession.range(len(CLASSES), numPartitions=1).select(
-            F.array(F.lit("")), F.col("id").cast("int"), F.lit(1)
+            F.array(F.lit(BIAS)), F.col("id").cast("int"), F.lit(1)
         )
-        with cached(materialize(counted.union(prior), "examples")) as training:
-            vectorizer = CountVectorizer(
-                inputCol="terms", outputCol="features", vocabSize=MAX_TERMS
-            ).fit(training)
+        training = counted.select(terms("text").alias("terms"), "label", "weight").union(prior)
+        with cached(training):
             size = training.agg(F.sum("weight")).first()[0]
-            classifier = LogisticRegression(
+            counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
+            vectorizer = counter.fit(training)
+            fitted = LogisticRegression(
                 family="multinomial",
                 weightCol="weight",
                 maxIter=iterations,
                 regParam=penalty / size,
                 standardization=False,
             ).fit(vectorizer.transform(training))
-        return cls(PipelineModel([vectorizer, classifier]))
+        vocabulary = np.array([*vectorizer.vocabulary, BIAS], dtype=object)
+        weights = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector])
+        is_kept = np.append(vocabulary[:-1] != BIAS, True)
+        return cls(pa.table([vocabulary[is_kept], *weights[:, is_kept]], names=WEIGHTS.names))
 
     @classmethod
-    def load(cls, folder: str) -> TrainedModel:
-        return cls(PipelineModel.load(folder))
+    def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
+        weights = spark.read.schema(WEIGHTS).parquet(folder).limit(MAX_TERMS + 2).toArrow()
+        if weights.num_rows > MAX_TERMS + 1:
+            raise ValueError(f"the model in {folder} has more than {MAX_TERMS} terms")
+        return cls(weights)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the weights as a Parquet table, to a folder that does not exist yet."""
+        spark.createDataFrame(self._weights).write.parquet(folder)
 
-    def save(self, folder: str) -> None:
-        """Write the model to a folder that does not exist yet."""
-        self._stages.save(folder)
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return with_matrices(rows, self._matrices(F.transform("sentence_texts", terms)))
 
     def classify(self, sentences: DataFrame) -> DataFrame:
         """Add the `matrix` of each row's `text`, taken as one sentence."""
-        predicted = self._stages.transform(sentences.withColumn("terms", terms("text")))
-        return predicted.select(*sentences.columns, vector_to_array("probability").alias("matrix"))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        return predict_by_sentence(rows, self.classify)
+        return sentences.withColumn("matrix", F.explode(self._matrices(F.array(terms("text")))))
+
+    def _matrices(self, terms_by_sentence: Column) -> Column:
+        vocabulary = self._weights["term"].combine_chunks()
+        weights = np.column_stack([self._weights[name] for name in CLASS_NAMES])
+        bias = weights[vocabulary.index(BIAS).as_py()]
+
+        @F.arrow_udf("array<array<double>>")
+        def probabilities(posts: pa.Array) -> pa.Array:
+            sentences = pc.list_flatten(posts)
+            known = pc.index_in(pc.list_flatten(sentences), vocabulary)
+            owners = pc.list_parent_indices(sentences).filter(known.is_valid())
+            logits = np.tile(bias, (len(sentences), 1))
+            np.add.at(logits, owners.to_numpy(), weights[known.drop_null().to_numpy()])
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            flat = (odds / odds.sum(axis=1, keepdims=True)).ravel()
+            matrices = pa.ListArray.from_arrays(np.arange(0, flat.size + 1, len(bias)), flat)
+            ends = np.cumsum(pc.list_value_length(posts).fill_null(0))
+            return pa.ListArray.from_arrays(np.append(0, ends), matrices, mask=posts.is_null())
+
+        return probabilities(terms_by_sentence)

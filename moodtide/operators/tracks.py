@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtide import schemas
-from moodtide.functions.text import digest, distinct_tokens
-from moodtide.operators.relational import skew_join, with_column_once
+from moodtide.functions.text import digest, distinct_tokens, tokens
+from moodtide.operators.relational import first_per_key, skew_join, with_column_once
 
 # The index takes about twenty times the room of the track strings that it is built from.
 MAX_BROADCAST_TRACK_BYTES = 4 * 2**20
 
+_SHARD_BYTES = 2**20
+
 
 def track_table(spark: SparkSession, keywords: Iterable[str]) -> DataFrame:
     """Tracks from a list of keyword strings."""
@@ -36,12 +38,10 @@ def match_tracks(
     `max_broadcast_bytes`, their index is broadcast: `rows` is not shuffled and may be a stream.
     Beyond that the same lookups become shuffle joins.
     """
-    parsed = _parse(tracks)
-    anchors = _anchors(parsed)
-    tokenized = with_column_once(
-        rows.where(F.isnotnull("text")), "_tokens", distinct_tokens("text")
-    )
     track_bytes = tracks.agg(F.sum(F.octet_length("keyword"))).first()[0] or 0
+    parsed = _parse(tracks, shards=track_bytes // _SHARD_BYTES + 1)
+    anchors = _anchors(parsed)
+    tokenized = with_column_once(rows.where(F.isnotnull("text")), "_tokens", tokens("text"))
     if track_bytes <= max_broadcast_bytes:
         hits = _broadcast_hits(tokenized, anchors).join(F.broadcast(parsed), "_track")
     else:
@@ -55,57 +55,60 @@ def match_tracks(
     return hits.select(*rows.columns, "keyword", F.explode(first_phrase).alias("phrase"))
 
 
-def _parse(tracks: DataFrame) -> DataFrame:
+def _parse(tracks: DataFrame, shards: int) -> DataFrame:
     """One row per distinct keyword, with those of its phrases that have a token."""
     phrases = F.transform(
         F.split("keyword", ","),
         lambda text: F.struct(F.trim(text).alias("text"), distinct_tokens(text).alias("tokens")),
     )
-    return (
-        tracks.select("keyword")
+    keywords = (
+        tracks.where(F.isnotnull("keyword"))
+        .select("keyword", F.pmod(F.xxhash64("keyword"), F.lit(shards)).alias("_shard"))
+        .repartition("_shard")
         .distinct()
-        .select(
-            "keyword",
-            digest("keyword").alias("_track"),
-            F.filter(phrases, lambda phrase: F.size(phrase["tokens"]) > 0).alias("_phrases"),
-        )
     )
+    track = F.struct(
+        digest("keyword").alias("_track"),
+        F.filter(phrases, lambda phrase: F.size(phrase["tokens"]) > 0).alias("_phrases"),
+    )
+    return with_column_once(keywords, "track", track).select("keyword", "_shard", "track.*")
 
 
 def _anchors(parsed: DataFrame) -> DataFrame:
-    """One row per phrase, with its `_anchor` and the `_others` of its tokens."""
-    uses = parsed.select("_track", F.posexplode("_phrases.tokens").alias("_position", "tokens"))
-    uses = uses.select("_track", "_position", F.explode("tokens").alias("token"))
-    popularity = (
-        parsed.select(F.explode(F.array_distinct(F.flatten("_phrases.tokens"))).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("tracks"))
-    )
-    # Among equally rare tokens the longest is the least likely to be an everyday word.
-    rarity = F.struct("tracks", -F.length("token"), "token")
-    return (
-        skew_join(uses, popularity, ["token"])
-        .groupBy("_track", "_position")
-        .agg(F.min_by("token", rarity).alias("_anchor"), F.collect_list("token").alias("_others"))
-        .withColumn("_others", F.array_remove("_others", F.col("_anchor")))
+    """One row per phrase, with its `_anchor` and the `_others` of its tokens.
+
+    Any anchor gives the same matches, so a token's rarity is judged within one shard of the tracks.
+    Among equally rare tokens the longest is the least likely to be an everyday word.
+    """
+    same_token = Window.partitionBy("_shard", "_anchor")
+    uses = (
+        parsed.select("_shard", "_track", F.posexplode("_phrases").alias("_position", "phrase"))
+        .withColumn("_anchor", F.explode("phrase.tokens"))
+        .withColumn("tracks", F.dense_rank().over(same_token.orderBy("_track")))
+        .withColumn("tracks", F.max("tracks").over(same_token))
     )
+    rarity = ["tracks", F.length("_anchor").desc(), "_anchor"]
+    others = F.array_remove("phrase.tokens", F.col("_anchor")).alias("_others")
+    rarest = first_per_key(uses, ["_shard", "_track", "_position"], rarity)
+    return rarest.select("_track", "_position", "_anchor", others)
 
 
-def _holds_all(tokens: Column) -> Column:
-    return (F.size(tokens) == 0) | (F.size(F.array_except(tokens, "_tokens")) == 0)
+def _holds_all(wanted: Column) -> Column:
+    return (F.size(wanted) == 0) | (F.size(F.array_intersect("_tokens", wanted)) == F.size(wanted))
 
 
 def _broadcast_hits(tokenized: DataFrame, anchors: DataFrame) -> DataFrame:
+    is_first_use = F.array_position("_tokens", F.col("_anchor")) == F.col("_place") + 1
     return (
-        tokenized.withColumn("_anchor", F.explode("_tokens"))
-        .join(F.broadcast(anchors), "_anchor")
-        .where(_holds_all(F.col("_others")))
+        tokenized.select("*", F.posexplode("_tokens").alias("_place", "_token"))
+        .join(F.broadcast(anchors), F.col("_token") == F.col("_anchor"))
+        .where(F.when(is_first_use, _holds_all(F.col("_others"))))
     )
 
 
 def _shuffled_hits(tokenized: DataFrame, anchors: DataFrame) -> DataFrame:
     """Tokens travel with a digest of their text, so a long text is not copied once per token."""
-    keyed = tokenized.withColumn("_digest", digest("text"))
+    keyed = with_column_once(tokenized, "_digest", digest("text"))
     words = keyed.select("_digest", F.explode("_tokens").alias("_anchor")).distinct()
     candidates = skew_join(words, anchors, ["_anchor"])
     return skew_join(keyed, candidates, ["_digest"]).where(_holds_all(F.col("_others")))

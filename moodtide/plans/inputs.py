@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from moodtide.models.lexicon import Lexicon, LexiconModel
+from moodtide.session import in_parallel
 from moodtide.sources.datasets import read_table
 from moodtide.sources.store import Store
 
@@ -29,6 +30,5 @@ def loaded_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
         store.current.spec.name: store.current.replace,
         store.archive.spec.name: store.archive.load,
     }
-    for name in tables:
-        loaders[name](read_table(spark, data_dir, name))
+    in_parallel(spark, lambda name: loaders[name](read_table(spark, data_dir, name)), tables)
     return store

@@ -64,9 +64,9 @@ def distill_sentence_model(
 def learned_post_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the English originals with a model trained on the ratings, saved and loaded again."""
     output = output or scratch_folder(spark, "learned-scores")
-    TrainedModel.fit(_ratings(spark, data_dir, "train")).save(f"{output}/model")
+    TrainedModel.fit(_ratings(spark, data_dir, "train")).save(spark, f"{output}/model")
     posts = eligible(read_table(spark, data_dir, "posts"))
-    scored = score_texts(posts, TrainedModel.load(f"{output}/model"))
+    scored = score_texts(posts, TrainedModel.load(spark, f"{output}/model"))
     scores = scored.select("id", F.size("matrices").alias("sentence_count"), *SCORES)
     scores = save(scores, f"{output}/scores")
     outside = read_table(spark, data_dir, "post_predictions")
@@ -84,7 +84,7 @@ def learn_lexicon(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def _train_and_test(training: DataFrame, test: DataFrame, output: str) -> DataFrame:
     model = TrainedModel.fit(training)
-    model.save(f"{output}/model")
+    model.save(training.sparkSession, f"{output}/model")
     results = model.classify(test).withColumn("predicted", predicted_class("matrix"))
     results = save(results, f"{output}/results")
     report_figures(evaluation.accuracy(results), f"{output}/figures.json")

@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
+PARALLEL_JOBS = 8
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -73,3 +81,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def in_parallel(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run an independent Spark job per item, several at a time, so that small ones share the cluster."""
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        # Each thread gets its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]

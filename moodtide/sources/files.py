@@ -16,8 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -29,6 +28,11 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def file_size(self) -> int:
+        """The length of a file in bytes; 0 for a folder."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else 0
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -50,13 +54,14 @@ class Location:
 
         The bytes pass through a fixed buffer, so the parts may be of any size.
         """
-        files = parts._system.globStatus(self._hadoop.fs.Path(parts._path, "part-*"))
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        files = parts._system.globStatus((parts / "part-*")._path)
         with closing(self._system.create(self._path, True)) as output:
             output.write(bytearray(opening.encode()))
             for file in filter(lambda status: status.getLen() > 0, files):
                 with closing(parts._system.open(file.getPath())) as part:
                     part.seek(skip)
-                    self._hadoop.io.IOUtils.copyBytes(part, output, _COPY_BUFFER_BYTES, False)
+                    copy(part, output, _COPY_BUFFER_BYTES, False)
                 skip = 0
             output.write(bytearray(ending.encode()))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from typing import ClassVar
@@ -14,12 +15,13 @@ from pyspark.sql.types import StructField, StructType
 from moodtide import schemas
 from moodtide.functions import clock
 from moodtide.operators.relational import first_per_key
+from moodtide.session import in_parallel
 from moodtide.sources.files import Location, safety_copy
 
 KEY_PROPERTY = "moodtide.key"
 
 _BOOKKEEPING = schemas.record(
-    _version=schemas.LONG, _deleted=schemas.BOOLEAN, day=schemas.STRING, _settled=schemas.BOOLEAN
+    _version=schemas.LONG, _deleted=schemas.BOOLEAN, day=schemas.STRING, _write=schemas.LONG
 )
 
 
@@ -107,12 +109,12 @@ class KeyedTable(Table):
     """A table partitioned by `day`, which is part of its key. It takes one writer at a time.
 
     Parquet has no MERGE, and rewriting a day for every micro-batch would cost far more than the
-    batch. So an upsert only appends its rows with a `_version`, and `read` keeps the winning
-    version of each key. Compaction rewrites a day with its winners and marks it `_settled`; such a
-    day is read by a plain scan.
+    batch. So an upsert only appends its rows, with a `_version`, in a `_write` partition of their
+    own, and `read` keeps the winning version of each key. A day that consists of a single write, as
+    it does after compaction, is *settled* and is read by a plain scan.
     """
 
-    partitioning: ClassVar[str] = "PARTITIONED BY (day, _settled)"
+    partitioning: ClassVar[str] = "PARTITIONED BY (day, _write)"
 
     version_limit: int | None = None
 
@@ -131,18 +133,18 @@ class KeyedTable(Table):
 
     def days(self) -> list[str]:
         """The days that hold files, oldest first."""
-        return sorted(self._settled_by_day())
+        return sorted(self._writes_per_day())
 
     def unsettled_days(self) -> list[str]:
         """The days that may hold superseded rows, oldest first."""
-        return sorted(day for day, settled in self._settled_by_day().items() if not settled)
+        return sorted(day for day, writes in self._writes_per_day().items() if writes > 1)
 
     def read(self, *hidden: str) -> DataFrame:
         """One row per key, with any `hidden` columns asked for.
 
         Filters on `day` prune partitions, and filters on the rest of the key reach the files.
         """
-        return self._winners(*self._split()).select(*self.spec.schema.names, *hidden)
+        return self._winners(self.read_all_versions()).select(*self.spec.schema.names, *hidden)
 
     def read_between(self, column: str, first: int, last: int | None = None) -> DataFrame:
         """The rows whose `column`, the epoch seconds that decide `day`, lies in a closed range."""
@@ -156,28 +158,23 @@ class KeyedTable(Table):
 
         That is `kept`, `inserted` or `replaced`. After compaction the last two look alike.
         """
-        settled, unsettled = self._split()
         oldest = F.min("_version").over(Window.partitionBy(*self.spec.key))
-        rows = self._winners(
-            settled.withColumn("_oldest", F.col("_version")),
-            unsettled.withColumn("_oldest", oldest),
-        )
         change = (
             F.when(F.col("_version") < since, "kept")
             .when(F.col("_oldest") < since, "replaced")
             .otherwise("inserted")
         )
+        rows = self._winners(self.read_all_versions(), _oldest=oldest)
         return rows.select(*self.spec.schema.names, change.alias("change"))
 
     def read_all_versions(self) -> DataFrame:
         """Everything in storage, superseded rows included."""
-        settled, unsettled = self._split()
-        return settled.unionByName(unsettled)
+        saved = self._interrupted_rewrite()
+        return self._visible(self._scan() if saved is None else self._scan().unionByName(saved))
 
-    def load(self, rows: DataFrame) -> None:
-        """Upsert many rows into well-sized files. In an empty table they need no compaction."""
-        rows = self._versioned(rows, _now()).hint("rebalance", "day")
-        self._append(rows, settled=not self.days())
+    def load(self, rows: DataFrame) -> int:
+        """`upsert` for many rows, with a shuffle that gathers them into well-sized files."""
+        return self.upsert(rows.hint("rebalance", "day"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Insert or wholly replace rows, which must have distinct keys. Returns their version.
@@ -187,16 +184,16 @@ class KeyedTable(Table):
         so for all writes to the table; the order of delivery then does not matter.
         """
         version = _now() if version is None else version
-        self._append(self._versioned(rows, version))
+        self._append(self._as_stored(rows, _version=version, _deleted=False))
         return version
 
     def supersede(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
         """In one write, upsert `new` and delete the keys of `old` that it lacks."""
         version = _now() if version is None else version
-        rows = self._versioned(new, version).unionByName(
-            self._versioned(old.select(*self.spec.key), version, deleted=True)
-        )
-        self._append(first_per_key(rows, self.spec.key, ["_deleted"]))
+        blanks = {name: "NULL" for name in self.spec.schema.names if name not in self.spec.key}
+        deletions = self._as_stored(old, _version=version, _deleted=True, **blanks)
+        upserts = self._as_stored(new, _version=version, _deleted=False)
+        self._append(first_per_key(upserts.union(deletions), self.spec.key, ["_deleted"]))
 
     def rewrite(
         self, days: Collection[str], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -204,77 +201,71 @@ class KeyedTable(Table):
         """Overwrite `days` with those of their winning rows that `keep` returns.
 
         An overwrite is not atomic, so the rows are first saved beside the table. If the job is
-        interrupted, readers fall back on that copy and the next rewrite puts it back.
+        interrupted, readers fall back on that copy and the next rewrite begins by putting it back.
         """
-        if not days:
-            return
         if (saved := self._interrupted_rewrite()) is not None:
             self._append(saved)
-        rows = keep(self._winners(*self._split_files()).where(F.col("day").isin(*days)))
-        order = self._file_order()
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            saved_days = [day for (day,) in saved.select("day").distinct().collect()]
+            self._overwrite(saved_days, lambda rows: rows)
+        if days:
+            self._overwrite(days, keep)
+
+    def _overwrite(self, days: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> None:
+        stored = self._visible(self._scan()).where(F.col("day").isin(list(days)))
+        rows = self._as_stored(keep(self._winners(stored)), _write=_now())
+        rows = self._in_file_order(rows.repartitionByRange(*self._file_order()))
         with safety_copy(rows, self._copy_folder(), "day") as saved:
-            for day in sorted(days):
-                self._overwrite_day(day, saved.where(F.col("day") == day))
-
-    def _overwrite_day(self, day: str, rows: DataFrame) -> None:
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION (day = {sql_text(day)}, _settled) "
-            "SELECT * FROM {rows}",
-            rows=self._as_stored(rows, settled=True).drop("day"),
-        )
 
-    def _append(self, rows: DataFrame, settled: bool = False) -> None:
-        self._as_stored(rows, settled).write.insertInto(self.name)
-
-    def _as_stored(self, rows: DataFrame, settled: bool) -> DataFrame:
-        day, *rest = self._file_order()
-        rows = rows.withColumn("_settled", F.lit(settled)).select(*self.stored_schema.names)
-        return rows.sortWithinPartitions(day, "_settled", *rest)
-
-    def _versioned(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
-        given = {"_version": version, "_deleted": deleted, "_settled": False}
-        if deleted:
-            given |= {name: None for name in self.spec.schema.names if name not in self.spec.key}
-        if self.spec.precedence and self.spec.precedence.name not in rows.columns:
-            given[self.spec.precedence.name] = None
-        literals = {name: F.lit(value) for name, value in given.items()}
-        return rows.withColumns(literals).select(
-            *(F.col(field.name).cast(field.dataType.simpleString()) for field in self.stored_schema)
+            def overwrite_day(day: str) -> None:
+                writer = self._in_file_order(saved.where(F.col("day") == day)).drop("day").write
+                writer = writer.partitionBy("_write").option("partitionOverwriteMode", "static")
+                writer.parquet(f"{self.location}/day={day}", mode="overwrite")
+
+            try:
+                in_parallel(self.spark, overwrite_day, days)
+            finally:
+                self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+
+    def _append(self, rows: DataFrame) -> None:
+        self._in_file_order(self._as_stored(rows, _write=_now())).write.insertInto(self.name)
+
+    def _as_stored(self, rows: DataFrame, **constants: object) -> DataFrame:
+        """The stored columns with their stored types. `constants` are given as SQL literals."""
+        optional = ["_write", *([self.spec.precedence.name] if self.spec.precedence else [])]
+        values = {name: "NULL" for name in optional if name not in rows.columns} | constants
+        return rows.selectExpr(
+            *(
+                f"CAST({values.get(f.name, f'`{f.name}`')} AS {f.dataType.simpleString()}) `{f.name}`"
+                for f in self.stored_schema
+            )
         )
 
     def _file_order(self) -> list[Column]:
-        names = ["day", *(name for name in self.spec.key if name != "day")]
+        names = ["day", "_write", *(name for name in self.spec.key if name != "day")]
         return [F.desc(name) if name in self.spec.descending else F.asc(name) for name in names]
 
-    def _winners(self, settled: DataFrame, unsettled: DataFrame) -> DataFrame:
-        order = [F.desc(self.spec.precedence.name)] if self.spec.precedence else []
-        latest = first_per_key(unsettled, self.spec.key, [*order, F.desc("_version")])
-        return settled.unionByName(latest.where(~F.col("_deleted")))
-
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        """The stored rows whose keys are known to be distinct, and all others."""
-        settled, unsettled = self._split_files()
-        if (saved := self._interrupted_rewrite()) is None:
-            return settled, unsettled
-        return settled.limit(0), unsettled.unionByName(settled).unionByName(saved)
-
-    def _split_files(self) -> tuple[DataFrame, DataFrame]:
-        stored = self._scan()
-        if self.version_limit is not None:
-            stored = stored.where(F.col("_version") < self.version_limit)
-        days = self._settled_by_day().items()
-        return (
-            stored.where(F.col("day").isin([day for day, settled in days if settled])),
-            stored.where(F.col("day").isin([day for day, settled in days if not settled])),
-        )
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._file_order())
 
-    def _settled_by_day(self) -> dict[str, bool]:
-        days: dict[str, bool] = {}
-        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            values = dict(part.split("=") for part in partition.split("/"))
-            days[values["day"]] = days.get(values["day"], True) and values["_settled"] == "true"
-        return days
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        if self.version_limit is None:
+            return rows
+        return rows.where(F.col("_version") < self.version_limit)
+
+    def _winners(self, rows: DataFrame, **over_versions: Column) -> DataFrame:
+        """`over_versions` adds columns that look at all versions of a key; null on settled days."""
+        is_interrupted = self._copy_folder().is_complete()
+        if (unsettled := self.unsettled_days()) or is_interrupted:
+            is_contested = F.col("day").isin(unsettled) | F.lit(is_interrupted)
+            order = [F.desc(self.spec.precedence.name)] if self.spec.precedence else []
+            contested = rows.where(is_contested).withColumns(over_versions)
+            latest = first_per_key(contested, self.spec.key, [*order, F.desc("_version")])
+            rows = rows.where(~is_contested).unionByName(latest, allowMissingColumns=True)
+        return rows.where("NOT _deleted")
+
+    def _writes_per_day(self) -> Counter[str]:
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return Counter(name.split("/")[0].removeprefix("day=") for (name,) in partitions)
 
     def _copy_folder(self) -> Location:
         return Location(self.spark, f"{self.location}.rewrite")

@@ -22,6 +22,8 @@ ANSWERED_POST = schemas.record(
     weighted=schemas.DOUBLE,
 )
 
+_WAITS_PER_SLOT = 6
+
 
 def join_answers(
     posts: DataFrame,
@@ -37,17 +39,19 @@ def join_answers(
     that are hours away. The salt spreads those deliveries over `salts` tasks, as a streaming join
     cannot split a hot key by itself.
     """
-    # The deliveries of one post may be identical, so the salt has to come from their position.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), "ts", "text"), F.lit(salts))
+    width = _WAITS_PER_SLOT * wait
+    # Deliveries of one post may be identical, so the salt also depends on where they were read.
+    salt = F.pmod(F.hash(F.spark_partition_id(), "ts", "text"), F.lit(salts))
     waiting = schedule.watermarked(eligible(posts)).select(
-        "id", "ts", "text", clock.bucket_end("ts", wait).alias("slot"), salt.alias("salt")
+        "id", "ts", "text", clock.bucket_end("ts", width).alias("slot"), salt.alias("salt")
     )
-    slot = clock.bucket_end("scored_at", wait)
+    earliest_post = F.expr(f"scored_at - INTERVAL {wait} SECONDS")
+    slots = F.array(clock.bucket_end(earliest_post, width), clock.bucket_end("scored_at", width))
     answers = (
         schedule.watermarked(succeeded(score_matrices(predictions)), "scored_at")
         .select("post_id", "scored_at", *SCORES)
-        .withColumn("post_slot", F.explode(F.array(slot - wait, slot)))
-        .withColumn("post_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1))))
+        .withColumn("post_slot", F.explode(F.array_distinct(slots)))
+        .withColumn("post_salt", F.explode(F.lit(list(range(salts)))))
     )
     same_key = [F.col(name) == F.col(f"post_{name}") for name in ("id", "slot", "salt")]
     in_time = F.col("scored_at").between(F.col("ts"), F.expr(f"ts + INTERVAL {wait} SECONDS"))

@@ -47,7 +47,7 @@ def start_history_without_resends(
 
     def write(firsts: DataFrame, batch_id: int) -> None:
         compact_when_due(schedule, batch_id, store.history, counted.before(batch_id))
-        with cached(firsts):
+        with cached(firsts.select("post.*")) as firsts:
             _recount(store.history, counted, firsts, batch_id)
 
     firsts = (
@@ -60,6 +60,7 @@ def start_history_without_resends(
         )
         .select(*_POST, "seen_between", *(f"first.{name}" for name in ("timestamp", *SCORES)))
         .withColumn("day", clock.day_key("timestamp"))
+        .select(F.struct("*").alias("post"))
     )
     return start_batches(firsts, write, store.checkpoint(COUNTED.name), schedule)
 
