@@ -40,10 +40,11 @@ def cluster_rhythms(history: DataFrame, clusters: int = 4, attempts: int = 3) ->
 
 
 def _assign(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
-    if profiles.isEmpty():
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=100)
+    k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=100, initSteps=clusters)
     models = in_parallel(
         points.sparkSession, lambda seed: k_means.fit(points, {k_means.seed: seed}), range(attempts)
     )

@@ -1,105 +1,182 @@
-"""Learn a lexicon from rated sentences, by ridge regression on word counts."""
+"""Learn a lexicon from rated sentences, by ridge regression on word counts.
+
+The equations of the commonest words are solved directly, which is all that a small vocabulary
+needs. A larger one stays in a table with a row per word and is solved there by conjugate gradients.
+The direct solution then serves as the preconditioner; without it, words that go together, such as
+"turned out", would cost hundreds of passes over the sentences instead of a handful.
+"""
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.scores import NEUTRAL
-from moodtide.functions.text import digest, tokens
+from moodtide.functions.text import tokens
 from moodtide.operators.relational import skew_join
 from moodtide.session import materialize
 
-MAX_BLOCK_WORDS = 500_000
-MAX_SWEEPS = 200
-SETTLED_CHANGE = 1e-4
+# Their matrix of co-occurrences takes at most 128 MB.
+COMMON_WORDS = 4096
+MAX_BROADCAST_WORDS = 500_000
+MAX_PASSES = 1000
+
+Preconditioner = Callable[[DataFrame], DataFrame]
 
 
 def learn_word_weights(
     examples: DataFrame,
     min_sentences: int = 5,
     penalty: float = 10.0,
-    max_block_words: int = MAX_BLOCK_WORDS,
+    tolerance: float = 0.01,
+    common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """The `weight` of every `word` that is found in at least `min_sentences` `sentences`.
 
     A sentence's summed weights are fitted to the worth of its `label`, by least squares plus
-    `penalty` times the squared weights. Spark ML holds all weights of a fit in one vector, so a
-    vocabulary beyond `max_block_words` is fitted one block at a time, each against what the others
-    leave unexplained, until no weight moves.
+    `penalty` times the squared weights. Every weight is within `tolerance` of the best one.
     """
+    texts = examples.groupBy("text").agg(
+        F.count("*").alias("copies"), F.sum(F.col("label") - NEUTRAL).alias("worth")
+    )
+    sentence = F.monotonically_increasing_id().alias("sentence")
     sentences = materialize(
-        examples.groupBy(tokens("text").alias("words")).agg(
-            F.count("*").cast("double").alias("copies"), (F.avg("label") - NEUTRAL).alias("target")
-        ),
-        "rated-words",
+        texts.select(sentence, tokens("text").alias("words"), "copies", "worth"), "rated-words"
     )
-    vocabulary = materialize(
-        sentences.select(F.explode(F.array_distinct("words")).alias("word"), "copies")
+    vocabulary = _vocabulary(sentences).where(F.col("sentences") >= min_sentences)
+    vocabulary = materialize(vocabulary, "vocabulary")
+    precondition = _preconditioner(sentences, vocabulary, penalty, common_words)
+    size = vocabulary.count()
+    if size <= common_words:
+        solved = precondition(vocabulary).withColumnRenamed("correction", "weight")
+    else:
+        effect = partial(_with_effect, sentences, penalty, size <= MAX_BROADCAST_WORDS)
+        # No eigenvalue of the equations is below the penalty, so the residual bounds the error.
+        solved = _conjugate_gradients(vocabulary, effect, precondition, penalty * tolerance)
+    return solved.select("word", "sentences", "weight")
+
+
+def _conjugate_gradients(
+    vocabulary: DataFrame,
+    with_effect: Callable[[DataFrame], DataFrame],
+    precondition: Preconditioner,
+    max_residual: float,
+) -> DataFrame:
+    weight, residual, direction = map(F.col, ("weight", "residual", "direction"))
+    state = vocabulary.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)})
+    last_progress = math.inf
+    for _ in range(MAX_PASSES):
+        if _dot(state, "residual", "residual") <= max_residual**2:
+            return state
+        corrected = precondition(state)
+        progress = _dot(corrected, "residual", "correction")
+        turned = F.col("correction") + progress / last_progress * direction
+        state = corrected.withColumn("direction", turned).drop("correction")
+        state = materialize(with_effect(state), "word-weights")
+        step = progress / _dot(state, "direction", "effect")
+        moved = {"weight": weight + step * direction, "residual": residual - step * F.col("effect")}
+        state, last_progress = state.withColumns(moved).drop("effect"), progress
+    raise RuntimeError(f"the word weights did not settle in {MAX_PASSES} passes")
+
+
+def _dot(state: DataFrame, first: str, second: str) -> float:
+    return state.agg(F.sum(F.col(first) * F.col(second))).first()[0]
+
+
+def _vocabulary(sentences: DataFrame) -> DataFrame:
+    """Each word with its number of `sentences`, and its equation's `residual` at zero weights."""
+    found = sentences.select(F.explode(F.array_distinct("words")).alias("word"), "copies")
+    used = sentences.select(F.explode("words").alias("word"), F.col("worth").cast("double"))
+    return (
+        found.unionByName(used, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(F.sum("copies").alias("sentences"), F.sum("worth").alias("residual"))
+    )
+
+
+def _with_effect(
+    sentences: DataFrame, penalty: float, is_small: bool, state: DataFrame
+) -> DataFrame:
+    """Add the `effect` on each word's equation of moving all weights by their `direction`."""
+    uses = sentences.select("sentence", "copies", F.explode("words").alias("word"))
+    directions = state.select("word", "direction")
+    shifts = (
+        skew_join(uses, F.broadcast(directions) if is_small else directions, ["word"])
+        .groupBy("sentence")
+        .agg(
+            F.sum(F.col("direction") * F.col("copies")).alias("shift"),
+            F.collect_list("word").alias("words"),
+        )
+        .select(F.explode("words").alias("word"), "shift")
         .groupBy("word")
-        .agg(F.sum("copies").cast("long").alias("sentences"))
-        .where(F.col("sentences") >= min_sentences),
-        "vocabulary",
+        .agg(F.sum("shift").alias("effect"))
     )
-    block_count = math.ceil(vocabulary.count() / max_block_words)
-    if block_count <= 1:
-        return _fit_block(sentences, vocabulary, penalty)
-    return _fit_blocks(sentences, _by_frequency(vocabulary, block_count), penalty)
-
-
-def _fit_block(sentences: DataFrame, block: DataFrame, penalty: float) -> DataFrame:
-    words = block.select("word", "sentences").toArrow()
-    if not words.num_rows:
-        return block.select("word", "sentences", F.lit(0.0).alias("weight"))
-    # The penalty enters as one neutral example per word. Spark's own `regParam` is rescaled by the
-    # spread of the targets, which would change its meaning.
-    anchors = block.select(F.array("word"), F.lit(penalty), F.lit(0.0))
-    counter = CountVectorizerModel.from_vocabulary(words["word"].to_pylist(), "words", "features")
-    regression = LinearRegression(
-        labelCol="target",
-        weightCol="copies",
-        fitIntercept=False,
-        solver="l-bfgs",
-        maxIter=2000,
-        tol=1e-12,
+    return state.join(shifts, "word").withColumn(
+        "effect", F.col("effect") + penalty * F.col("direction")
+    )
+
+
+def _preconditioner(
+    sentences: DataFrame, vocabulary: DataFrame, penalty: float, size: int
+) -> Preconditioner:
+    """A function that adds `correction`, a guess at the change in weight that clears `residual`.
+
+    The `size` commonest words are solved for together, and every other word on its own.
+    """
+    commonest = vocabulary.orderBy(F.desc("sentences"), "word").limit(size).select("word").toArrow()
+    words = commonest["word"].combine_chunks()
+    common = F.broadcast(sentences.sparkSession.createDataFrame(commonest))
+    equations = _cooccurrences(sentences, words)
+    equations[np.diag_indices_from(equations)] += penalty
+
+    def precondition(state: DataFrame) -> DataFrame:
+        found = state.join(common, "word").select("word", "residual").toArrow()
+        residuals = found["residual"].take(pc.index_in(words, found["word"])).to_numpy()
+        solved = pa.table({"word": words, "correction": np.linalg.solve(equations, residuals)})
+        alone = F.col("residual") / (F.col("sentences") + penalty)
+        return state.join(
+            F.broadcast(state.sparkSession.createDataFrame(solved)), "word", "left"
+        ).withColumn("correction", F.coalesce("correction", alone))
+
+    return precondition
+
+
+def _cooccurrences(sentences: DataFrame, words: pa.Array) -> np.ndarray:
+    """The Gram matrix of the counts of `words` in the sentences."""
+    size = len(words)
+
+    def upper_triangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            known = pc.index_in(pc.list_flatten(batch["words"]), words)
+            owners = pc.list_parent_indices(batch["words"]).filter(known.is_valid())
+            uses = owners.to_numpy() * size + known.drop_null().to_numpy()
+            entries, count = np.unique(uses, return_counts=True)
+            sentence, word = np.divmod(entries, size)
+            weighted = count * batch["copies"].to_numpy()[sentence]
+            ends = np.searchsorted(sentence, sentence, side="right")
+            first = second = np.arange(len(entries))
+            while len(first):
+                np.add.at(total, (word[first], word[second]), weighted[first] * count[second])
+                goes_on = second + 1 < ends[first]
+                first, second = first[goes_on], second[goes_on] + 1
+        rows, columns = np.nonzero(total)
+        yield pa.record_batch({"row": rows, "column": columns, "value": total[rows, columns]})
+
+    cells = (
+        sentences.select("words", "copies")
+        .mapInArrow(upper_triangle, "row long, column long, value double")
+        .groupBy("row", "column")
+        .agg(F.sum("value"))
     )
-    training = sentences.select("words", "copies", "target").union(anchors)
-    weights = regression.fit(counter.transform(training)).coefficients.toArray()
-    return block.sparkSession.createDataFrame(words.append_column("weight", pa.array(weights)))
-
-
-def _by_frequency(vocabulary: DataFrame, block_count: int) -> list[DataFrame]:
-    """Words that always go together are equally frequent, and settle fastest in one block."""
-    ranged = vocabulary.repartitionByRange(block_count, F.desc("sentences"), "word")
-    numbered = materialize(ranged.withColumn("block", F.spark_partition_id()), "word-blocks")
-    return [numbered.where(F.col("block") == index).drop("block") for index in range(block_count)]
-
-
-def _fit_blocks(sentences: DataFrame, blocks: list[DataFrame], penalty: float) -> DataFrame:
-    fitted = [block.withColumn("weight", F.lit(0.0)) for block in blocks]
-    for _ in range(MAX_SWEEPS):
-        earlier = reduce(DataFrame.union, fitted).select("word", F.col("weight").alias("earlier"))
-        for index, block in enumerate(blocks):
-            others = reduce(DataFrame.union, fitted[:index] + fitted[index + 1 :])
-            refitted = _fit_block(_unexplained(sentences, others), block, penalty)
-            fitted[index] = materialize(refitted, "word-weights")
-        weights = reduce(DataFrame.union, fitted)
-        has_moved = F.abs(F.col("weight") - F.col("earlier")) > SETTLED_CHANGE
-        if weights.join(earlier, "word").where(has_moved).isEmpty():
-            return weights
-    raise RuntimeError(f"the word weights did not settle in {MAX_SWEEPS} sweeps")
-
-
-def _unexplained(sentences: DataFrame, weights: DataFrame) -> DataFrame:
-    """The sentences, with the part that `weights` explain taken off their `target`."""
-    keyed = sentences.withColumn("sentence", digest(F.array_join("words", " ")))
-    uses = keyed.select("sentence", F.explode("words").alias("word"))
-    explained = skew_join(uses, weights, ["word"]).groupBy("sentence").agg(F.sum("weight").alias("part"))
-    rest = F.col("target") - F.coalesce("part", F.lit(0.0))
-    return keyed.join(explained, "sentence", "left").withColumn("target", rest)
+    rows, columns, values = (column.to_numpy() for column in cells.toArrow().columns)
+    matrix = np.zeros((size, size))
+    matrix[rows, columns] = matrix[columns, rows] = values
+    return matrix

@@ -83,8 +83,11 @@ def similar_pairs(members: DataFrame, min_shared: int, min_jaccard: Fraction) ->
 
 def _add_unpaired(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add to each pair the crowded groups that hold both items but did not pair them."""
-    with_a = skew_join(pairs, _side(crowded, "a", "weight", F.col("paired").alias("by_a")), ["a"])
-    both = skew_join(with_a, _side(crowded, "b", F.col("paired").alias("by_b")), ["group", "b"])
+    first, second = (
+        _side(crowded, name, "weight", F.col("paired").alias(f"by_{name}")) for name in ("a", "b")
+    )
+    with_first = skew_join(pairs, first, ["a", "posts_a"])
+    both = skew_join(with_first, second, ["group", "weight", "b", "posts_b"])
     missed = both.where(~(F.col("by_a") & F.col("by_b"))).withColumn("shared", F.col("weight"))
     return _total(pairs.unionByName(missed.select(*pairs.columns)), "shared")
 

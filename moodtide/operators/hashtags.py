@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.functions import clock
-from moodtide.functions.text import tag_set
 from moodtide.operators.components import connected_components
 from moodtide.operators.cooccurrence import distinct_groups, similar_pairs
 from moodtide.operators.relational import skew_join, top_per_group
@@ -33,7 +32,7 @@ def topics(
     the posts that have either. A topic is named after its smallest tag.
     """
     uses = _tagged_posts(posts)
-    tags = uses.groupBy("item").agg(F.count("*").alias("posts"))
+    tags = materialize(uses.groupBy("item").agg(F.count("*").alias("posts")), "tags")
     linkable = skew_join(uses, tags.where(F.col("posts") >= min_shared), ["item"])
     roots = connected_components(similar_pairs(distinct_groups(linkable), min_shared, min_jaccard))
     labelled = tags.join(roots.withColumnRenamed("node", "item"), "item", "left").select(
@@ -83,7 +82,7 @@ def _routes(uses: DataFrame) -> DataFrame:
     A pool is a distinct set of tags. Drawing from it would also return a tag's own payment, so
     every tag has one more pool to itself, whose negative weight takes that back.
     """
-    members = distinct_groups(uses).withColumnRenamed("item", "tag")
+    members = materialize(distinct_groups(uses).withColumnRenamed("item", "tag"), "tag-sets")
     tags = members.groupBy("tag").agg(
         F.sum(F.col("weight") * (F.col("size") - 1)).alias("degree"),
         (-F.sum("weight")).alias("weight"),

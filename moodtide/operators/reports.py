@@ -53,19 +53,30 @@ def hourly_series(history: DataFrame) -> DataFrame:
     )
 
 
-def chart_table(series: DataFrame, keywords: Mapping[str, str]) -> DataFrame:
-    """Pivot a series to one row per `datetime`, with two columns per charted keyword.
+def minute_chart(history: DataFrame, keywords: Mapping[str, str]) -> DataFrame:
+    """One row per stored minute, with two columns for each charted keyword.
 
     `keywords` maps a label to its keyword; the columns are `<label>_sentiment` and
     `<label>_weighted`. A time at which only other keywords were active gives a row of nulls.
     """
-    return series.groupBy("datetime").agg(
-        *(
-            F.sum(F.when(F.col("keyword") == keyword, F.col(score))).alias(f"{label}_{score}")
-            for label, keyword in keywords.items()
-            for score in SCORES
-        )
-    )
+    return _pivot(history, "timestamp", keywords).withColumn("datetime", clock.datetime_text("datetime"))
+
+
+def hourly_chart(history: DataFrame, keywords: Mapping[str, str]) -> DataFrame:
+    """`minute_chart` per hour. The keywords that are not charted are rolled up as a single one."""
+    charted = F.when(F.col("keyword").isin(list(keywords.values())), F.col("keyword"))
+    hours = hourly(history.withColumn("keyword", charted))
+    return _pivot(hours, "hour", keywords).withColumn("datetime", clock.hour_key("datetime"))
+
+
+def _pivot(series: DataFrame, time: str, keywords: Mapping[str, str]) -> DataFrame:
+    cells = {
+        f"{label}_{score}": F.when(F.col("keyword") == keyword, F.col(score).cast("double"))
+        for label, keyword in keywords.items()
+        for score in SCORES
+    }
+    by_time = series.groupBy(F.col(time).alias("datetime"))
+    return by_time.agg(*(F.sum(cell).alias(name) for name, cell in cells.items()))
 
 
 def newest_timestamp(history: DataFrame) -> Column:

@@ -90,8 +90,9 @@ def frequent_tags(posts: DataFrame, share: float = 0.005, error: float = 0.001)
         posts.select(F.explode(tag_set("hashtags")).alias("tag"))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("total"), sketch.alias("sketch"))
+        # Spark cannot merge zero sketches. A grouping key leaves no row to merge for an empty feed.
+        .groupBy(F.lit(ALL))
         .agg(F.sum("total").alias("total"), merged.alias("sketch"))
-        .where(F.col("total") > 0)
         .select(F.inline(leaders).alias("tag", "uses"), "total")
         .where(F.col("uses") >= (share - error / 2) * F.col("total"))
     )

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Combiner = Callable[[str], Column]
+Measures = Mapping[str, Callable[[str], Column]]
 
 
-def merge_spans(spans: DataFrame, gap: int, block: int, **measures: Combiner) -> DataFrame:
+def merge_spans(spans: DataFrame, gap: int, block: int, measures: Measures) -> DataFrame:
     """Join the spans (`keyword`, `start`, `end`) that overlap or lie at most `gap` apart.
 
-    Each of `measures` names a column and the aggregate that combines it, such as `F.sum`. Spans are
+    `measures` maps each other column to the aggregate that combines it, such as `F.sum`. Spans are
     first merged within blocks of `block` time units, in parallel. Only the runs that come near the
     edge of a block, two at most, then meet the keyword's other blocks.
     """
@@ -26,7 +26,7 @@ def merge_spans(spans: DataFrame, gap: int, block: int, **measures: Combiner) ->
     return _merge(runs.withColumn("_block", F.when(is_inner, own)), gap, measures).drop("_block")
 
 
-def _merge(spans: DataFrame, gap: int, measures: dict[str, Combiner]) -> DataFrame:
+def _merge(spans: DataFrame, gap: int, measures: Measures) -> DataFrame:
     in_order = Window.partitionBy("keyword", "_block").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -29,14 +29,14 @@ def minute_pivot(
     spark: SparkSession, data_dir: str, keywords: Mapping[str, str] = CHARTED
 ) -> DataFrame:
     """The minute report with a pair of score columns for each charted keyword."""
-    return reports.chart_table(minute_series(spark, data_dir), keywords)
+    return reports.minute_chart(read_table(spark, data_dir, "keyword_history"), keywords)
 
 
 def hourly_pivot(
     spark: SparkSession, data_dir: str, keywords: Mapping[str, str] = CHARTED
 ) -> DataFrame:
     """The hourly report with a pair of score columns for each charted keyword."""
-    return reports.chart_table(hourly_sentiment(spark, data_dir), keywords)
+    return reports.hourly_chart(read_table(spark, data_dir, "keyword_history"), keywords)
 
 
 def _keywords(spark: SparkSession, data_dir: str) -> DataFrame:

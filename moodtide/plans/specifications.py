@@ -17,12 +17,14 @@ def specification(job: Callable) -> str | None:
     """The statement for a job, or None if its result is an estimate or a fitted model."""
     package, _, _ = job.__module__.rpartition(".")
     file = files(package) / f"{job.__name__}.sql"
-    return _expand(file.read_text("utf-8")) if file.is_file() else None
+    return expand(file.read_text("utf-8")) if file.is_file() else None
 
 
-def _expand(statement: str) -> str:
+def expand(statement: str) -> str:
+    """Replace each `${name}` by its subquery."""
+
     def subquery(match: re.Match) -> str:
         file = files(__package__) / f"{match[1]}.sql"
-        return f"(\n{_expand(file.read_text('utf-8'))})"
+        return f"(\n{expand(file.read_text('utf-8'))})"
 
     return _SUBQUERY.sub(subquery, statement)

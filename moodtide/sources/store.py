@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +68,12 @@ class Store:
     def create(self) -> Store:
         """Create whichever of the namespace and its three tables is absent."""
         catalog = self.spark.catalog
+        # Dropping a namespace removes its folder, so the tables are kept outside of that.
+        home = f"{self.root}/_namespace"
         if not catalog.databaseExists(self.namespace):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {sql_text(self.root)}"
-            )
-        elif (owner := catalog.getDatabase(self.namespace).locationUri) != self.root:
-            raise ValueError(f"namespace {self.namespace} belongs to {owner}, not to {self.root}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {sql_text(home)}")
+        elif (found := unquote(catalog.getDatabase(self.namespace).locationUri)) != home:
+            raise ValueError(f"namespace {self.namespace} belongs to {found}, not to {home}")
         for table in (self.history, self.current, self.archive):
             table.create()
         return self

@@ -164,7 +164,8 @@ class KeyedTable(Table):
             .when(F.col("_oldest") < since, "replaced")
             .otherwise("inserted")
         )
-        rows = self._winners(self.read_all_versions(), _oldest=oldest)
+        versions = self.read_all_versions().withColumn("_oldest", F.col("_version"))
+        rows = self._winners(versions, _oldest=oldest)
         return rows.select(*self.spec.schema.names, change.alias("change"))
 
     def read_all_versions(self) -> DataFrame:
@@ -215,9 +216,10 @@ class KeyedTable(Table):
         rows = self._as_stored(keep(self._winners(stored)), _write=_now())
         rows = self._in_file_order(rows.repartitionByRange(*self._file_order()))
         with safety_copy(rows, self._copy_folder(), "day") as saved:
+            ordered = self._in_file_order(saved)
 
             def overwrite_day(day: str) -> None:
-                writer = self._in_file_order(saved.where(F.col("day") == day)).drop("day").write
+                writer = ordered.where(F.col("day") == day).drop("day").write
                 writer = writer.partitionBy("_write").option("partitionOverwriteMode", "static")
                 writer.parquet(f"{self.location}/day={day}", mode="overwrite")
 
@@ -253,14 +255,14 @@ class KeyedTable(Table):
         return rows.where(F.col("_version") < self.version_limit)
 
     def _winners(self, rows: DataFrame, **over_versions: Column) -> DataFrame:
-        """`over_versions` adds columns that look at all versions of a key; null on settled days."""
+        """Where a key may have several versions, `over_versions` first recomputes those columns."""
         is_interrupted = self._copy_folder().is_complete()
         if (unsettled := self.unsettled_days()) or is_interrupted:
             is_contested = F.col("day").isin(unsettled) | F.lit(is_interrupted)
             order = [F.desc(self.spec.precedence.name)] if self.spec.precedence else []
             contested = rows.where(is_contested).withColumns(over_versions)
             latest = first_per_key(contested, self.spec.key, [*order, F.desc("_version")])
-            rows = rows.where(~is_contested).unionByName(latest, allowMissingColumns=True)
+            rows = rows.where(~is_contested).unionByName(latest)
         return rows.where("NOT _deleted")
 
     def _writes_per_day(self) -> Counter[str]:

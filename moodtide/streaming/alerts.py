@@ -65,7 +65,7 @@ class AlertRule:
             stored_score("total", "messages").alias("lowest"),
         ).where(F.col("lowest") <= self.threshold)
         return (
-            merge_spans(negative, clock.MINUTE, clock.DAY, messages=F.sum, lowest=F.min)
+            merge_spans(negative, clock.MINUTE, clock.DAY, {"messages": F.sum, "lowest": F.min})
             .where(F.col("end") - F.col("start") >= (self.minutes - 1) * clock.MINUTE)
             .withColumn("day", clock.day_key("end"))
             .withColumnsRenamed({"start": "first_minute", "end": "last_minute"})

@@ -67,7 +67,7 @@ def start_bursts(
             if (reached := _runs_in_reach(runs.before(batch_id), spans, gap_micros)) is None:
                 return
             together = reached.select(*spans.columns).union(spans)
-            merged = merge_spans(together, gap_micros, day_micros, messages=F.sum, total=F.sum)
+            merged = merge_spans(together, gap_micros, day_micros, {"messages": F.sum, "total": F.sum})
             last_day = clock.day_key(F.unix_seconds(F.timestamp_micros("end")))
             with cached(merged.withColumn("day", last_day)) as merged:
                 before, after = (_bursts(rows, min_messages) for rows in (reached, merged))

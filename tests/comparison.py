@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from moodtide.plans.registry import Job
+from moodtide.plans.specifications import expand, specification
 from moodtide.sources.datasets import TABLES
 
 # Results are rounded to nine places, and the two engines may round a tie differently.
@@ -48,3 +50,13 @@ def _agree(value: object, wanted: object) -> bool:
     if isinstance(value, float) and isinstance(wanted, float):
         return math.isclose(value, wanted, rel_tol=1e-12, abs_tol=TOLERANCE)
     return value == wanted
+
+
+def expected_from(job: Job, data_dir: str) -> pa.Table:
+    """What a job's SQL statement gives on the input tables."""
+    return duckdb_over(data_dir).sql(specification(job)).to_arrow_table()
+
+
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement, which may use the subqueries of the jobs' own statements."""
+    return duckdb_over(data_dir).sql(expand(statement)).fetchall()

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from moodtide.session import build_session
 from moodtide.sources.store import Store
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.maxMetadataStringLength": "1000",
         # Far from UTC and with daylight saving, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -38,3 +42,19 @@ def data_dir(test_data: Path) -> str:
 @pytest.fixture
 def store(spark: SparkSession) -> Store:
     return Store.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """In turn the sample tables, tables full of awkward rows, and empty tables."""
+    return request.getfixturevalue(request.param)
