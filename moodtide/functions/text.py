@@ -39,7 +39,7 @@ def sentences(text: ColumnOrName) -> Column:
 
 
 def hashtags(supplied: ColumnOrName, text: ColumnOrName) -> Column:
-    """A post's tags without `#`: those of the feed or, if it supplied no list, those in the text."""
+    """A post's tags without `#`: those of the feed or, if it gave no list, those in the text."""
     return F.coalesce(
         F.array_compact(supplied),
         F.regexp_extract_all(text, F.lit(HASHTAG), 1),

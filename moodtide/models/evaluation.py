@@ -23,9 +23,10 @@ def confusion_table(results: DataFrame) -> DataFrame:
     cells = results.sparkSession.range(size * size, numPartitions=1).select(
         (F.col("id") / size).cast("int"), (F.col("id") % size).cast("int"), F.lit(0)
     )
+    margins = {name: Window.partitionBy(name) for name in ("label", "predicted")}
     shares = {
-        f"share_of_{name}": F.try_divide("sentences", F.sum("sentences").over(Window.partitionBy(name)))
-        for name in ("label", "predicted")
+        f"share_of_{name}": F.try_divide("sentences", F.sum("sentences").over(margin))
+        for name, margin in margins.items()
     }
     return (
         results.select("label", "predicted", F.lit(1).alias("sentences"))
@@ -54,7 +55,7 @@ def agreement_by_keyword(results: DataFrame) -> DataFrame:
 
 
 def accuracy(results: DataFrame) -> DataFrame:
-    """One row: how often `predicted` hits `label` or a neighbour, beside always guessing one class."""
+    """One row: how often `predicted` is `label` or next to it, beside guessing one class."""
     miss = F.abs(F.col("predicted") - F.col("label"))
     hits = {
         "accuracy": F.count_if(miss == 0),

@@ -37,7 +37,7 @@ def forecast_day(history: DataFrame, start: int, days: int = 28) -> DataFrame:
         )
         .withColumn("hour", F.explode(F.lit(list(range(start, start + clock.DAY, clock.HOUR)))))
     )
-    observed = sum(_occurrences(F.col("hour") + offset, F.col("since"), start) for offset in _NEARBY)
+    observed = sum(_occurrences(F.col("hour") + step, F.col("since"), start) for step in _NEARBY)
     return slots.join(samples, ["keyword", "hour"], "left").select(
         "keyword",
         F.col("hour").cast("long"),
@@ -78,6 +78,5 @@ def backtest(history: DataFrame) -> DataFrame:
 def errors(backtested: DataFrame) -> DataFrame:
     """One row: the summed absolute errors of the forecast, the baseline, and always saying 0."""
     guesses = {"forecast": F.col("forecast"), "baseline": F.col("baseline"), "zero": F.lit(0.0)}
-    return backtested.agg(
-        *(F.sum(F.abs(F.col("actual") - guess)).alias(f"{name}_error") for name, guess in guesses.items())
-    )
+    misses = {name: F.abs(F.col("actual") - guess) for name, guess in guesses.items()}
+    return backtested.agg(*(F.sum(miss).alias(f"{name}_error") for name, miss in misses.items()))

@@ -34,7 +34,7 @@ class Lexicon:
         self._weights = small_lexicon(table, max_inline_words)
 
     def with_classes(self, rows: DataFrame) -> DataFrame:
-        """Add `classes`: for each of `sentence_texts`, 2 plus its summed weights, kept within 0 to 4."""
+        """Add `classes`: for each of `sentence_texts`, 2 plus its summed and clamped weights."""
         if self._weights is None:
             return self._with_joined_classes(rows)
         return rows.withColumn("classes", F.transform("sentence_texts", self._inline_class))

@@ -26,17 +26,17 @@ def cluster_rhythms(history: DataFrame, clusters: int = 4, attempts: int = 3) ->
     K-means can settle in a poor local optimum, so the best of several seeded `attempts` is kept.
     """
     shares = F.transform("hours", lambda hour: F.coalesce(hour["count"], F.lit(0)) / F.col("total"))
-    profiles = day_profiles(history).where(F.col("total") > 0)
-    profiles = materialize(
-        profiles.select("keyword", F.col("total").alias("count"), shares.alias("profile")), "rhythms"
-    )
+    active = day_profiles(history).where(F.col("total") > 0)
+    profiles = active.select("keyword", F.col("total").alias("count"), shares.alias("profile"))
+    profiles = materialize(profiles, "rhythms")
     assigned = _assign(profiles, clusters, attempts)
     mean = F.array(*(F.avg(F.get("profile", hour)) for hour in range(HOURS_PER_DAY)))
     means = assigned.groupBy("cluster").agg(F.count("*").alias("keywords"), mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda share, centre: (share - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     keywords = assigned.join(F.broadcast(means), "cluster")
-    return Rhythms(keywords.select("keyword", "count", "cluster", distance.alias("distance")), means)
+    keywords = keywords.select("keyword", "count", "cluster", distance.alias("distance"))
+    return Rhythms(keywords, means)
 
 
 def _assign(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:

@@ -93,7 +93,8 @@ def score_problems(messages: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         F.round(post_weighted("sentences.matrix"), SCORE_PLACES).alias("weighted"),
     )
     checked = decode(messages, *SCORES, "sentences").where(F.size("sentences") > 0)
-    checked = with_column_once(checked.dropna(subset=SCORES), "expected", F.when(is_sound, expected))
+    checked = checked.dropna(subset=SCORES)
+    checked = with_column_once(checked, "expected", F.when(is_sound, expected))
     error = F.greatest(*(F.abs(F.col(score) - F.col("expected")[score]) for score in SCORES))
     problem = F.when(F.isnull("expected"), "bad_sentence").when(error > tolerance, "wrong_score")
     return checked.select(
@@ -106,7 +107,7 @@ def score_problems(messages: DataFrame, tolerance: float = 1e-6) -> DataFrame:
 
 
 def delays(messages: DataFrame) -> DataFrame:
-    """Per hour of arrival: exact delays in seconds, and the messages `shifted` to another minute."""
+    """Per hour of arrival: exact delays in seconds, and messages `shifted` to another minute."""
     hour = clock.floor_to(F.unix_seconds("arrived_at"), clock.HOUR)
     delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
     is_shifted = clock.bucket_end("arrived_at") != clock.bucket_end("ts")

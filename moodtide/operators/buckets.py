@@ -32,7 +32,7 @@ def per_window(
 
 
 def score_summary() -> list[Column]:
-    """Aggregates: both mean scores and `count`. A message without a key is averaged, not counted."""
+    """Aggregates: both mean scores and `count`. A keyless message is averaged, not counted."""
     return [*(stored_mean(score).alias(score) for score in SCORES), F.count("key").alias("count")]
 
 

@@ -24,10 +24,10 @@ def distinct_groups(memberships: DataFrame) -> DataFrame:
     post, however many, therefore cost as much as a single one. Sets are told apart by their size
     and a 128-bit fingerprint.
     """
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("low", "high")]
+    low, high = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2))
     representatives = (
         memberships.groupBy("group")
-        .agg(F.count("*").alias("size"), *fingerprint)
+        .agg(F.count("*").alias("size"), low.alias("low"), high.alias("high"))
         .where(F.col("size") > 1)
         .groupBy("size", "low", "high")
         .agg(F.min("group").alias("group"), F.count("*").alias("weight"))

@@ -88,7 +88,8 @@ def _routes(uses: DataFrame) -> DataFrame:
         (-F.sum("weight")).alias("weight"),
     )
     shared = skew_join(members, tags.drop("weight"), ["tag"])
-    return shared.unionByName(tags.withColumn("owner", F.col("tag")), allowMissingColumns=True).select(
+    own = tags.withColumn("owner", F.col("tag"))
+    return shared.unionByName(own, allowMissingColumns=True).select(
         "tag", F.struct("group", "owner").alias("pool"), "degree", "weight"
     )
 

@@ -40,7 +40,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return top_per_group(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which adaptive execution can split the hot keys of `rows` over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
@@ -84,3 +86,8 @@ def bounds(rows: DataFrame, value: ColumnOrName) -> tuple[int, int] | None:
     """The least and the greatest `value`, or None without rows. This runs a job."""
     least, greatest = rows.agg(F.min(value), F.max(value)).first()
     return None if least is None else (least, greatest)
+
+
+def distinct_days(rows: DataFrame) -> list[str]:
+    """The values of `day`, oldest first. This runs a job."""
+    return sorted(day for (day,) in rows.select("day").distinct().collect())

@@ -59,7 +59,8 @@ def minute_chart(history: DataFrame, keywords: Mapping[str, str]) -> DataFrame:
     `keywords` maps a label to its keyword; the columns are `<label>_sentiment` and
     `<label>_weighted`. A time at which only other keywords were active gives a row of nulls.
     """
-    return _pivot(history, "timestamp", keywords).withColumn("datetime", clock.datetime_text("datetime"))
+    chart = _pivot(history, "timestamp", keywords)
+    return chart.withColumn("datetime", clock.datetime_text("datetime"))
 
 
 def hourly_chart(history: DataFrame, keywords: Mapping[str, str]) -> DataFrame:

@@ -34,7 +34,7 @@ def volume_shares(history: DataFrame) -> DataFrame:
 
 
 def head_to_head(history: DataFrame, first: str, second: str) -> DataFrame:
-    """For each hour in which both keywords have a sentiment: the gap, the leader and lead changes."""
+    """For each hour in which both keywords have a sentiment: the gap, and who leads."""
 
     def reading(keyword: str, name: str) -> DataFrame:
         points = F.col("sentiment_points").cast("decimal(19,0)").alias("points")
@@ -67,7 +67,7 @@ def correlations(history: DataFrame, base: str, min_hours: int = 3) -> DataFrame
     It is null if either side is constant over the hours that they share.
     """
     is_base = F.col("keyword") == base
-    base_hours = _rated_hours(history.where(is_base)).select("hour", F.col("sentiment").alias("base"))
+    base_hours = _rated_hours(history.where(is_base)).selectExpr("hour", "sentiment AS base")
     both_vary = (F.min("sentiment") < F.max("sentiment")) & (F.min("base") < F.max("base"))
     pearson = F.try_divide(
         F.covar_pop("sentiment", "base"), F.stddev_pop("sentiment") * F.stddev_pop("base")
@@ -85,7 +85,7 @@ def _rated_hours(history: DataFrame) -> DataFrame:
 
 
 def shared_posts(messages: DataFrame) -> DataFrame:
-    """For each pair of keywords with a post in common: how many they share, and their Jaccard index."""
+    """For each two keywords with a post in common: how many they share, and the Jaccard index."""
     memberships = for_archive(messages).select(
         F.col("id").alias("group"), F.col("keyword").alias("item")
     )

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of bounded size, where exact answers would shuffle raw rows."""
+"""Estimates from small, mergeable summaries, where exact answers would shuffle raw rows."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def frequent_tags(posts: DataFrame, share: float = 0.005, error: float = 0.001)
     `uses` is off by less than `error` of the exact `total`. Each task keeps a fixed number of
     counters (a Misra-Gries sketch), and the sketches are merged in two levels.
     """
-    # The sketch errs by at most 3.5 / counters of the total, which has to stay below half of `error`.
+    # The sketch errs by at most 3.5 / counters of the total, which must stay below `error` / 2.
     counters = math.ceil(10 / error)
     most_reported = math.ceil(1 / (share - error))
     sketch = F.call_function("approx_top_k_accumulate", F.col("tag"), F.lit(counters))

@@ -22,6 +22,8 @@ from moodtide.operators.relational import first_per_key, skew_join, with_column_
 MAX_BROADCAST_TRACK_BYTES = 4 * 2**20
 
 _SHARD_BYTES = 2**20
+# In a shorter text, removing repeated tokens costs more than looking them up again.
+_LONG_TEXT_TOKENS = 200
 
 
 def track_table(spark: SparkSession, keywords: Iterable[str]) -> DataFrame:
@@ -41,7 +43,7 @@ def match_tracks(
     track_bytes = tracks.agg(F.sum(F.octet_length("keyword"))).first()[0] or 0
     parsed = _parse(tracks, shards=track_bytes // _SHARD_BYTES + 1)
     anchors = _anchors(parsed)
-    tokenized = with_column_once(rows.where(F.isnotnull("text")), "_tokens", tokens("text"))
+    tokenized = _tokenize(rows)
     if track_bytes <= max_broadcast_bytes:
         hits = _broadcast_hits(tokenized, anchors).join(F.broadcast(parsed), "_track")
     else:
@@ -55,6 +57,13 @@ def match_tracks(
     return hits.select(*rows.columns, "keyword", F.explode(first_phrase).alias("phrase"))
 
 
+def _tokenize(rows: DataFrame) -> DataFrame:
+    tokenized = with_column_once(rows.where(F.isnotnull("text")), "_tokens", tokens("text"))
+    is_long = F.size("_tokens") > _LONG_TEXT_TOKENS
+    shortened = F.when(is_long, F.array_distinct("_tokens")).otherwise(F.col("_tokens"))
+    return tokenized.withColumn("_tokens", shortened)
+
+
 def _parse(tracks: DataFrame, shards: int) -> DataFrame:
     """One row per distinct keyword, with those of its phrases that have a token."""
     phrases = F.transform(

@@ -96,7 +96,7 @@ def _block_in_order() -> Window:
 
 
 def dense_hours(history: DataFrame) -> DataFrame:
-    """Every hour from a keyword's first to its last, with the latest known sentiment and its age."""
+    """Every hour from a keyword's first to its last, with the latest sentiment and its age."""
     in_order = Window.partitionBy("keyword").orderBy("hour")
     reading = F.when(F.isnotnull("sentiment"), F.struct("hour", "sentiment"))
     gap_end = F.coalesce(F.lead("hour").over(in_order) - clock.HOUR, "hour")

@@ -33,7 +33,9 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.agreement_by_keyword(read_lexicon(spark, data_dir).with_class(published))
 
 
-def train_sentence_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_sentence_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train a model on the `train` ratings, and return its answers for the `test` ratings."""
     output = output or scratch_folder(spark, "sentence-model")
     training, test = (_ratings(spark, data_dir, subset) for subset in ("train", "test"))
@@ -70,7 +72,8 @@ def learned_post_scores(spark: SparkSession, data_dir: str, output: str | None =
     scores = scored.select("id", F.size("matrices").alias("sentence_count"), *SCORES)
     scores = save(scores, f"{output}/scores")
     outside = read_table(spark, data_dir, "post_predictions")
-    report_figures(evaluation.correlation_with_predictions(scores, outside), f"{output}/figures.json")
+    correlation = evaluation.correlation_with_predictions(scores, outside)
+    report_figures(correlation, f"{output}/figures.json")
     return scores
 
 

@@ -51,7 +51,10 @@ def post_scores_from_predictions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def custom_model_scoring(
-    spark: SparkSession, data_dir: str, model: SentenceModel | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: SentenceModel | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Score the English originals with a model of your own, by default a small example in Python.
 
@@ -75,7 +78,9 @@ def sampled_sentiment_estimate(spark: SparkSession, data_dir: str, size: int = 4
     return opinion.from_sample(*_scoring_inputs(spark, data_dir), size)
 
 
-def _scoring_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, SentenceModel]:
+def _scoring_inputs(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, SentenceModel]:
     posts, tracks = (read_table(spark, data_dir, name) for name in ("posts", "tracks"))
     return posts, tracks, read_lexicon_model(spark, data_dir)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.functions.clock import epoch_seconds
+from moodtide.operators.reports import snapshot_records
 from moodtide.plans.inputs import TEA, loaded_store
 from moodtide.session import scratch_folder
 from moodtide.sources import export, maintenance
@@ -54,6 +55,11 @@ def history_range_scan(
     return maintenance.keyword_minutes(history, keyword, epoch_seconds(start), epoch_seconds(end))
 
 
+def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole current table, in the form that clients get."""
+    return snapshot_records(read_table(spark, data_dir, "keyword_current"))
+
+
 def current_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the current table as a JSON array, and return what a reader finds in that file."""
     file = output or f"{scratch_folder(spark, 'snapshot')}/current.json"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodtide.functions import clock
 from moodtide.functions.scores import SCORES
 from moodtide.operators import archive, reports
+from moodtide.operators.relational import bounds
 from moodtide.plans.inputs import loaded_store, read_lexicon_model
 from moodtide.sources import maintenance
 from moodtide.sources.datasets import read_table
@@ -32,15 +33,16 @@ def snapshot_rebuild(spark: SparkSession, data_dir: str, as_of: int | None = Non
     """Restore the current table from the history's newest minute, or the one ending at `as_of`."""
     store = Store.scratch(spark)
     history = read_table(spark, data_dir, "keyword_history")
-    minute = reports.newest_timestamp(history) if as_of is None else F.lit(as_of).cast("long")
+    if as_of is None:
+        _, as_of = bounds(history, "timestamp") or (0, 0)
     store.current.replace(reports.snapshot(history, as_of))
-    return store.current.read().withColumn("as_of", minute)
+    return store.current.read().withColumn("as_of", F.lit(as_of).cast("long"))
 
 
 def hourly_incremental_refresh(
     spark: SparkSession, data_dir: str, built_until: str = "2024-02-27 19:30:00"
 ) -> DataFrame:
-    """Store the hourly report as of `built_until`, then bring it up to date with the later minutes."""
+    """Store the hourly report as of `built_until`, then update it with the later minutes."""
     history = read_table(spark, data_dir, "keyword_history")
     is_new = F.col("timestamp") > clock.epoch_seconds(built_until)
     store = Store.scratch(spark)

@@ -22,7 +22,8 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history that ignores every further message for a post that a keyword already has."""
     store = Store.scratch(spark)
-    wait_for(resends.start_history_without_resends(stream_table(spark, data_dir, "messages"), store))
+    messages = stream_table(spark, data_dir, "messages")
+    wait_for(resends.start_history_without_resends(messages, store))
     return store.history.read()
 
 
@@ -52,7 +53,8 @@ def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     wait_for(trending.start_trending(stream_table(spark, data_dir, "posts"), store))
     trends = store.table(trending.TRENDS).read()
-    return trends.select(clock.hour_key("hour").alias("datetime"), "rank", "tag", "posts", "previous")
+    hour = clock.hour_key("hour").alias("datetime")
+    return trends.select(hour, "rank", "tag", "posts", "previous")
 
 
 def stream_join_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

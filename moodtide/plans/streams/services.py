@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from moodtide.functions import clock
 from moodtide.functions.scores import SCORES
 from moodtide.operators.messages import decode
+from moodtide.operators.relational import distinct_days
 from moodtide.plans.inputs import loaded_store, read_lexicon_model
-from moodtide.session import materialize, scratch_folder
+from moodtide.session import materialize, save, scratch_folder
 from moodtide.sources.datasets import read_table, stream_table
 from moodtide.sources.store import HISTORY, Store
 from moodtide.sources.topics import TOPIC, FolderTopic
 from moodtide.streaming import services
-from moodtide.streaming.runner import wait_for
+from moodtide.streaming.runner import Schedule, wait_for
 
 
 def score_posts_to_messages(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
@@ -74,6 +75,25 @@ def stream_arrival_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history.read()
 
 
+def stream_late_data(
+    spark: SparkSession, data_dir: str, lateness: int = 2 * clock.MINUTE
+) -> DataFrame:
+    """The history that a watermark leaves when the storing service runs at the end of each day.
+
+    State is kept only for the last `lateness` seconds before the newest message, so a message that
+    misses the run for an older minute is dropped.
+    """
+    log = read_table(spark, data_dir, "messages")
+    log = log.withColumn("day", clock.day_key(F.unix_seconds("arrived_at")))
+    by_day = save(log, scratch_folder(spark, "daily-logs"), "day")
+    store, topic = Store.scratch(spark), FolderTopic(scratch_folder(spark, "topics"))
+    schedule = Schedule(lateness=lateness)
+    for day in distinct_days(by_day):
+        topic.publish(by_day.where(F.col("day") == day), day)
+        wait_for(services.start_history(topic.stream(spark), store, schedule=schedule))
+    return store.history.read()
+
+
 def stream_restart_resume(
     spark: SparkSession, data_dir: str, stop_at: str = "2024-02-29 00:00:30"
 ) -> DataFrame:

@@ -1,0 +1,10 @@
+WITH counted AS (
+    SELECT *
+    FROM ${history_messages}
+    WINDOW earlier_runs AS (
+        ORDER BY epoch_us(arrived_at) // 86400000000
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+    QUALIFY coalesce((timestamp + 120) * 1000000 > max(epoch_us(ts)) OVER earlier_runs, true)
+)
+SELECT * FROM ${bucket_means}

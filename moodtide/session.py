@@ -21,9 +21,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A micro-batch runs many small plans, whose generated code should outlast the batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -84,7 +86,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def in_parallel(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run an independent Spark job per item, several at a time, so that small ones share the cluster."""
+    """Run an independent Spark job for each item, several at a time."""
     with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
         # Each thread gets its own copy of the caller's job group and other local properties.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from moodtide import schemas
 from moodtide.operators.json_objects import with_json_object
@@ -11,18 +12,19 @@ from moodtide.operators.json_objects import with_json_object
 FORMATS = ("json", "parquet")
 
 
+def read_posts(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
+    """The feed so far as a table of posts. Broken JSON lines are skipped."""
+    return _posts(spark.read, folder, file_format)
+
+
 def stream_posts(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
     """The feed as a stream of posts. Broken JSON lines are skipped."""
-    if file_format == "json":
-        return intact_posts(stream_lines(spark, folder))
-    return spark.readStream.schema(schemas.POST).format(file_format).load(folder)
+    return _posts(spark.readStream, folder, file_format)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw `line` of the feed, with the `file` that it came from."""
-    return spark.readStream.text(folder).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file")
-    )
+    return _lines(spark.readStream, folder)
 
 
 def intact_posts(lines: DataFrame) -> DataFrame:
@@ -35,5 +37,15 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     return _parse(lines).where(F.isnull("post")).drop("post")
 
 
+def _posts(reader: DataFrameReader | DataStreamReader, folder: str, file_format: str) -> DataFrame:
+    if file_format == "json":
+        return intact_posts(_lines(reader, folder))
+    return reader.schema(schemas.POST).format(file_format).load(folder)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.text(folder).selectExpr("value AS line", "_metadata.file_path AS file")
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     return with_json_object(lines, "post", "line", schemas.POST)

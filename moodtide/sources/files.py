@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -66,6 +67,15 @@ class Location:
             output.write(bytearray(ending.encode()))
 
 
+def write_once(rows: DataFrame, folder: Location, name: str) -> None:
+    """Make `rows` appear all at once as the Parquet subfolder `name`, unless that is there."""
+    if not (folder / name).exists():
+        # Readers skip names that start with an underscore.
+        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft.path)
+        draft.move_to(folder / name)
+
+
 @contextmanager
 def safety_copy(rows: DataFrame, folder: Location, partition_by: str) -> Iterator[DataFrame]:
     """Write `rows` to `folder` and yield them as read from there.

@@ -14,7 +14,7 @@ from moodtide.functions import clock
 from moodtide.functions.scores import SCORES
 from moodtide.operators import buckets, reports
 from moodtide.operators.messages import rejections
-from moodtide.operators.relational import bounds, skew_join
+from moodtide.operators.relational import bounds, distinct_days, skew_join
 from moodtide.session import materialize
 from moodtide.sources.store import REJECTED, Store
 from moodtide.sources.tables import KeyedTable, TableSpec
@@ -92,8 +92,7 @@ def compact_closed_days(table: KeyedTable) -> list[str]:
 def delete_posts(archive: KeyedTable, notices: DataFrame) -> list[str]:
     """Rewrite the days that hold a withdrawn post without it, and return those days."""
     withdrawn = materialize(notices.select(F.col("post_id").alias("id")).distinct(), "withdrawn")
-    hits = skew_join(archive.read_all_versions(), withdrawn, ["id"], "left_semi")
-    days = sorted(day for (day,) in hits.select("day").distinct().collect())
+    days = distinct_days(skew_join(archive.read_all_versions(), withdrawn, ["id"], "left_semi"))
     archive.rewrite(days, lambda rows: skew_join(rows, withdrawn, ["id"], "left_anti"))
     return days
 

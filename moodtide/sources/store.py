@@ -71,7 +71,9 @@ class Store:
         # Dropping a namespace removes its folder, so the tables are kept outside of that.
         home = f"{self.root}/_namespace"
         if not catalog.databaseExists(self.namespace):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {sql_text(home)}")
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {sql_text(home)}"
+            )
         elif (found := unquote(catalog.getDatabase(self.namespace).locationUri)) != home:
             raise ValueError(f"namespace {self.namespace} belongs to {found}, not to {home}")
         for table in (self.history, self.current, self.archive):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from moodtide import schemas
 from moodtide.functions import clock
-from moodtide.operators.relational import first_per_key
+from moodtide.operators.relational import distinct_days, first_per_key
 from moodtide.session import in_parallel
 from moodtide.sources.files import Location, safety_copy
 
@@ -116,7 +116,7 @@ class KeyedTable(Table):
 
     partitioning: ClassVar[str] = "PARTITIONED BY (day, _write)"
 
-    version_limit: int | None = None
+    visible: str = "true"
 
     @property
     def stored_schema(self) -> StructType:
@@ -129,7 +129,11 @@ class KeyedTable(Table):
 
         A micro-batch that builds on this sees the same rows however often it is retried.
         """
-        return replace(self, version_limit=version)
+        return replace(self, visible=f"{self.visible} AND _version < {version}")
+
+    def written_since(self, write: int) -> KeyedTable:
+        """The table without the partitions before `_write` number `write`, for reading."""
+        return replace(self, visible=f"{self.visible} AND _write >= {write}")
 
     def days(self) -> list[str]:
         """The days that hold files, oldest first."""
@@ -171,7 +175,8 @@ class KeyedTable(Table):
     def read_all_versions(self) -> DataFrame:
         """Everything in storage, superseded rows included."""
         saved = self._interrupted_rewrite()
-        return self._visible(self._scan() if saved is None else self._scan().unionByName(saved))
+        stored = self._scan() if saved is None else self._scan().unionByName(saved)
+        return stored.where(self.visible)
 
     def load(self, rows: DataFrame) -> int:
         """`upsert` for many rows, with a shuffle that gathers them into well-sized files."""
@@ -206,13 +211,12 @@ class KeyedTable(Table):
         """
         if (saved := self._interrupted_rewrite()) is not None:
             self._append(saved)
-            saved_days = [day for (day,) in saved.select("day").distinct().collect()]
-            self._overwrite(saved_days, lambda rows: rows)
+            self._overwrite(distinct_days(saved), lambda rows: rows)
         if days:
             self._overwrite(days, keep)
 
     def _overwrite(self, days: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> None:
-        stored = self._visible(self._scan()).where(F.col("day").isin(list(days)))
+        stored = self._scan().where(self.visible).where(F.col("day").isin(list(days)))
         rows = self._as_stored(keep(self._winners(stored)), _write=_now())
         rows = self._in_file_order(rows.repartitionByRange(*self._file_order()))
         with safety_copy(rows, self._copy_folder(), "day") as saved:
@@ -234,13 +238,10 @@ class KeyedTable(Table):
     def _as_stored(self, rows: DataFrame, **constants: object) -> DataFrame:
         """The stored columns with their stored types. `constants` are given as SQL literals."""
         optional = ["_write", *([self.spec.precedence.name] if self.spec.precedence else [])]
-        values = {name: "NULL" for name in optional if name not in rows.columns} | constants
-        return rows.selectExpr(
-            *(
-                f"CAST({values.get(f.name, f'`{f.name}`')} AS {f.dataType.simpleString()}) `{f.name}`"
-                for f in self.stored_schema
-            )
-        )
+        missing = {name: "NULL" for name in optional if name not in rows.columns}
+        types = {field.name: field.dataType.simpleString() for field in self.stored_schema}
+        values = {name: f"`{name}`" for name in types} | missing | constants
+        return rows.selectExpr(*(f"CAST({values[n]} AS {types[n]}) AS `{n}`" for n in types))
 
     def _file_order(self) -> list[Column]:
         names = ["day", "_write", *(name for name in self.spec.key if name != "day")]
@@ -249,11 +250,6 @@ class KeyedTable(Table):
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self._file_order())
 
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        if self.version_limit is None:
-            return rows
-        return rows.where(F.col("_version") < self.version_limit)
-
     def _winners(self, rows: DataFrame, **over_versions: Column) -> DataFrame:
         """Where a key may have several versions, `over_versions` first recomputes those columns."""
         is_interrupted = self._copy_folder().is_complete()

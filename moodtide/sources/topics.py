@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide import schemas
-from moodtide.sources.files import Location
+from moodtide.sources.files import Location, write_once
 
 TOPIC = "sentiment"
 KAFKA_SCHEME = "kafka://"
@@ -47,9 +46,6 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Messages that are replayed from another log keep their place in it."""
-        folder = self._folder(messages.sparkSession)
-        if (folder / batch).exists():
-            return
         if "arrived_at" not in messages.columns:
             messages = messages.withColumns(
                 {
@@ -58,10 +54,8 @@ class FolderTopic:
                     "shard_offset": F.monotonically_increasing_id(),
                 }
             )
-        # Readers skip names that start with an underscore.
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
-        messages.select(*schemas.MESSAGE.names).write.parquet(draft.path)
-        draft.move_to(folder / batch)
+        folder = self._folder(messages.sparkSession)
+        write_once(messages.select(*schemas.MESSAGE.names), folder, batch)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(schemas.MESSAGE).options(**self.options)

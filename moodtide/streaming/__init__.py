@@ -1 +1 @@
-"""The long-running services, on Structured Streaming. All of them resume after a stop or a crash."""
+"""The long-running services, on Structured Streaming. All resume after a stop or a crash."""

@@ -87,13 +87,13 @@ def start_alerts(
         with cached(per_window(batch, *sums)) as changed:
             if span := bounds(changed, "timestamp"):
                 totals.upsert(plus_stored(changed, totals.before(batch_id), span), batch_id)
-                _review(alerts, totals, changed, span[0], rule, batch_id)
+                _refresh(alerts, totals, changed, span[0], rule, batch_id)
 
     decoded = with_sentiment(messages).select("keyword", "ts", "sentiment")
     return start_batches(decoded, write, store.checkpoint(ALERTS.name), schedule)
 
 
-def _review(
+def _refresh(
     alerts: KeyedTable,
     totals: KeyedTable,
     changed: DataFrame,
@@ -118,4 +118,5 @@ def _review(
     earliest, _ = bounds(rewound, "since")
     rewound = rewound.groupBy("keyword").agg(F.min("since").alias("since"))
     minutes = skew_join(totals.read_between("timestamp", earliest), rewound, ["keyword"])
-    alerts.supersede(stale, rule.find(minutes.where(F.col("timestamp") >= F.col("since"))), batch_id)
+    found = rule.find(minutes.where(F.col("timestamp") >= F.col("since")))
+    alerts.supersede(stale, found, batch_id)

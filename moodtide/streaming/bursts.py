@@ -16,7 +16,7 @@ from moodtide.functions import clock
 from moodtide.functions.clock import MICROS_PER_SECOND
 from moodtide.operators.buckets import per_window
 from moodtide.operators.messages import with_sentiment
-from moodtide.operators.relational import bounds
+from moodtide.operators.relational import bounds, skew_join
 from moodtide.operators.spans import merge_spans
 from moodtide.session import cached
 from moodtide.sources.store import Store
@@ -59,17 +59,13 @@ def start_bursts(
 ) -> StreamingQuery:
     """Keep in `BURSTS` the runs of `min_messages` or more with no pause above `gap` seconds."""
     runs, bursts = store.table(RUNS), store.table(BURSTS)
-    gap_micros, day_micros = gap * MICROS_PER_SECOND, clock.DAY * MICROS_PER_SECOND
 
     def write(batch: DataFrame, batch_id: int) -> None:
         compact_when_due(schedule, batch_id, runs.before(batch_id), bursts)
         with cached(_spans(batch, gap)) as spans:
-            if (reached := _runs_in_reach(runs.before(batch_id), spans, gap_micros)) is None:
+            if (reached := _runs_in_reach(runs.before(batch_id), spans, gap)) is None:
                 return
-            together = reached.select(*spans.columns).union(spans)
-            merged = merge_spans(together, gap_micros, day_micros, {"messages": F.sum, "total": F.sum})
-            last_day = clock.day_key(F.unix_seconds(F.timestamp_micros("end")))
-            with cached(merged.withColumn("day", last_day)) as merged:
+            with cached(_merged(reached, spans, gap)) as merged:
                 before, after = (_bursts(rows, min_messages) for rows in (reached, merged))
                 bursts.supersede(before, after, batch_id)
                 runs.supersede(reached, merged, batch_id)
@@ -90,14 +86,24 @@ def _spans(messages: DataFrame, gap: int) -> DataFrame:
     ).drop("timestamp", "day")
 
 
-def _runs_in_reach(runs: KeyedTable, spans: DataFrame, gap_micros: int) -> DataFrame | None:
+def _runs_in_reach(runs: KeyedTable, spans: DataFrame, gap: int) -> DataFrame | None:
     """The stored runs that end late enough for a new span to join them; None without spans."""
-    if not (starts := bounds(spans, "start")):
+    reach = F.col("start") - gap * MICROS_PER_SECOND
+    if not (reaches := bounds(spans, reach)):
         return None
-    first_day = clock.day_of((starts[0] - gap_micros) // MICROS_PER_SECOND)
-    earliest = spans.groupBy("keyword").agg((F.min("start") - gap_micros).alias("earliest"))
-    recent = runs.read().where(F.col("day") >= first_day)
-    return recent.join(earliest, "keyword").where(F.col("end") >= F.col("earliest"))
+    recent = runs.read().where(F.col("day") >= clock.day_of(reaches[0] // MICROS_PER_SECOND))
+    earliest = spans.groupBy("keyword").agg(F.min(reach).alias("earliest"))
+    return skew_join(recent, earliest, ["keyword"]).where(F.col("end") >= F.col("earliest"))
+
+
+def _merged(runs: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    merged = merge_spans(
+        runs.select(*spans.columns).union(spans),
+        gap=gap * MICROS_PER_SECOND,
+        block=clock.DAY * MICROS_PER_SECOND,
+        measures={"messages": F.sum, "total": F.sum},
+    )
+    return merged.withColumn("day", clock.day_key(F.unix_seconds(F.timestamp_micros("end"))))
 
 
 def _bursts(runs: DataFrame, min_messages: int) -> DataFrame:

@@ -50,7 +50,8 @@ def start_closing_history(
     def write(batch: DataFrame, batch_id: int) -> None:
         compact_when_due(schedule, batch_id, timely.before(batch_id), late)
         with cached(batch):
-            late.upsert(batch.where(is_late).withColumn("day", clock.day_key("timestamp")), batch_id)
+            diverted = batch.where(is_late).withColumn("day", clock.day_key("timestamp"))
+            late.upsert(diverted, batch_id)
             _add_to_open_minutes(timely, batch.where(~is_late), batch_id)
 
     decoded = for_history(messages).withColumn("timestamp", clock.bucket_end("ts"))

@@ -45,9 +45,9 @@ def start_history_without_resends(
     """
     counted = store.table(COUNTED)
 
-    def write(firsts: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         compact_when_due(schedule, batch_id, store.history, counted.before(batch_id))
-        with cached(firsts.select("post.*")) as firsts:
+        with cached(batch.select("post.*")) as firsts:
             _recount(store.history, counted, firsts, batch_id)
 
     firsts = (
@@ -60,6 +60,7 @@ def start_history_without_resends(
         )
         .select(*_POST, "seen_between", *(f"first.{name}" for name in ("timestamp", *SCORES)))
         .withColumn("day", clock.day_key("timestamp"))
+        # Spark 4.1 fails to cache a batch that a sorting aggregate has left marked as sorted.
         .select(F.struct("*").alias("post"))
     )
     return start_batches(firsts, write, store.checkpoint(COUNTED.name), schedule)

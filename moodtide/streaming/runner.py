@@ -34,7 +34,7 @@ class Schedule:
 
     `lateness` sets a watermark: state is dropped that many seconds behind the newest event, and
     so are the rows that come later still. Without it every row counts however late it is, and the
-    state grows along with the result.
+    state grows along with the result. Streams that keep no windows of time in state ignore it.
 
     A stream compacts the closed days of its own tables after every `compact_every` batches.
     """
@@ -44,7 +44,9 @@ class Schedule:
     compact_every: int = 1440
 
     def watermarked(self, rows: DataFrame, time: str = "ts") -> DataFrame:
-        return rows if self.lateness is None else rows.withWatermark(time, f"{self.lateness} seconds")
+        if self.lateness is None:
+            return rows
+        return rows.withWatermark(time, f"{self.lateness} seconds")
 
 
 CATCH_UP = Schedule()

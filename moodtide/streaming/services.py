@@ -12,7 +12,8 @@ from moodtide.operators.buckets import mean_scores
 from moodtide.operators.messages import encode, for_history
 from moodtide.operators.scoring import score_posts, succeeded, unscored
 from moodtide.session import cached
-from moodtide.sources.maintenance import backfill_archive, quarantine, rebuild_snapshot
+from moodtide.sources.files import Location, write_once
+from moodtide.sources.maintenance import backfill_archive, quarantine
 from moodtide.sources.store import REJECTED, Store
 from moodtide.sources.topics import Topic
 from moodtide.streaming.runner import CATCH_UP, Schedule, compact_when_due, start_batches, wait_for
@@ -44,7 +45,7 @@ def start_scoring(
             topic.publish(encode(succeeded(scored)), batch)
             return
         with cached(scored):
-            unscored(scored).write.mode("overwrite").parquet(f"{failures}/batch={batch}")
+            write_once(unscored(scored), Location(posts.sparkSession, failures), f"batch={batch}")
             topic.publish(encode(succeeded(scored)), batch)
 
     return start_batches(feed, publish, checkpoint, schedule)
@@ -107,26 +108,41 @@ def start_history(
     messages: DataFrame, store: Store, interval: int = clock.MINUTE, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
     """Upsert each bucket whenever it changes, and keep the snapshot equal to the newest bucket."""
+    snapshot = _SnapshotKeeper(store)
 
     def write(minutes: DataFrame, batch_id: int) -> None:
         compact_when_due(schedule, batch_id, store.history)
-        write_minutes(store, minutes)
+        snapshot.follow(store.history.upsert(minutes))
 
     minutes = mean_scores(schedule.watermarked(for_history(messages)), interval)
     return start_batches(minutes, write, store.checkpoint("history"), schedule)
 
 
-def write_minutes(store: Store, minutes: DataFrame) -> None:
-    """Upsert history rows, and replace the snapshot if they touch the newest minute.
+class _SnapshotKeeper:
+    """Copies the history's newest minute to the current table.
 
-    A batch holds only the keywords that changed, so the snapshot is read back from the history.
+    A batch holds only the keywords that changed, so the minute is read back from the history. The
+    search starts at the write in which the newest minute first appeared, which keeps its cost in
+    step with the batch and not with the day.
     """
-    version = store.history.upsert(minutes)
-    newest_day = F.col("day").isin(store.history.days()[-1:])
-    writes = store.history.read_all_versions().where(newest_day).select("timestamp", "_version")
-    latest = writes.orderBy(F.desc("timestamp"), F.desc("_version")).first()
-    if latest and latest["_version"] == version:
-        rebuild_snapshot(store, latest["timestamp"])
+
+    def __init__(self, store: Store) -> None:
+        self._store = store
+        self._recent = store.history
+
+    def follow(self, version: int) -> None:
+        """Replace the snapshot if the write of `version` touched the newest minute."""
+        newest = (
+            self._recent.read_all_versions()
+            .where(F.col("day").isin(self._recent.days()[-1:]))
+            .groupBy("timestamp")
+            .agg(F.min("_write").alias("first_write"), F.max("_version").alias("version"))
+            .orderBy(F.desc("timestamp"))
+            .first()
+        )
+        if newest and newest.version == version:
+            self._recent = self._store.history.written_since(newest.first_write)
+            self._store.current.replace(self._recent.read_between("timestamp", newest.timestamp))
 
 
 def start_archive(

@@ -47,7 +47,9 @@ def post(post_id: int, text: str | None, seconds: float = 0, **columns: object)
     return {**row, "ts": at(seconds), "author_id": 1, **columns}
 
 
-def raw_message(key: object, value: str | None, seconds: float | None = 0, delay: float = 1) -> dict:
+def raw_message(
+    key: object, value: str | None, seconds: float | None = 0, delay: float = 1
+) -> dict:
     return {
         "key": None if key is None else str(key),
         "value": value,

@@ -26,9 +26,10 @@ WORDS = (
 TAGS = ["tea", "Tea", "a", "b", "c", "É", "é", "", None]
 SCORES = [-2, -1.0005, -0.5, -0.2, -0.1995, -0.3, 0, 0.0005, 0.5005, 1, 2, 1 / 3]
 ODD_SCORES = [None, math.nan, "NaN", "high", "0.5", 2.001, -7, [1]]
-ODD_KEYS = [None, "", "007", "-1", "1 ", "1\n", "٣", "x", "9223372036854775807", "9223372036854775808"]
-BROKEN_VALUES = [None, "", "null", "17", "[]", '[{"keyword":"tea"}]', '{"keyword":"tea"', "{}", "ping"]
+ODD_KEYS = [None, "", "007", "-1", "1 ", "1\n", "٣", "x", 2**63 - 1, 2**63]
+BROKEN_VALUES = [None, "", "null", "17", "[]", '[{"keyword":"a"}]', '{"keyword":"a"', "{}", "ping"]
 MATRICES = [[0.1, 0.4, 0.0, 0.4, 0.1], [0.7, 0.1, 0.1, 0.1, 0.0], [0.0, 0.0, 0.0, 0.0, 1.0]]
+ANSWER_DELAYS = [-1, 0, 5, 600, 600.001]
 ODD_MATRICES = [None, [], [0.5, 0.5], [0.2] * 6, [None, *[0.25] * 4], [-0.1, *[0.25] * 4]]
 
 
@@ -81,7 +82,8 @@ def _posts(random: Random) -> list[dict]:
 def _messages(random: Random) -> list[dict]:
     def sentence() -> dict:
         index = _mostly(random, [0, 1, 2, 3, 4], [None, -1, 5])
-        return {"text": _text(random), "index": index, "matrix": _mostly(random, MATRICES, ODD_MATRICES)}
+        text, matrix = _text(random), _mostly(random, MATRICES, ODD_MATRICES)
+        return {"text": text, "index": index, "matrix": matrix}
 
     rows = [
         message(
@@ -107,7 +109,7 @@ def _predictions(random: Random, posts: list[dict]) -> list[dict]:
     rows = [
         {
             "post_id": answered["id"],
-            "scored_at": answered["ts"] + timedelta(seconds=random.choice([-1, 0, 5, 600, 600.001])),
+            "scored_at": answered["ts"] + timedelta(seconds=random.choice(ANSWER_DELAYS)),
             "matrices": _mostly(random, [[matrix()], [matrix(), matrix()]], [None, []]),
         }
         for answered in random.sample(posts, 150)

@@ -22,7 +22,8 @@ def scoring_options(tmp_path):
     lines = (json.dumps({"lang": "en", "is_retweet": False, **post}) for post in FEED)
     (tmp_path / "feed" / "posts.json").write_text("\n".join(lines))
     lexicon = write_tables(tmp_path, {"deletion_notices": [{"post_id": 1, "ts": at(0)}]})
-    return ["--feed", f"{tmp_path}/feed", "--lexicon", lexicon, "--track", "tea", "--track", "coffee"]
+    tracks = ["--track", "tea", "--track", "coffee"]
+    return ["--feed", f"{tmp_path}/feed", "--lexicon", lexicon, *tracks]
 
 
 def test_from_the_feed_to_reports_and_the_export(spark, tmp_path, scoring_options, capsys):

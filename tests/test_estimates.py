@@ -80,7 +80,8 @@ def test_frequent_hashtags_among_more_rare_ones_than_counters(spark):
 
 
 def test_sampled_estimate(spark, any_dir):
-    exact = query(any_dir, "SELECT keyword, count(*), avg(weighted) FROM ${tracked_posts} GROUP BY 1")
+    means = "SELECT keyword, count(*), avg(weighted) FROM ${tracked_posts} GROUP BY keyword"
+    exact = query(any_dir, means)
     assert rows_of(sampled_sentiment_estimate(spark, any_dir)) == [
         (keyword, posts, min(posts, 400), pytest.approx(mean, abs=0.2 if posts > 400 else 1e-9))
         for keyword, posts, mean in sorted(exact)

@@ -21,11 +21,11 @@ def crowded_dir(tmp_path_factory):
     random = Random(0)
     tags = ["tea", *(f"t{number}" for number in range(6 * CROWDED_GROUP_SIZE))]
     crowded = [tags, *(random.sample(tags, CROWDED_GROUP_SIZE + 20) for _ in range(3))]
-    ordinary = [random.sample(tags[start : start + 4], 2) for start in random.choices(range(90), k=900)]
+    ordinary = [random.sample(tags[n : n + 4], 2) for n in random.choices(range(90), k=900)]
     lists = [*crowded, crowded[1], *ordinary]
     tables = {
         "posts": [post(number, "", hashtags=names) for number, names in enumerate(lists)],
-        "messages": [message(n, 0, keyword=name) for n, names in enumerate(lists) for name in names],
+        "messages": [message(n, 0, keyword=tag) for n, names in enumerate(lists) for tag in names],
     }
     return write_tables(tmp_path_factory.mktemp("crowded"), tables)
 

@@ -62,7 +62,8 @@ def test_the_distilled_model_on_later_messages(spark, any_dir, data_dir, tmp_pat
     later = query(
         any_dir,
         """SELECT shard, shard_offset, position, entry.index FROM ${published_sentences}
-           WHERE ts >= '2024-02-29 22:00:00' AND entry.text NOT NULL AND entry.index BETWEEN 0 AND 4""",
+           WHERE ts >= '2024-02-29 22:00:00'
+             AND entry.text IS NOT NULL AND entry.index BETWEEN 0 AND 4""",
     )
     assert [row[:4] for row in results] == sorted(later)
     if any_dir == data_dir:
@@ -76,14 +77,16 @@ def test_learned_scores_follow_the_outside_model(spark, any_dir, data_dir, tmp_p
     counts = query(
         any_dir,
         """WITH texts AS ${english_originals}
-           SELECT id, coalesce(sentence_count, 0) FROM texts LEFT JOIN ${text_scores} USING (text)""",
+           SELECT id, coalesce(sentence_count, 0)
+           FROM texts LEFT JOIN ${text_scores} USING (text)""",
     )
     assert [row[:2] for row in results] == sorted(counts)
     for _, sentence_count, *scores in results:
         assert all(abs(score) <= 2 if sentence_count else score is None for score in scores)
     if any_dir == data_dir:
         outside = defaultdict(list)
-        for post_id, score in query(any_dir, "SELECT post_id, weighted FROM ${checked_predictions}"):
+        predictions = query(any_dir, "SELECT post_id, weighted FROM ${checked_predictions}")
+        for post_id, score in predictions:
             outside[post_id].append(score)
         pairs = [(row[3], score) for row in results for score in outside[row[0]]]
         correlation = np.corrcoef([pair for pair in pairs if None not in pair], rowvar=False)[0, 1]
@@ -121,7 +124,8 @@ def test_rhythm_clusters(spark, any_dir, data_dir, tmp_path):
     for keyword, hour, count in query(any_dir, "SELECT keyword, hour, count FROM ${history_hours}"):
         volume[keyword][hour % 24] += count
     results = rows_of(volumes.keyword_rhythm_clusters(spark, any_dir, str(tmp_path / "clusters")))
-    assert [row[:2] for row in results] == sorted((k, v.sum()) for k, v in volume.items() if v.any())
+    totals = sorted((keyword, hours.sum()) for keyword, hours in volume.items() if hours.any())
+    assert [row[:2] for row in results] == totals
     if not results:
         return
 
@@ -140,7 +144,8 @@ def test_rhythm_clusters(spark, any_dir, data_dir, tmp_path):
 def test_fewer_distinct_rhythms_give_fewer_clusters(spark):
     rows = [minute(60 * (n % 2), "0", n + 1, f"keyword {n}") for n in range(6)]
     keywords = cluster_rhythms(table(spark, "keyword_history", rows)).keywords
-    assert rows_of(keywords.groupBy("cluster", "distance").count(), "distance", "count") == [(0, 3)] * 2
+    sizes = keywords.groupBy("cluster", "distance").count()
+    assert rows_of(sizes, "distance", "count") == [(0, 3), (0, 3)]
 
 
 def test_the_forecast_is_the_median_of_nearby_hours(spark, any_dir, data_dir, tmp_path):
@@ -152,7 +157,7 @@ def test_the_forecast_is_the_median_of_nearby_hours(spark, any_dir, data_dir, tm
     for keyword, hours in sorted(counts.items()):
         past = {hour: hours.get(hour, 0) for hour in range(min(hours), start)}
         for hour in range(start, start + 24) if past else ():
-            nearby = [count for earlier, count in past.items() if (earlier - hour) % 24 in (23, 0, 1)]
+            nearby = [past[earlier] for earlier in past if (earlier - hour) % 24 in (23, 0, 1)]
             baseline = pytest.approx(mean(past.values()))
             label = f"{at(3600 * hour, 0):%Y%m%d%H}"
             guess = median(nearby) if nearby else baseline
@@ -191,10 +196,11 @@ def test_change_points(spark, any_dir):
         any_dir,
         """SELECT keyword, strftime(to_timestamp(timestamp), '%Y%m%d%H'), sum(count),
                   sum(count * sentiment)
-           FROM keyword_history WHERE sentiment NOT NULL AND count > 0 GROUP BY 1, 2 ORDER BY 1, 2""",
+           FROM keyword_history WHERE sentiment IS NOT NULL AND count > 0
+           GROUP BY 1, 2 ORDER BY 1, 2""",
     ):
         series[keyword].append(hour)
-    expected = [(k, *part) for k, hours in series.items() for part in segments_by_brute_force(hours)]
+    expected = [(name, *part) for name in series for part in segments_by_brute_force(series[name])]
     assert rows_of(sentiment_change_points(spark, any_dir)) == expected
 
 

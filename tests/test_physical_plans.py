@@ -75,7 +75,7 @@ def test_a_settled_table_is_read_without_a_shuffle(spark, store):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_two_aggregates(large_cluster, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
-    rows = large_cluster.range(150_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+    rows = large_cluster.range(150_000, numPartitions=8).select(key, F.xxhash64("id").alias("load"))
     sizes = rows.groupBy("key").count().where("count > 1")
     assert "skew=true" in final_plan(skew_join(rows, sizes, ["key"], how).groupBy("key").max())
 
@@ -91,7 +91,8 @@ def test_percentiles_are_exact_over_the_whole_range_of_values(spark):
 def test_a_span_that_covers_several_blocks_absorbs_the_runs_inside_it(spark):
     spans = spark.sql(
         """SELECT 'tea' AS keyword, *, 1 AS spans
-           FROM VALUES (5, 340), (150, 151), (250, 250), (342, 342), (345, 345), (399, 399), (401, 401)
+           FROM VALUES (5, 340), (150, 151), (250, 250), (342, 342), (345, 345), (399, 399),
+                       (401, 401)
            AS given(start, end)"""
     )
     merged = merge_spans(spans, gap=2, block=100, measures={"spans": F.sum})

@@ -37,7 +37,8 @@ def test_worked_examples(spark, max_inline_words):
 
 
 def test_stripping_mentions_changes_the_score(spark):
-    scored = scoring.score_texts(posts_saying(spark, "@good tea today."), lexicon_model(spark), True)
+    posts = posts_saying(spark, "@good tea today.")
+    scored = scoring.score_texts(posts, lexicon_model(spark), strip_mentions=True)
     assert rows_of(scored, "text", "sentiment", "weighted") == [("@good tea today.", 0.0, 0.25)]
 
 

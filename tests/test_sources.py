@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodtide import schemas
 from moodtide.sources import export, topics
 from moodtide.sources.datasets import read_table, stream_table
+from moodtide.sources.feed import read_posts
 from moodtide.streaming import ingest
 from moodtide.streaming.runner import CATCH_UP, start_files, wait_for
 from tests.builders import at, message, minute, rows_of, table
@@ -56,8 +57,9 @@ def test_ingest_takes_each_file_once_and_quarantines_broken_lines(spark, tmp_pat
     feed.mkdir()
     # Lines that are damaged on purpose.
     broken = ["", "[1]", '{"id": 3, "text": "cut', '{"id": 4}{"id": 5}']
+    last_microsecond = "2024-01-01T23:59:59.999999"
     files = {
-        "a.json": [json.dumps({"id": 2**60 + 1, "text": "a\nb", "ts": "2024-01-01T23:59:59.999999"})],
+        "a.json": [json.dumps({"id": 2**60 + 1, "text": "a\nb", "ts": last_microsecond})],
         "b.json": [*broken, json.dumps({"id": 2, "text": "", "ts": "2024-01-01T23:00:00-02:00"})],
     }
     for name, lines in files.items():
@@ -70,6 +72,8 @@ def test_ingest_takes_each_file_once_and_quarantines_broken_lines(spark, tmp_pat
         (2**60 + 1, "a\nb", at(-0.000001), "20240101"),
     ]
     assert rows_of(ingest.read_broken(spark, target), "line") == [(line,) for line in broken]
+    posts = read_posts(spark, f"{target}/posts", "parquet").drop("day")
+    assert rows_of(read_posts(spark, str(feed))) == rows_of(posts)
 
 
 @pytest.mark.parametrize("keywords", [[], ["tea"], ['[a,"b"]\n', "café 川", "", "],"]])
@@ -79,7 +83,8 @@ def test_the_export_is_one_json_array(spark, tmp_path, keywords):
     file.write_text("an older export")
     export.export_snapshot(table(spark, "keyword_current", rows).repartition(7), str(file))
 
-    expected = [{"keyword": k, "sentiment": -1.2, "weighted": None, "count": 0} for k in sorted(keywords)]
+    figures = {"sentiment": -1.2, "weighted": None, "count": 0}
+    expected = [{"keyword": keyword, **figures} for keyword in sorted(keywords)]
     document = json.loads(file.read_text("utf-8"))
     assert sorted(document, key=lambda entry: entry["keyword"]) == expected
     assert rows_of(export.read_snapshot(spark, str(file))) == [tuple(e.values()) for e in expected]

@@ -35,7 +35,8 @@ def volumes(store):
 
 
 def archived(post_id, day, text):
-    return {"day": f"2024010{day}", "timestamp": f"2024-01-0{day} 12:00:00", "id": post_id, "text": text}
+    noon = f"2024-01-0{day} 12:00:00"
+    return {"day": f"2024010{day}", "timestamp": noon, "id": post_id, "text": text}
 
 
 def reopened(store):
@@ -136,7 +137,8 @@ def test_deleted_posts_leave_the_files(spark, store):
 
     assert maintenance.delete_posts(store.archive, notices) == ["20240101", "20240102"]
     files = local_path(store.root).rglob("*.parquet")
-    assert [t for file in files for t in pq.ParquetFile(file).read()["text"].to_pylist()] == ["stays"] * 2
+    stored = [text for file in files for text in pq.ParquetFile(file).read()["text"].to_pylist()]
+    assert stored == ["stays", "stays"]
     assert data_files(store.archive.location, "20240103") == untouched
     assert maintenance.delete_posts(store.archive, notices) == []
     assert rows_of(reopened(store).archive.read(), "id") == [(2,), (3,)]
@@ -168,7 +170,8 @@ def test_refreshing_the_hourly_report_writes_only_the_touched_hours(store, histo
         version = maintenance.refresh_hourly_report(store, increment)
         assert report.read_all_versions().where(f"_version = {version}").count() == 2
         columns = "keyword", "hour", "count", "sentiment"
-        assert rows_of(report.read(), *columns) == rows_of(reports.hourly(store.history.read()), *columns)
+        rebuilt = reports.hourly(store.history.read())
+        assert rows_of(report.read(), *columns) == rows_of(rebuilt, *columns)
 
 
 def test_the_snapshot_can_be_rebuilt_for_any_minute(store, history):
@@ -185,13 +188,15 @@ def test_a_range_lookup_opens_only_its_own_days(store, history):
     store.history.upsert(history(minute(-1), minute(1, "0", 9), minute(DAY)))
     found = maintenance.keyword_minutes(store.history, "tea", MIDNIGHT, MIDNIGHT + 120)
     assert [(row.recency, row["count"]) for row in found.collect()] == [(1, 9), (2, 2)]
-    assert set(map(local_path, found.inputFiles())) == data_files(store.history.location, "20240102")
+    opened = set(map(local_path, found.inputFiles()))
+    assert opened == data_files(store.history.location, "20240102")
 
 
 def test_files_hold_each_keyword_newest_first(store, history):
     store.history.load(history(*(minute(n, keyword=k) for n in (1, 3, 2) for k in "ba")))
     (file,) = data_files(store.history.location)
-    stored = [(row["keyword"], -row["timestamp"]) for row in pq.ParquetFile(file).read().to_pylist()]
+    rows = pq.ParquetFile(file).read().to_pylist()
+    stored = [(row["keyword"], -row["timestamp"]) for row in rows]
     assert stored == sorted(stored)
 
 

@@ -138,7 +138,7 @@ def matches_job(odd_dir) -> Callable:
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_message_streams_survive_a_rough_ride(store, log, rough_ride, matches_job, start, read, job):
+def test_streams_survive_a_rough_ride(store, log, rough_ride, matches_job, start, read, job):
     rough_ride(log, lambda messages: start(messages, store, schedule=ALWAYS_COMPACT))
     matches_job(read(store), job)
 
@@ -175,7 +175,8 @@ def test_a_post_that_fails_is_set_aside_and_the_stream_goes_on(spark, tmp_path,
     topic, failures = FolderTopic(str(tmp_path)), str(tmp_path / "failures")
     feed.add(post(1, "good tea"), post(2, "tea"), post(3, "tea is good"))
     tracks, checkpoint = track_table(spark, ["tea"]), str(tmp_path / "checkpoint")
-    wait_for(services.start_scoring(feed.stream, tracks, model, topic, checkpoint, failures=failures))
+    query = services.start_scoring(feed.stream, tracks, model, topic, checkpoint, failures=failures)
+    wait_for(query)
     assert rows_of(topic.read(spark), "key") == [("1",), ("3",)]
     assert rows_of(spark.read.parquet(failures), "id", "error") == [
         (2, "ZeroDivisionError: division by zero")
@@ -216,7 +217,7 @@ def test_a_restart_reads_only_what_is_new(spark, store, log):
 def test_a_watermark_bounds_the_state_but_not_the_archive(store, log):
     for rows in ([message(1, 10)], [message(2, 600)], [message(3, 30), message(4, 610)]):
         log.add(*rows)
-        history, archive = services.start_storing(log.stream, store, schedule=Schedule(lateness=120))
+        history, archive = services.start_storing(log.stream, store, 60, Schedule(lateness=120))
         wait_for(history, archive)
     assert rows_of(store.history.read(), "timestamp", "count") == [
         (MIDNIGHT + 60, 1),
