@@ -15,7 +15,7 @@ from moodtide.functions.columns import ColumnOrName
 from moodtide.functions.scores import CLASS_NAMES, CLASSES
 from moodtide.functions.text import TOKEN, clean
 from moodtide.models.base import with_matrices
-from moodtide.session import cached
+from moodtide.session import materialize
 
 # A word, joined to the negation before it if there is one.
 TERM = rf"(?:(?:not|no|never|hardly|(?<=n['’])t) )?{TOKEN}"
@@ -61,17 +61,17 @@ class TrainedModel:
             F.array(F.lit(BIAS)), F.col("id").cast("int"), F.lit(1)
         )
         training = counted.select(terms("text").alias("terms"), "label", "weight").union(prior)
-        with cached(training):
-            size = training.agg(F.sum("weight")).first()[0]
-            counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-            vectorizer = counter.fit(training)
-            fitted = LogisticRegression(
-                family="multinomial",
-                weightCol="weight",
-                maxIter=iterations,
-                regParam=penalty / size,
-                standardization=False,
-            ).fit(vectorizer.transform(training))
+        training = materialize(training, "examples")
+        size = training.agg(F.sum("weight")).first()[0]
+        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
+        vectorizer = counter.fit(training)
+        fitted = LogisticRegression(
+            family="multinomial",
+            weightCol="weight",
+            maxIter=iterations,
+            regParam=penalty / size,
+            standardization=False,
+        ).fit(vectorizer.transform(training))
         vocabulary = np.array([*vectorizer.vocabulary, BIAS], dtype=object)
         weights = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector])
         is_kept = np.append(vocabulary[:-1] != BIAS, True)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtide.session import save
+
+logger = logging.getLogger(__name__)
+
 _COPY_BUFFER_BYTES = 2**20
+_SAVED = "_SAVED"
+_RESTORED = "_RESTORED"
 
 
 class Location:
@@ -37,9 +44,9 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def is_complete(self) -> bool:
-        """Whether a Spark job has finished writing this folder."""
-        return (self / "_SUCCESS").exists()
+    def children(self) -> list[Location]:
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
     def move_to(self, target: Location) -> None:
         """Publish a finished folder under a name that is not in use."""
@@ -77,12 +84,24 @@ def write_once(rows: DataFrame, folder: Location, name: str) -> None:
 
 
 @contextmanager
-def safety_copy(rows: DataFrame, folder: Location, partition_by: str) -> Iterator[DataFrame]:
-    """Write `rows` to `folder` and yield them as read from there.
+def safety_copy(rows: DataFrame, parent: Location, partition_by: str) -> Iterator[DataFrame]:
+    """Write `rows` to a new folder inside `parent`, and yield them as read from there.
 
-    The copy written here is removed once the block has succeeded. After an error it stays.
+    That new folder is removed once the block has succeeded. After an error it stays.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(partition_by).parquet(folder.path)
-    yield folder.spark.read.schema(rows.schema).parquet(folder.path)
-    folder._system.delete(folder._path, True)
+    copy = parent / uuid.uuid4().hex
+    saved = save(rows, copy.path, partition_by)
+    (copy / _SAVED).write_text("")
+    yield saved
+    copy._system.delete(copy._path, True)
+
+
+def abandoned_copy(parent: Location) -> Location | None:
+    """The `safety_copy` of a block that has not succeeded, until it is marked as restored."""
+    copies = (copy for copy in parent.children() if (copy / _SAVED).exists())
+    return next((copy for copy in copies if not (copy / _RESTORED).exists()), None)
+
+
+def mark_restored(copy: Location) -> None:
+    (copy / _RESTORED).write_text("")
+    logger.warning("restored the rows in %s; that folder can now be removed", copy.path)

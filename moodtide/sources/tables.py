@@ -16,7 +16,7 @@ from moodtide import schemas
 from moodtide.functions import clock
 from moodtide.operators.relational import distinct_days, first_per_key
 from moodtide.session import in_parallel
-from moodtide.sources.files import Location, safety_copy
+from moodtide.sources.files import Location, abandoned_copy, mark_restored, safety_copy
 
 KEY_PROPERTY = "moodtide.key"
 
@@ -116,6 +116,7 @@ class KeyedTable(Table):
 
     partitioning: ClassVar[str] = "PARTITIONED BY (day, _write)"
 
+    # The condition on stored rows by which `before` and `written_since` narrow the table.
     visible: str = "true"
 
     @property
@@ -137,16 +138,17 @@ class KeyedTable(Table):
 
     def days(self) -> list[str]:
         """The days that hold files, oldest first."""
-        return sorted(self._writes_per_day())
+        return sorted({day for day, _ in self._partitions()})
 
     def unsettled_days(self) -> list[str]:
         """The days that may hold superseded rows, oldest first."""
-        return sorted(day for day, writes in self._writes_per_day().items() if writes > 1)
+        return _unsettled(self._partitions())
 
     def read(self, *hidden: str) -> DataFrame:
         """One row per key, with any `hidden` columns asked for.
 
-        Filters on `day` prune partitions, and filters on the rest of the key reach the files.
+        The result leaves out later writes. Filters on `day` prune partitions, and filters on the
+        rest of the key reach the files.
         """
         return self._winners(self.read_all_versions()).select(*self.spec.schema.names, *hidden)
 
@@ -174,8 +176,9 @@ class KeyedTable(Table):
 
     def read_all_versions(self) -> DataFrame:
         """Everything in storage, superseded rows included."""
-        saved = self._interrupted_rewrite()
-        stored = self._scan() if saved is None else self._scan().unionByName(saved)
+        stored = self._scan()
+        if copy := abandoned_copy(self._copies):
+            stored = stored.unionByName(self._read_copy(copy))
         return stored.where(self.visible)
 
     def load(self, rows: DataFrame) -> int:
@@ -209,9 +212,11 @@ class KeyedTable(Table):
         An overwrite is not atomic, so the rows are first saved beside the table. If the job is
         interrupted, readers fall back on that copy and the next rewrite begins by putting it back.
         """
-        if (saved := self._interrupted_rewrite()) is not None:
+        if copy := abandoned_copy(self._copies):
+            saved = self._read_copy(copy)
             self._append(saved)
-            self._overwrite(distinct_days(saved), lambda rows: rows)
+            mark_restored(copy)
+            days = {*days, *distinct_days(saved)}
         if days:
             self._overwrite(days, keep)
 
@@ -219,7 +224,7 @@ class KeyedTable(Table):
         stored = self._scan().where(self.visible).where(F.col("day").isin(list(days)))
         rows = self._as_stored(keep(self._winners(stored)), _write=_now())
         rows = self._in_file_order(rows.repartitionByRange(*self._file_order()))
-        with safety_copy(rows, self._copy_folder(), "day") as saved:
+        with safety_copy(rows, self._copies, "day") as saved:
             ordered = self._in_file_order(saved)
 
             def overwrite_day(day: str) -> None:
@@ -252,8 +257,14 @@ class KeyedTable(Table):
 
     def _winners(self, rows: DataFrame, **over_versions: Column) -> DataFrame:
         """Where a key may have several versions, `over_versions` first recomputes those columns."""
-        is_interrupted = self._copy_folder().is_complete()
-        if (unsettled := self.unsettled_days()) or is_interrupted:
+        partitions = self._partitions()
+        unsettled = _unsettled(partitions)
+        is_interrupted = abandoned_copy(self._copies) is not None
+        if not is_interrupted:
+            # Spark lists partitions only when the query runs, and by then a day may have unsettled.
+            newest = max((write for _, write in partitions), default=None)
+            rows = rows.where(F.col("_write") <= F.lit(newest))
+        if unsettled or is_interrupted:
             is_contested = F.col("day").isin(unsettled) | F.lit(is_interrupted)
             order = [F.desc(self.spec.precedence.name)] if self.spec.precedence else []
             contested = rows.where(is_contested).withColumns(over_versions)
@@ -261,18 +272,23 @@ class KeyedTable(Table):
             rows = rows.where(~is_contested).unionByName(latest)
         return rows.where("NOT _deleted")
 
-    def _writes_per_day(self) -> Counter[str]:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return Counter(name.split("/")[0].removeprefix("day=") for (name,) in partitions)
+    def _partitions(self) -> list[tuple[str, int]]:
+        """The `day` and `_write` of each partition."""
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        values = (name.removeprefix("day=").split("/_write=") for (name,) in names)
+        return [(day, int(write)) for day, write in values]
+
+    @property
+    def _copies(self) -> Location:
+        return Location(self.spark, f"{self.root}/_rewrites/{self.spec.name}")
+
+    def _read_copy(self, copy: Location) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(copy.path)
 
-    def _copy_folder(self) -> Location:
-        return Location(self.spark, f"{self.location}.rewrite")
 
-    def _interrupted_rewrite(self) -> DataFrame | None:
-        folder = self._copy_folder()
-        if not folder.is_complete():
-            return None
-        return self.spark.read.schema(self.stored_schema).parquet(folder.path)
+def _unsettled(partitions: list[tuple[str, int]]) -> list[str]:
+    writes = Counter(day for day, _ in partitions)
+    return sorted(day for day in writes if writes[day] > 1)
 
 
 def _now() -> int:

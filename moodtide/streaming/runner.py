@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodtide.session import is_local
 from moodtide.sources.maintenance import compact_closed_days
 from moodtide.sources.tables import KeyedTable
 
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MIN_CLUSTER_PARTITIONS = 200
 
 _POLL_SECONDS = 1
 
@@ -97,10 +99,14 @@ def _start(
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the `STATE_SETTINGS` that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Fill in the settings that the session leaves open. A query copies them as it starts."""
+    # Adaptive execution cannot resize the partitions of a state, so they follow the cores.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

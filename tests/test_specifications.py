@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from moodtide.plans.registry import all_jobs
@@ -11,7 +14,26 @@ from tests.comparison import assert_same_table, expected_from
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if specification(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """Run the selected comparisons side by side, as one small job leaves most cores idle."""
+
+    def compare(job, folder):
+        assert_same_table(job(spark.newSession(), folder), expected_from(job, folder))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item.name: pool.submit(
+            compare,
+            EXACT_JOBS[item.callspec.params["name"]],
+            request.getfixturevalue(item.callspec.params["any_dir"]),
+        )
+        for item in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_statement(spark, any_dir, name):
-    job = EXACT_JOBS[name]
-    assert_same_table(job(spark, any_dir), expected_from(job, any_dir))
+def test_job_matches_its_statement(request, comparisons, any_dir, name):
+    comparisons[request.node.name].result()

@@ -58,6 +58,14 @@ def test_an_upsert_replaces_whole_rows_and_leaves_other_days_alone(store, histor
     assert store.history.unsettled_days() == ["20240102"]
 
 
+def test_a_read_is_not_disturbed_by_a_later_write(store, history):
+    store.history.upsert(history(minute(0, "0", 1)))
+    earlier = store.history.read()
+    store.history.upsert(history(minute(0, "0", 2)))
+    assert rows_of(earlier, "count") == [(1,)]
+    assert rows_of(store.history.read(), "count") == [(2,)]
+
+
 def test_a_repeated_backfill_changes_nothing(spark, store):
     log = table(spark, "messages", [message(1, 0, 1.0), message(2, 5, 0.0), message("x", 5)])
 
@@ -125,7 +133,8 @@ def test_an_interrupted_compaction_loses_no_rows(spark, store, history, monkeypa
     maintenance.compact_closed_days(store.history)
     assert volumes(store) == expected
     assert store.history.unsettled_days() == ["20240102"]
-    assert not list(local_path(store.root).glob("*.rewrite"))
+    (left_over,) = local_path(store.root).glob("_rewrites/*/*")
+    assert (left_over / "_RESTORED").exists()
 
 
 def test_deleted_posts_leave_the_files(spark, store):
