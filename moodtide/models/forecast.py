@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from moodtide.functions import clock
 from moodtide.operators.relational import bounds
 from moodtide.operators.reports import hourly
+from moodtide.session import materialize
 
 _NEARBY = (-clock.HOUR, 0, clock.HOUR)
 
 
-def forecast_day(history: DataFrame, start: int, days: int = 28) -> DataFrame:
+def forecast_day(volumes: DataFrame, start: int, days: int = 28) -> DataFrame:
     """A `forecast` and a `baseline` per keyword and `hour`, for the 24 hours from `start`.
 
-    Only earlier rows are read. The forecast is the median count at the same time of day, give or
-    take an hour, over the last `days` days; a median is not thrown by bursts and backlogs. The
-    baseline is the keyword's mean hourly count since its first hour.
+    `volumes` has a `count` per keyword and `hour`; only its earlier hours are read. The forecast
+    is the median count at the same time of day, give or take an hour, over the last `days` days; a
+    median is not thrown by bursts and backlogs. The baseline is the keyword's mean hourly count
+    since its first hour.
     """
-    past = hourly(history.where(F.col("timestamp") < start))
+    past = volumes.where(F.col("hour") < start)
     since = start - days * clock.DAY
     samples = (
         past.where(F.col("hour") >= since)
@@ -59,12 +61,12 @@ def _median(size: Column) -> Column:
 
 def backtest(history: DataFrame) -> DataFrame:
     """Forecast the last 24 hours of the history from those before, beside the `actual` counts."""
-    _, newest = bounds(history, clock.floor_to("timestamp", clock.HOUR)) or (0, 0)
+    volumes = materialize(hourly(history).select("keyword", "hour", "count"), "hourly-volumes")
+    _, newest = bounds(volumes, "hour") or (0, 0)
     start = newest + clock.HOUR - clock.DAY
-    actual = hourly(history.where(F.col("timestamp") >= start))
     return (
-        forecast_day(history, start)
-        .join(actual, ["keyword", "hour"], "left")
+        forecast_day(volumes, start)
+        .join(volumes.where(F.col("hour") >= start), ["keyword", "hour"], "left")
         .select(
             "keyword",
             clock.hour_key("hour").alias("datetime"),

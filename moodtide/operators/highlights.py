@@ -12,24 +12,22 @@ from moodtide.functions.scores import CLASS_NAMES, CLASSES, NEUTRAL
 from moodtide.functions.text import distinct_tokens, tag_set
 from moodtide.operators.messages import message_day, usable, with_sentiment
 from moodtide.operators.relational import first_per_key, skew_join, top_per_group
+from moodtide.session import materialize
 
 
 def peak_posts(history: DataFrame, archive: DataFrame) -> DataFrame:
     """Each keyword's busiest minute of every day, with the texts archived for it, if any."""
     peaks = first_per_key(history, ["keyword", "day"], [F.desc("count"), "timestamp"])
-    peaks = peaks.select("keyword", "day", "timestamp", "count", "sentiment")
+    peaks = materialize(peaks.select("keyword", "day", "timestamp", "count", "sentiment"), "peaks")
     posts = archive.select(
         "keyword", clock.seconds_of_text("timestamp").alias("timestamp"), "id", "text"
     )
     # Only the preserved side of an outer join can be split, and the hot side is that of the posts.
     # So the peaks without posts are added separately.
     minute = ["keyword", "timestamp"]
-    unexplained = peaks.join(posts.select(*minute).distinct(), minute, "left_anti")
-    return (
-        skew_join(posts, peaks, minute)
-        .unionByName(unexplained, allowMissingColumns=True)
-        .select(*peaks.columns, "id", "text")
-    )
+    explained = skew_join(posts, peaks, minute).select(*peaks.columns, "id", "text")
+    unexplained = peaks.join(explained.select(*minute).distinct(), minute, "left_anti")
+    return explained.unionByName(unexplained, allowMissingColumns=True)
 
 
 def most_extreme(messages: DataFrame, limit: int = 5) -> DataFrame:

@@ -76,7 +76,7 @@ def with_previous(
     )
     return (
         blocked.withColumn(name, F.last(value, ignorenulls=True).over(inside))
-        .join(openings, "_block")
+        .join(openings, "_block", "left")
         .withColumn(name, F.coalesce(name, "_opening"))
         .drop("_block", "_opening")
     )

@@ -52,7 +52,7 @@ def match_tracks(
     # A text that holds several phrases of one track has a hit for each. Keeping only the hit that
     # no earlier phrase precedes removes the repeats without regrouping the rows.
     earlier = F.slice("_phrases", 1, F.col("_position"))
-    repeats = F.exists(earlier, lambda phrase: _holds_all(phrase["tokens"]))
+    repeats = F.exists(earlier, lambda phrase: F.forall(phrase["tokens"], _holds))
     first_phrase = F.when(~repeats, F.array(F.get("_phrases", F.col("_position"))["text"]))
     return hits.select(*rows.columns, "keyword", F.explode(first_phrase).alias("phrase"))
 
@@ -102,7 +102,12 @@ def _anchors(parsed: DataFrame) -> DataFrame:
     return rarest.select("_track", "_position", "_anchor", others)
 
 
+def _holds(token: Column) -> Column:
+    return F.array_contains("_tokens", token)
+
+
 def _holds_all(wanted: Column) -> Column:
+    """Written without a lambda, which would take the join that it filters out of generated code."""
     return (F.size(wanted) == 0) | (F.size(F.array_intersect("_tokens", wanted)) == F.size(wanted))
 
 

@@ -7,7 +7,7 @@ size depends on the calendar and not on how much was posted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodtide.functions import clock
@@ -91,7 +91,7 @@ def _in_blocks(minutes: DataFrame, lookback: int) -> DataFrame:
     return minutes.withColumn("_block", blocks).withColumn("_is_copy", F.col("_block") != own)
 
 
-def _block_in_order() -> Window:
+def _block_in_order() -> WindowSpec:
     return Window.partitionBy("keyword", "_block").orderBy("timestamp")
 
 

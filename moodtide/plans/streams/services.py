@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from moodtide.functions import clock
 from moodtide.functions.scores import SCORES
 from moodtide.operators.messages import decode
-from moodtide.operators.relational import distinct_days
+from moodtide.operators.relational import bounds
 from moodtide.plans.inputs import loaded_store, read_lexicon_model
-from moodtide.session import materialize, save, scratch_folder
+from moodtide.session import materialize, scratch_folder
 from moodtide.sources.datasets import read_table, stream_table
 from moodtide.sources.store import HISTORY, Store
 from moodtide.sources.topics import TOPIC, FolderTopic
@@ -76,20 +76,21 @@ def stream_arrival_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_data(
-    spark: SparkSession, data_dir: str, lateness: int = 2 * clock.MINUTE
+    spark: SparkSession, data_dir: str, lateness: int = 2 * clock.MINUTE, runs: int = 3
 ) -> DataFrame:
-    """The history that a watermark leaves when the storing service runs at the end of each day.
+    """The history that a watermark leaves when the log is read in a few evenly spaced runs.
 
-    State is kept only for the last `lateness` seconds before the newest message, so a message that
-    misses the run for an older minute is dropped.
+    State is kept only for the last `lateness` seconds before the newest message, so a message for
+    an older minute is dropped if it arrives after the run that closed that minute.
     """
     log = read_table(spark, data_dir, "messages")
-    log = log.withColumn("day", clock.day_key(F.unix_seconds("arrived_at")))
-    by_day = save(log, scratch_folder(spark, "daily-logs"), "day")
+    arrival = F.unix_seconds("arrived_at")
+    first, last = bounds(log, arrival) or (0, 0)
+    period = (last - first) // runs + 1
     store, topic = Store.scratch(spark), FolderTopic(scratch_folder(spark, "topics"))
     schedule = Schedule(lateness=lateness)
-    for day in distinct_days(by_day):
-        topic.publish(by_day.where(F.col("day") == day), day)
+    for start in range(first, last + 1, period):
+        topic.publish(log.where(arrival.between(start, start + period - 1)), f"from-{start}")
         wait_for(services.start_history(topic.stream(spark), store, schedule=schedule))
     return store.history.read()
 

@@ -1,10 +1,13 @@
-WITH counted AS (
+WITH runs AS (
+    SELECT shard, shard_offset,
+           (second - min(second) OVER ()) // ((max(second) OVER () - min(second) OVER ()) // 3 + 1)
+               AS run
+    FROM (SELECT *, epoch_us(arrived_at) // 1000000 AS second FROM messages)
+),
+counted AS (
     SELECT *
-    FROM ${history_messages}
-    WINDOW earlier_runs AS (
-        ORDER BY epoch_us(arrived_at) // 86400000000
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )
+    FROM ${history_messages} JOIN runs USING (shard, shard_offset)
+    WINDOW earlier_runs AS (ORDER BY run RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     QUALIFY coalesce((timestamp + 120) * 1000000 > max(epoch_us(ts)) OVER earlier_runs, true)
 )
 SELECT * FROM ${bucket_means}

@@ -14,6 +14,7 @@ from moodtide.operators.spans import merge_spans
 from moodtide.operators.tracks import match_tracks
 from moodtide.plans.history.rivals import keyword_head_to_head
 from moodtide.plans.history.series import hourly_pivot, minute_pivot
+from moodtide.plans.registry import all_jobs
 from moodtide.sources.datasets import read_table
 from tests.builders import final_plan, lexicon_model, minute, rows_of, table
 
@@ -62,6 +63,18 @@ def test_a_chart_does_not_sort_the_history(spark, odd_dir, chart):
     assert "rangepartitioning" not in final_plan(chart(spark, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "large_table"),
+    [
+        ("sampled_sentiment_estimate", "posts"),
+        ("share_of_voice", "keyword_history"),
+        ("history_outages", "keyword_history"),
+    ],
+)
+def test_two_branches_share_one_scan(spark, odd_dir, name, large_table):
+    assert final_plan(all_jobs()[name](spark, odd_dir)).count(f"/{large_table}.parquet") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     plan = final_plan(highlights.most_extreme(read_table(spark, odd_dir, "messages")))
     assert re.findall(r"row_number\(\), (\d+), Partial", plan) == ["5", "1"]
