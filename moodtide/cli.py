@@ -160,7 +160,7 @@ def build_parser() -> ArgumentParser:
     add("run", run, _scoring_options, *storing)
 
     option = add("watch", watch, _topic_options, _store_options, _schedule_options)
-    option("monitor", choices=MONITORS)
+    option("monitor", choices=MONITORS, help="without-resends needs a store of its own")
 
     option = add("backfill", backfill, _store_options, _interval_option)
     option("messages", help="a Parquet table that holds all messages of the minutes it covers")

@@ -13,7 +13,7 @@ from moodtide.plans.registry import Job
 from moodtide.plans.specifications import expand, specification
 from moodtide.sources.datasets import TABLES
 
-# Results are rounded to nine places, and the two engines may round a tie differently.
+# Results are rounded to nine places, and the two engines may break a tie differently.
 TOLERANCE = 1.01e-9
 
 

@@ -9,6 +9,7 @@ import pytest
 from moodtide.cli import main
 from tests.builders import at, rows_of, write_tables
 
+# Posts that are made up for the tests.
 FEED = [
     {"id": 1, "text": "#Tea is good.", "ts": "2024-01-01T23:58:10Z"},
     {"id": 2, "text": "Tea is awful. Coffee is great!", "ts": "2024-01-01T23:59:30Z"},

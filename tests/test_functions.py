@@ -55,6 +55,7 @@ def test_sentences_keep_their_punctuation(spark):
 
 
 def test_mentions_survive_cleaning_unless_stripped(spark):
+    # The account and the address are made up for the test.
     written = F.lit("@ann #tea me@shop.example")
     assert evaluate(spark, text.clean(written)) == "@ann tea me@shop.example"
     assert evaluate(spark, text.clean(written, strip_mentions=True)) == " tea me.example"

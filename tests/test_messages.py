@@ -12,7 +12,7 @@ from moodtide.plans.messages.decoding import messages_to_hourly_report
 from moodtide.sources.datasets import read_table
 from tests.builders import MIDNIGHT, message, raw_message, rows_of, table
 
-# Values that are corrupted on purpose, each with why the history rejects it.
+# Values that are made up and corrupted for the test, each with why the history rejects it.
 VALUES = {
     '{"keyword":"tea","sentiment":1}': None,
     ' {"extra":[{}],"sentiment":1,"keyword":"tea"}\n': None,

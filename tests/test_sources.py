@@ -55,7 +55,7 @@ def test_an_input_table_may_be_a_folder(spark, odd_dir, tmp_path):
 def test_ingest_takes_each_file_once_and_quarantines_broken_lines(spark, tmp_path):
     feed, target = tmp_path / "feed", str(tmp_path / "target")
     feed.mkdir()
-    # Lines that are damaged on purpose.
+    # Lines that are made up and damaged for the test.
     broken = ["", "[1]", '{"id": 3, "text": "cut', '{"id": 4}{"id": 5}']
     last_microsecond = "2024-01-01T23:59:59.999999"
     files = {
