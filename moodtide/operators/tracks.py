@@ -123,6 +123,7 @@ def _broadcast_hits(tokenized: DataFrame, anchors: DataFrame) -> DataFrame:
 def _shuffled_hits(tokenized: DataFrame, anchors: DataFrame) -> DataFrame:
     """Tokens travel with a digest of their text, so a long text is not copied once per token."""
     keyed = with_column_once(tokenized, "_digest", digest("text"))
-    words = keyed.select("_digest", F.explode("_tokens").alias("_anchor")).distinct()
+    texts = keyed.select("_digest", "_tokens").distinct()
+    words = texts.select("_digest", F.explode(F.array_distinct("_tokens")).alias("_anchor"))
     candidates = skew_join(words, anchors, ["_anchor"])
     return skew_join(keyed, candidates, ["_digest"]).where(_holds_all(F.col("_others")))

@@ -1,13 +1,21 @@
-WITH runs AS (
-    SELECT shard, shard_offset,
-           (second - min(second) OVER ()) // ((max(second) OVER () - min(second) OVER ()) // 3 + 1)
-               AS run
-    FROM (SELECT *, epoch_us(arrived_at) // 1000000 AS second FROM messages)
+WITH arrivals AS (
+    SELECT shard, shard_offset, epoch_us(arrived_at) // 1000000 AS arrived FROM messages
+),
+replayed AS (
+    SELECT *,
+           (arrived - (SELECT min(arrived) FROM arrivals))
+               // (SELECT (max(arrived) - min(arrived)) // 3 + 1 FROM arrivals) AS run
+    FROM ${history_messages} JOIN arrivals USING (shard, shard_offset)
+),
+watermarks AS (
+    SELECT run, max(epoch_us(ts)) - 120000000 AS watermark FROM replayed GROUP BY run
 ),
 counted AS (
     SELECT *
-    FROM ${history_messages} JOIN runs USING (shard, shard_offset)
-    WINDOW earlier_runs AS (ORDER BY run RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-    QUALIFY coalesce((timestamp + 120) * 1000000 > max(epoch_us(ts)) OVER earlier_runs, true)
+    FROM replayed
+    WHERE NOT EXISTS (
+        SELECT 1 FROM watermarks
+        WHERE watermarks.run < replayed.run AND watermark >= replayed.timestamp * 1000000
+    )
 )
 SELECT * FROM ${bucket_means}
