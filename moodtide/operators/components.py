@@ -1,4 +1,4 @@
-"""Connected components of a graph of names.
+"""Connected components of a graph of names or numbers.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 It needs few passes even for long chains, and no pass adds edges.
@@ -6,9 +6,6 @@ It needs few passes even for long chains, and no pass adds edges.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,39 +14,19 @@ from moodtide.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges between the strings `a` and `b`, each `node` with its component's smallest name.
+    """From edges between `a` and `b`, each `node` with the smallest node of its component.
 
-    That name is in `root`. The roots themselves get no row.
+    That node is in `root`. The roots themselves get no row.
     """
-    links = materialize(_merge_within_tasks(edges), "components")
+    downhill = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    )
+    links = materialize(downhill, "components")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "components")
     return links
 
 
-def _merge_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each task's edges by stars, which leaves only the links between tasks to follow."""
-
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root_of(node: str) -> str:
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                smaller, larger = sorted(map(root_of, ends))
-                if smaller != larger:
-                    parents[larger] = smaller
-        if parents:
-            yield pa.record_batch({"node": list(parents), "root": list(map(root_of, parents))})
-
-    return edges.select("a", "b").mapInArrow(stars, "node string, root string")
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the smallest neighbour of its root, if that is smaller still."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
