@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.columns import ColumnOrName
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a costly expression that later filters depend on.
@@ -58,6 +60,15 @@ def skew_join(
     )
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark `rows` for a broadcast join if their measured size allows it. This runs a job.
+
+    Larger inputs come back as they are, and are joined by a shuffle.
+    """
+    (total,) = rows.agg(F.sum(F.lit(row_bytes))).first()
+    return F.broadcast(rows) if (total or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def with_previous(
     rows: DataFrame, name: str, value: ColumnOrName, time: str, block: int
 ) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -29,6 +33,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_HAVE_LIBRARY: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,6 +72,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/moodtide/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors where it is not installed."""
+    context = spark.sparkContext
+    if context in _HAVE_LIBRARY:
+        return
+    package = Path(__file__).parent
+    # A package that is not a folder came as an archive through --py-files, so it is there already.
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for file in package.rglob("*.py"):
+                archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = hadoop_path(f"{scratch_folder(spark, 'library')}.zip")
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        with closing(system.create(path, False)) as output:
+            output.write(bytearray(content.getvalue()))
+        context.addPyFile(system.makeQualified(path).toUri().toString())
+    _HAVE_LIBRARY.add(context)
+
+
 def save(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write `rows` as a new Parquet table, and return that table."""
     rows.write.partitionBy(*partition_by).parquet(folder)
