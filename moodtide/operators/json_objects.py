@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -10,6 +12,9 @@ from moodtide import schemas
 from moodtide.operators.relational import with_column_once
 
 _OPTIONS = {"allowSingleQuotes": "false", "timeZone": "UTC"}
+# A field name that no input can know, and so cannot use to imitate the wrapper below.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType) -> DataFrame:
@@ -17,11 +22,20 @@ def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType)
 
     Missing fields and fields of the wrong type are null. On its own, `from_json` reports a wrong
     type just like broken syntax and ignores whatever follows the object. Parsing the text as the
-    first of two list entries tells these cases apart in a single pass.
+    first entry of a list that ends with a seal tells these cases apart in a single pass.
     """
-    wrapped = F.concat(F.lit('{"entries":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, schemas.record(entries=ArrayType(schema)), _OPTIONS)
-    complete = (F.size(name) == 2) & F.get(name, 1).isNull()
-    return with_column_once(rows, name, parsed["entries"]).withColumn(
-        name, F.when(complete, F.get(name, 0))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    entry = StructType([*schema, *schemas.record(**{_SEAL: schemas.BOOLEAN})])
+    parsed = F.from_json(wrapped, schemas.record(**{_SEAL: ArrayType(entry)}), _OPTIONS)
+    entries = F.when(~_has_bare_infinity(F.col(text)), parsed[_SEAL])
+    complete = (F.size(name) == 2) & F.get(name, 1)[_SEAL]
+    return with_column_once(rows, name, entries).withColumn(
+        name, F.when(complete, F.get(name, 0).dropFields(_SEAL))
     )
+
+
+def _has_bare_infinity(text: Column) -> Column:
+    """The parser option that lets a bare NaN through also admits `Infinity` and `INF`."""
+    is_suspect = text.contains("Infinity") | text.contains("INF")
+    outside_strings = F.regexp_replace(text, _JSON_STRING, "")
+    return F.when(is_suspect, outside_strings.contains("I")).otherwise(False)

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, VariantType
 
 from moodtide import schemas
 from moodtide.functions import clock
 from moodtide.functions.scores import SCORES, is_class, is_score
 from moodtide.operators.json_objects import with_json_object
 
+# Read entry by entry, because one entry of the wrong type would make a typed list null as a whole.
+_RAW_TYPES = {"sentences": ArrayType(VariantType())}
+
 
 def encode(scored_posts: DataFrame) -> DataFrame:
     """One message per scored post: the id as `key`, the post as JSON `value`, and its `ts`."""
@@ -23,9 +26,14 @@ def encode(scored_posts: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame, *fields: str) -> DataFrame:
-    """Add the named fields of the JSON value, and `is_object`. No message is dropped."""
-    schema = StructType([schemas.SCORED_POST[name] for name in fields])
-    return with_json_object(messages, "_post", "value", schema).select(
+    """Add the named fields of the JSON value, and `is_object`. No message is dropped.
+
+    Messages that have those fields already are not parsed again.
+    """
+    if {"is_object", *fields} <= set(messages.columns):
+        return messages
+    types = {name: _RAW_TYPES.get(name, schemas.SCORED_POST[name].dataType) for name in fields}
+    return with_json_object(messages, "_post", "value", schemas.record(**types)).select(
         *messages.columns,
         F.col("_post").isNotNull().alias("is_object"),
         *(_field(name).alias(name) for name in fields),
@@ -34,6 +42,8 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
 
 def _field(name: str) -> Column:
     field = F.col("_post")[name]
+    if name == "sentences":
+        return F.transform(field, _sentence)
     if name not in SCORES:
         return field
     # Spark reads the string "Infinity" as a number. Here NaN is the only number allowed in quotes.
@@ -41,6 +51,21 @@ def _field(name: str) -> Column:
     return F.when(~quoted_infinity, field)
 
 
+def _sentence(entry: Column) -> Column:
+    index = F.try_variant_get(entry, "$.index", "variant")
+    matrix = F.try_variant_get(entry, "$.matrix", "array<variant>")
+    return F.struct(
+        F.try_variant_get(entry, "$.text", "string").alias("text"),
+        F.when(F.schema_of_variant(index) == "BIGINT", index.try_cast("int")).alias("index"),
+        F.transform(matrix, _number).alias("matrix"),
+    )
+
+
+def _number(value: Column) -> Column:
+    number = value.try_cast("double")
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") | F.isnan(number), number)
+
+
 def post_id() -> Column:
     """The message key as a number; null unless it is ASCII digits that fit a bigint."""
     return F.when(F.col("key").rlike(r"\A[0-9]+\z"), F.col("key").try_cast("long"))
@@ -94,29 +119,44 @@ def with_sentiment(messages: DataFrame, *fields: str) -> DataFrame:
     return usable(messages, "sentiment", *fields).where(is_score("sentiment"))
 
 
+def for_storing(messages: DataFrame) -> DataFrame:
+    """All messages, decoded once for `for_history`, `for_archive` and `rejections` together.
+
+    Only the messages that are rejected keep their raw `value`.
+    """
+    is_rejected = F.coalesce(*_reasons().values()).isNotNull()
+    decoded = decode(messages, "keyword", "text", *SCORES)
+    return decoded.withColumn("value", F.when(is_rejected, F.col("value")))
+
+
 def rejections(messages: DataFrame) -> DataFrame:
     """One row per message and `target` table that cannot take it, with the first `reason`.
 
     These are exactly the messages that `for_history` and `for_archive` leave out.
     """
-    unusable = (
-        F.when(~F.col("is_object"), "bad_json")
-        .when(F.isnull("keyword"), "no_keyword")
-        .when(F.isnull("ts"), "no_time")
-    )
-    reasons = F.create_map(
-        F.lit("history"),
-        unusable.when(_has_bad_score(), "bad_score"),
-        F.lit("archive"),
-        unusable.when(post_id().isNull(), "bad_key"),
+    reasons = (
+        F.struct(F.lit(target).alias("target"), reason.alias("reason"))
+        for target, reason in _reasons().items()
     )
     return (
         decode(messages, "keyword", *SCORES)
-        .select(*messages.columns, F.explode(reasons).alias("target", "reason"))
+        .select(*messages.columns, F.inline(F.array(*reasons)))
         .where(F.isnotnull("reason"))
     )
 
 
+def _reasons() -> dict[str, Column]:
+    unusable = (
+        F.when(~F.col("is_object"), "bad_json")
+        .when(F.isnull("keyword"), "no_keyword")
+        .when(F.isnull("ts"), "no_time")
+    )
+    return {
+        "history": unusable.when(_has_bad_score(), "bad_score"),
+        "archive": unusable.when(post_id().isNull(), "bad_key"),
+    }
+
+
 def _has_bad_score() -> Column:
     return F.coalesce(~is_score("sentiment") | ~is_score("weighted"), F.lit(False))
 

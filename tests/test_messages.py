@@ -27,6 +27,11 @@ VALUES = {
     '{"keyword":"tea"': "bad_json",
     '{"keyword":"tea","sentiment":"high","tags":["a"': "bad_json",
     '{"keyword":"tea"}}': "bad_json",
+    '{"keyword":"tea","sentiment":1,"weighted":1},null]} junk': "bad_json",
+    '{}],"entries":[{"keyword":"tea"}': "bad_json",
+    '{"keyword":"tea","sentiment":Infinity}': "bad_json",
+    '{"keyword":"tea","extra":[-INF]}': "bad_json",
+    '{"keyword":"tea","text":"\\" Infinity and INFO"}': None,
     '{"keyword":"tea"}]}': "bad_json",
     '{"keyword":"tea"},{"keyword":"tea"}': "bad_json",
     '{"keyword":"tea"} and more': "bad_json",
@@ -58,6 +63,7 @@ def test_only_one_complete_object_is_a_message(spark):
     assert dict(rows_of(rejected, "value", "reason")) == {v: r for v, r in VALUES.items() if r}
     assert rows_of(messages.for_history(log), "keyword", "sentiment") == [
         ("17", None),
+        ("tea", None),
         *[("tea", None)] * 2,
         *[("tea", 1.0)] * 2,
     ]
