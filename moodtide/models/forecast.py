@@ -13,30 +13,27 @@ from moodtide.session import materialize
 _NEARBY = (-clock.HOUR, 0, clock.HOUR)
 
 
-def forecast_day(volumes: DataFrame, start: int, days: int = 28) -> DataFrame:
+def forecast_day(volumes: DataFrame, start: int) -> DataFrame:
     """A `forecast` and a `baseline` per keyword and `hour`, for the 24 hours from `start`.
 
     `volumes` has a `count` per keyword and `hour`; only its earlier hours are read. The forecast
-    is the median count at the same time of day, give or take an hour, over the last `days` days; a
+    is the median count at the same time of day, give or take an hour, over all earlier days; a
     median is not thrown by bursts and backlogs. The baseline is the keyword's mean hourly count
     since its first hour.
     """
     past = volumes.where(F.col("hour") < start)
-    since = start - days * clock.DAY
     samples = (
-        past.where(F.col("hour") >= since)
-        .withColumn("offset", F.explode(F.lit(list(_NEARBY))))
+        past.withColumn("offset", F.explode(F.lit(list(_NEARBY))))
         .withColumn("hour", start + F.pmod(F.col("hour") + F.col("offset") - start, clock.DAY))
+        .groupBy("keyword", "hour", "count")
+        .agg(F.count("*").alias("times"))
         .groupBy("keyword", "hour")
-        .agg(F.sort_array(F.collect_list("count"), asc=False).alias("counts"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "times")), asc=False).alias("tally"))
     )
     lifetime = (start - F.min("hour")) / clock.HOUR
     slots = (
         past.groupBy("keyword")
-        .agg(
-            F.greatest(F.min("hour"), F.lit(since)).alias("since"),
-            (F.sum("count") / lifetime).alias("baseline"),
-        )
+        .agg(F.min("hour").alias("since"), (F.sum("count") / lifetime).alias("baseline"))
         .withColumn("hour", F.explode(F.lit(list(range(start, start + clock.DAY, clock.HOUR)))))
     )
     observed = sum(_occurrences(F.col("hour") + step, F.col("since"), start) for step in _NEARBY)
@@ -54,9 +51,18 @@ def _occurrences(hour: Column, since: Column, until: int) -> Column:
 
 
 def _median(size: Column) -> Column:
-    """The median of the descending `counts`, padded to `size` with the zeros of silent hours."""
-    middle = (F.floor((size - 1) / 2), F.floor(size / 2))
-    return sum(F.coalesce(F.get("counts", place.cast("int")), F.lit(0)) for place in middle) / 2
+    """The median of the descending `tally`, padded to `size` with the zeros of silent hours."""
+    return (_count_at(F.floor((size - 1) / 2)) + _count_at(F.floor(size / 2))) / 2
+
+
+def _count_at(place: Column) -> Column:
+    def step(state: Column, entry: Column) -> Column:
+        found = F.when(state["ahead"].between(0, entry["times"] - 1), entry["count"])
+        ahead = state["ahead"] - entry["times"]
+        return F.struct(ahead.alias("ahead"), found.otherwise(state["found"]).alias("found"))
+
+    start = F.struct(place.alias("ahead"), F.lit(0).cast("long").alias("found"))
+    return F.coalesce(F.aggregate("tally", start, step)["found"], F.lit(0))
 
 
 def backtest(history: DataFrame) -> DataFrame:

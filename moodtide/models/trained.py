@@ -20,16 +20,15 @@ from moodtide.session import materialize
 # A word, joined to the negation before it if there is one.
 TERM = rf"(?:(?:not|no|never|hardly|(?<=n['’])t) )?{TOKEN}"
 CONTRAST = " but "
-# The model's row for this term, which no sentence has, holds the intercepts.
+# Terms are hashed to this many features. So every term counts, and a model stays below 20 MB.
+N_FEATURES = 2**18
+# The model's row for this feature, which no sentence has, holds the intercepts.
 BIAS = ""
-
-# A model has five weights for each of its most frequent terms, so it stays below 20 MB.
-MAX_TERMS = 2**18
-WEIGHTS = schemas.record(term=schemas.STRING, **dict.fromkeys(CLASS_NAMES, schemas.DOUBLE))
+WEIGHTS = schemas.record(feature=schemas.STRING, **dict.fromkeys(CLASS_NAMES, schemas.DOUBLE))
 
 
 def terms(sentence: ColumnOrName) -> Column:
-    """The features of a sentence. What is conceded before a "but" gets terms of its own."""
+    """The terms of a sentence. What is conceded before a "but" gets terms of its own."""
 
     def add_clause(earlier: Column, clause: Column) -> Column:
         conceded = F.transform(earlier, lambda term: F.concat(term, F.lit(CONTRAST)))
@@ -39,6 +38,11 @@ def terms(sentence: ColumnOrName) -> Column:
     return F.aggregate(clauses, F.array().cast("array<string>"), add_clause)
 
 
+def features(sentence: ColumnOrName) -> Column:
+    """The hashed `terms` of a sentence, the same in fitting and in scoring."""
+    return F.transform(terms(sentence), lambda term: F.hex(F.pmod(F.hash(term), N_FEATURES)))
+
+
 class TrainedModel:
     """A `SentenceModel` given by a table of `WEIGHTS`.
 
@@ -60,10 +64,11 @@ class TrainedModel:
         prior = examples.sparkSession.range(len(CLASSES), numPartitions=1).select(
             F.array(F.lit(BIAS)), F.col("id").cast("int"), F.lit(1)
         )
-        training = counted.select(terms("text").alias("terms"), "label", "weight").union(prior)
+        training = counted.select(features("text").alias("terms"), "label", "weight").union(prior)
         training = materialize(training, "examples")
         size = training.agg(F.sum("weight")).first()[0]
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
+        # There is room for every feature. Leaving out the unused ones only shortens the vectors.
+        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=N_FEATURES + 1)
         vectorizer = counter.fit(training)
         fitted = LogisticRegression(
             family="multinomial",
@@ -79,9 +84,9 @@ class TrainedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
-        weights = spark.read.schema(WEIGHTS).parquet(folder).limit(MAX_TERMS + 2).toArrow()
-        if weights.num_rows > MAX_TERMS + 1:
-            raise ValueError(f"the model in {folder} has more than {MAX_TERMS} terms")
+        weights = spark.read.schema(WEIGHTS).parquet(folder).limit(N_FEATURES + 2).toArrow()
+        if weights.num_rows > N_FEATURES + 1:
+            raise ValueError(f"the model in {folder} is not over {N_FEATURES} hashed features")
         return cls(weights)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -89,14 +94,14 @@ class TrainedModel:
         spark.createDataFrame(self._weights).write.parquet(folder)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return with_matrices(rows, self._matrices(F.transform("sentence_texts", terms)))
+        return with_matrices(rows, self._matrices(F.transform("sentence_texts", features)))
 
     def classify(self, sentences: DataFrame) -> DataFrame:
         """Add the `matrix` of each row's `text`, taken as one sentence."""
-        return sentences.withColumn("matrix", F.explode(self._matrices(F.array(terms("text")))))
+        return sentences.withColumn("matrix", F.explode(self._matrices(F.array(features("text")))))
 
-    def _matrices(self, terms_by_sentence: Column) -> Column:
-        vocabulary = self._weights["term"].combine_chunks()
+    def _matrices(self, features_by_sentence: Column) -> Column:
+        vocabulary = self._weights["feature"].combine_chunks()
         weights = np.column_stack([self._weights[name] for name in CLASS_NAMES])
         bias = weights[vocabulary.index(BIAS).as_py()]
 
@@ -113,4 +118,4 @@ class TrainedModel:
             ends = np.cumsum(pc.list_value_length(posts).fill_null(0))
             return pa.ListArray.from_arrays(np.append(0, ends), matrices, mask=posts.is_null())
 
-        return probabilities(terms_by_sentence)
+        return probabilities(features_by_sentence)

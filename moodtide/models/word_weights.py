@@ -1,9 +1,8 @@
 """Learn a lexicon from rated sentences, by ridge regression on word counts.
 
-The equations of the commonest words are solved directly, which is all that a small vocabulary
-needs. A larger one stays in a table with a row per word and is solved there by conjugate gradients.
-The direct solution then serves as the preconditioner; without it, words that go together, such as
-"turned out", would cost hundreds of passes over the sentences instead of a handful.
+The vocabulary stays in a table with a row per word, and is solved there by conjugate gradients.
+A direct solution for the commonest words serves as the preconditioner; without it, words that go
+together, such as "turned out", would cost hundreds of passes over the sentences instead of a few.
 """
 
 from __future__ import annotations
@@ -53,13 +52,9 @@ def learn_word_weights(
     vocabulary = _vocabulary(sentences).where(F.col("sentences") >= min_sentences)
     vocabulary = materialize(vocabulary, "vocabulary")
     precondition = _preconditioner(sentences, vocabulary, penalty, common_words)
-    size = vocabulary.count()
-    if size <= common_words:
-        solved = precondition(vocabulary).withColumnRenamed("correction", "weight")
-    else:
-        effect = partial(_with_effect, sentences, penalty, size <= MAX_BROADCAST_WORDS)
-        # No eigenvalue of the equations is below the penalty, so the residual bounds the error.
-        solved = _conjugate_gradients(vocabulary, effect, precondition, penalty * tolerance)
+    effect = partial(_with_effect, sentences, penalty, vocabulary.count() <= MAX_BROADCAST_WORDS)
+    # No eigenvalue of the equations is below the penalty, so the residual bounds the error.
+    solved = _conjugate_gradients(vocabulary, effect, precondition, penalty * tolerance)
     return solved.select("word", "sentences", "weight")
 
 
@@ -87,7 +82,7 @@ def _conjugate_gradients(
 
 
 def _dot(state: DataFrame, first: str, second: str) -> float:
-    return state.agg(F.sum(F.col(first) * F.col(second))).first()[0]
+    return state.agg(F.sum(F.col(first) * F.col(second))).first()[0] or 0.0
 
 
 def _vocabulary(sentences: DataFrame) -> DataFrame:
@@ -135,11 +130,13 @@ def _preconditioner(
     common = F.broadcast(sentences.sparkSession.createDataFrame(commonest))
     equations = _cooccurrences(sentences, words)
     equations[np.diag_indices_from(equations)] += penalty
+    # Not `inv`: its threaded LU can deadlock in a process that has forked to start the JVM.
+    factor = np.linalg.cholesky(equations)
 
     def precondition(state: DataFrame) -> DataFrame:
         found = state.join(common, "word").select("word", "residual").toArrow()
         residuals = found["residual"].take(pc.index_in(words, found["word"])).to_numpy()
-        solved = pa.table({"word": words, "correction": np.linalg.solve(equations, residuals)})
+        solved = pa.table({"word": words, "correction": _solve(factor, residuals)})
         alone = F.col("residual") / (F.col("sentences") + penalty)
         return state.join(
             F.broadcast(state.sparkSession.createDataFrame(solved)), "word", "left"
@@ -148,12 +145,22 @@ def _preconditioner(
     return precondition
 
 
+def _solve(factor: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve equations from their Cholesky `factor`, by substituting forwards and then backwards."""
+    values = targets.astype(float)
+    for row in range(len(values)):
+        values[row] = (values[row] - factor[row, :row] @ values[:row]) / factor[row, row]
+    for row in reversed(range(len(values))):
+        values[row] /= factor[row, row]
+        values[:row] -= values[row] * factor[row, :row]
+    return values
+
+
 def _cooccurrences(sentences: DataFrame, words: pa.Array) -> np.ndarray:
     """The Gram matrix of the counts of `words` in the sentences."""
     size = len(words)
 
     def upper_triangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
         for batch in batches:
             known = pc.index_in(pc.list_flatten(batch["words"]), words)
             owners = pc.list_parent_indices(batch["words"]).filter(known.is_valid())
@@ -164,11 +171,11 @@ def _cooccurrences(sentences: DataFrame, words: pa.Array) -> np.ndarray:
             ends = np.searchsorted(sentence, sentence, side="right")
             first = second = np.arange(len(entries))
             while len(first):
-                np.add.at(total, (word[first], word[second]), weighted[first] * count[second])
+                cells, places = np.unique(word[first] * size + word[second], return_inverse=True)
+                values = np.bincount(places, weighted[first] * count[second])
+                yield pa.record_batch([*np.divmod(cells, size), values], ["row", "column", "value"])
                 goes_on = second + 1 < ends[first]
                 first, second = first[goes_on], second[goes_on] + 1
-        rows, columns = np.nonzero(total)
-        yield pa.record_batch({"row": rows, "column": columns, "value": total[rows, columns]})
 
     cells = (
         sentences.select("words", "copies")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodtide.models import forecast
+from moodtide.models import forecast, trained
 from moodtide.models.evaluation import rated_examples
 from moodtide.models.rhythms import cluster_rhythms
 from moodtide.models.trained import TrainedModel
@@ -57,6 +57,14 @@ def test_a_saved_model_knows_negation_and_contrast(spark, data_dir, tmp_path):
     assert blank == unseen
 
 
+def test_the_rarest_term_counts_even_with_more_terms_than_features(spark, monkeypatch):
+    monkeypatch.setattr(trained, "N_FEATURES", 16)
+    rows = [(f"word{number}", 2) for number in range(40)] * 2 + [("rarest", 4)]
+    model = TrainedModel.fit(spark.createDataFrame(rows, "text string, label int"))
+    chances = dict(rows_of(model.classify(spark.createDataFrame(rows, ["text"])), "text", "matrix"))
+    assert chances["rarest"][4] > 1.5 * median(matrix[4] for matrix in chances.values())
+
+
 def test_the_distilled_model_on_later_messages(spark, any_dir, data_dir, tmp_path):
     results = rows_of(sentences.distill_sentence_model(spark, any_dir, output=str(tmp_path)))
     later = query(
@@ -168,6 +176,12 @@ def test_the_forecast_is_the_median_of_nearby_hours(spark, any_dir, data_dir, tm
         assert errors["forecast_error"] < 0.7 * min(errors["baseline_error"], errors["zero_error"])
 
 
+def test_days_of_over_a_month_ago_take_part_in_the_forecast(spark):
+    busy_long_ago = [minute(-60 * hour, "0", 6) for hour in range(24 * 19 + 1, 24 * 40 + 1)]
+    history = table(spark, "keyword_history", [*busy_long_ago, minute(23 * 60)])
+    assert rows_of(forecast.backtest(history), "forecast") == [(6.0,)] * 24
+
+
 def test_a_new_keyword_is_forecast_by_its_mean_at_times_not_yet_seen(spark):
     rows = [minute(-60, "0", 8), minute(23 * 60, "0", 1000)]
     guesses = rows_of(forecast.backtest(table(spark, "keyword_history", rows)), "forecast")
