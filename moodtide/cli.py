@@ -14,12 +14,13 @@ from moodtide.models.base import SentenceModel
 from moodtide.models.trained import TrainedModel
 from moodtide.operators import reports
 from moodtide.operators.tracks import track_table
-from moodtide.plans.inputs import read_lexicon_model
+from moodtide.plans.inputs import read_lexicon_model, read_tree_model
 from moodtide.plans.registry import all_jobs
 from moodtide.session import build_session
 from moodtide.sources import export, feed, maintenance
+from moodtide.sources.files import BATCH_BYTES
 from moodtide.sources.store import NAMESPACE, Store
-from moodtide.sources.topics import TOPIC, open_topic
+from moodtide.sources.topics import TOPIC, Topic, open_topic
 from moodtide.streaming import alerts, bursts, closing, ingest, resends, services, sliding
 from moodtide.streaming.runner import Schedule, wait_for
 
@@ -33,7 +34,10 @@ MONITORS = {
     "sliding-windows": sliding.start_sliding_windows,
     "without-resends": resends.start_history_without_resends,
 }
-REPORTS = {"minutes": reports.minute_series, "hours": reports.hourly_series}
+REPORTS = {
+    "minutes": lambda opened: reports.minute_series(opened.history.read()),
+    "hours": lambda opened: opened.hourly_report().drop("grain"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,14 +49,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def ingest_feed(spark: SparkSession, args: Namespace) -> None:
     """Load feed files of JSON lines into a post table, setting broken lines aside."""
-    wait_for(*ingest.start_ingest(spark, args.feed, args.target, _schedule(args)))
+    wait_for(*ingest.start_ingest(spark, args.feed, args.target, _schedule(args), args.batch_bytes))
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score the feed and publish a message per post and track."""
     query = services.start_scoring(
         *_scoring_inputs(spark, args),
-        open_topic(args.topics, args.topic),
+        _topic(args),
         args.checkpoint,
         _schedule(args),
         args.strip_mentions,
@@ -63,25 +67,30 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def store(spark: SparkSession, args: Namespace) -> None:
     """Keep the history, the snapshot and the archive up to date from a topic."""
-    source = open_topic(args.topics, args.topic).stream(spark)
-    target = _open_store(spark, args)
-    wait_for(*services.start_storing(source, target, args.interval, _schedule(args), args.time))
+    source = _topic(args).stream(spark)
+    target, notices = _open_store(spark, args), _notices(spark, args)
+    schedule = _schedule(args)
+    wait_for(services.start_storing(source, target, args.interval, schedule, args.time, notices))
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Score and store in one process."""
     services.run_both_services(
         *_scoring_inputs(spark, args),
-        open_topic(args.topics, args.topic),
+        _topic(args),
         _open_store(spark, args),
         args.interval,
         _schedule(args),
+        strip_mentions=args.strip_mentions,
+        failures=args.failures,
+        time_mode=args.time,
+        notices=_notices(spark, args),
     )
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a further table of the store up to date from a topic."""
-    source = open_topic(args.topics, args.topic).stream(spark)
+    source = _topic(args).stream(spark)
     wait_for(MONITORS[args.monitor](source, _open_store(spark, args), schedule=_schedule(args)))
 
 
@@ -100,7 +109,7 @@ def maintain(spark: SparkSession, args: Namespace) -> None:
     target = _open_store(spark, args)
     if args.deletion_notices:
         notices = spark.read.schema(schemas.DELETION_NOTICE).parquet(args.deletion_notices)
-        maintenance.delete_posts(target.archive, notices)
+        maintenance.erase_posts(target, notices)
     if args.minute_days:
         maintenance.downsample(target, args.minute_days)
     for table in (target.history, target.archive):
@@ -114,11 +123,28 @@ def export_current(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show the stored history by minute or by hour, newest first."""
-    _deliver(REPORTS[args.report](_open_store(spark, args).history.read()), args)
+    _deliver(REPORTS[args.report](_open_store(spark, args)), args)
+
+
+def chart(spark: SparkSession, args: Namespace) -> None:
+    """Show the scores of chosen keywords side by side, by minute or by hour, newest first."""
+    opened = _open_store(spark, args)
+    keywords = {keyword: keyword for keyword in args.keyword}
+    if args.chart == "minutes":
+        table = reports.minute_chart(opened.history.read(), keywords)
+    else:
+        table = reports.pivot(opened.hourly_report(), "datetime", keywords)
+    _deliver(table.orderBy("datetime", ascending=False), args)
+
+
+def lookup(spark: SparkSession, args: Namespace) -> None:
+    """Show one keyword's stored minutes in a range of time, newest first."""
+    history = _open_store(spark, args).history
+    _deliver(maintenance.keyword_minutes(history, args.keyword, args.start, args.end), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL over the views keywords, current_keywords and archived_posts."""
+    """Run SQL over the views keywords, keyword_hours, current_keywords and archived_posts."""
     _deliver(_open_store(spark, args).sql(args.statement), args)
 
 
@@ -150,13 +176,9 @@ def build_parser() -> ArgumentParser:
 
     option = add("score", score, _scoring_options, _topic_options, _schedule_options)
     option("--checkpoint", required=True, help="the folder in which progress is saved")
-    option("--strip-mentions", action="store_true", help="hide @mentions from the model")
-    option("--failures", help="a folder for the posts on which the model fails")
-
-    storing = (_topic_options, _store_options, _interval_option, _schedule_options)
-    option = add("store", store, *storing)
-    option("--time", choices=services.TIME_MODES, default="event", help="which time counts")
 
+    storing = (_topic_options, _store_options, _storing_options, _schedule_options)
+    add("store", store, *storing)
     add("run", run, _scoring_options, *storing)
 
     option = add("watch", watch, _topic_options, _store_options, _schedule_options)
@@ -166,7 +188,7 @@ def build_parser() -> ArgumentParser:
     option("messages", help="a Parquet table that holds all messages of the minutes it covers")
 
     option = add("maintain", maintain, _store_options)
-    option("--deletion-notices", help="a Parquet table of posts to erase from the archive")
+    option("--deletion-notices", help="a Parquet table of posts to erase from the store")
     option("--minute-days", type=int, help="replace minutes before the newest N days by hours")
 
     add("export", export_current, _store_options)("file")
@@ -174,6 +196,15 @@ def build_parser() -> ArgumentParser:
     add("sql", sql, _store_options, _output_options)("statement")
     add("tables", tables, _store_options, _output_options)
 
+    option = add("chart", chart, _store_options, _output_options)
+    option("chart", choices=REPORTS)
+    option("--keyword", action="append", required=True, help="a whole track; may be repeated")
+
+    option = add("lookup", lookup, _store_options, _output_options)
+    option("keyword")
+    option("start", type=clock.epoch_seconds, help="the first minute, as ISO 8601; UTC by default")
+    option("end", type=clock.epoch_seconds, help="the first minute that is left out")
+
     option = add("job", job, _output_options)
     option("name", choices=sorted(all_jobs()), metavar="name", help="one of: %(choices)s")
     option("data", help="the folder of input tables")
@@ -189,6 +220,16 @@ def _scoring_options(parser: ArgumentParser) -> None:
     model = parser.add_mutually_exclusive_group(required=True)
     model.add_argument("--lexicon", help="a folder with the tables lexicon and class_probabilities")
     model.add_argument("--model", help="the folder of a trained model")
+    model.add_argument("--tree-model", help="a folder with the five model_ tables of a tree model")
+    parser.add_argument("--strip-mentions", action="store_true", help="hide @names from the model")
+    parser.add_argument("--failures", help="a folder for the posts on which the model fails")
+
+
+def _storing_options(parser: ArgumentParser) -> None:
+    _interval_option(parser)
+    times = services.TIME_MODES
+    parser.add_argument("--time", choices=times, default=times[0], help="which time counts")
+    parser.add_argument("--deletion-notices", help="a folder that receives them as Parquet files")
 
 
 def _topic_options(parser: ArgumentParser) -> None:
@@ -207,7 +248,8 @@ def _interval_option(parser: ArgumentParser) -> None:
 
 def _schedule_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", type=int, help="keep running, with a batch every N seconds")
-    parser.add_argument("--lateness", type=int, help="drop rows more than N seconds late")
+    parser.add_argument("--lateness", type=int, help="skip messages more than N seconds late")
+    parser.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
 
 
 def _output_options(parser: ArgumentParser) -> None:
@@ -224,9 +266,20 @@ def _scoring_inputs(
         tracks = spark.read.schema(schemas.TRACK).parquet(args.track_table)
     if args.model:
         model = TrainedModel.load(spark, args.model)
+    elif args.tree_model:
+        model = read_tree_model(spark, args.tree_model)
     else:
         model = read_lexicon_model(spark, args.lexicon)
-    return feed.stream_posts(spark, args.feed, args.format), tracks, model
+    return feed.stream_posts(spark, args.feed, args.format, args.batch_bytes), tracks, model
+
+
+def _topic(args: Namespace) -> Topic:
+    return open_topic(args.topics, args.topic, args.batch_bytes)
+
+
+def _notices(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    folder = args.deletion_notices
+    return feed.stream_notices(spark, folder, args.batch_bytes) if folder else None
 
 
 def _open_store(spark: SparkSession, args: Namespace) -> Store:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from moodtide.operators.relational import with_column_once
 
 Classifier = Callable[[str], Sequence[float]]
 
-# A post on several tracks reaches a task as adjacent rows, so a small cache spares the repeats.
+# Copies of a text come in bursts, so a small cache spares most repeats.
 CACHED_SENTENCES = 4096
 
 _ANSWER = pa.struct({"matrices": pa.list_(pa.list_(pa.float64())), "error": pa.string()})
@@ -64,6 +65,12 @@ def _answer(
         return None, f"{type(error).__name__}: {error}"
 
 
+def load_word_votes(lexicon: str) -> Classifier:
+    """The `word_vote_classifier` of a Parquet table of `word` and `weight`, given by its URI."""
+    weights = pq.read_table(lexicon, columns=["word", "weight"]).to_pydict()
+    return word_vote_classifier(dict(zip(weights["word"], weights["weight"])))
+
+
 def word_vote_classifier(weights: Mapping[str, int], max_tokens: int = 60) -> Classifier:
     """A small example: each listed word votes for its class, and every class starts with one vote.
 

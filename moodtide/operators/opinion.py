@@ -10,18 +10,23 @@ from moodtide.models.base import SentenceModel
 from moodtide.operators.posts import eligible
 from moodtide.operators.relational import top_per_group
 from moodtide.operators.scoring import predict_sentences
-from moodtide.operators.tracks import match_tracks
+from moodtide.operators.tracks import TrackIndex, match_tracks
 
 _MANTISSA_BITS = 53
 
 
 def by_author(posts: DataFrame, tracks: DataFrame, model: SentenceModel) -> DataFrame:
     """Each track's mean `sentiment` over posts, and its `balanced_sentiment` over authors."""
-    scored = predict_sentences(match_tracks(eligible(posts), tracks), model)
+    index = TrackIndex.of(tracks)
+    scored = (
+        predict_sentences(index.candidates(eligible(posts)), model)
+        .where(F.size("matrices") > 0)
+        .withColumn("sentiment", post_sentiment("matrices"))
+    )
     voices = (
-        scored.where(F.size("matrices") > 0)
+        index.match(scored)
         .groupBy("keyword", "author_id")
-        .agg(F.count("*").alias("posts"), F.sum(post_sentiment("matrices")).alias("total"))
+        .agg(F.count("*").alias("posts"), F.sum("sentiment").alias("total"))
     )
     return voices.groupBy("keyword").agg(
         F.sum("posts").alias("posts"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,6 +99,19 @@ def bounds(rows: DataFrame, value: ColumnOrName) -> tuple[int, int] | None:
     return None if least is None else (least, greatest)
 
 
+def distinct_times(rows: DataFrame, time: ColumnOrName) -> list:
+    """The days, hours or minutes that occur, oldest first; the calendar bounds their number.
+
+    This runs a job.
+    """
+    return sorted(value for (value,) in rows.select(time).distinct().collect())
+
+
 def distinct_days(rows: DataFrame) -> list[str]:
-    """The values of `day`, oldest first. This runs a job."""
-    return sorted(day for (day,) in rows.select("day").distinct().collect())
+    return distinct_times(rows, "day")
+
+
+def is_one_of(column: str, numbers: Collection[int]) -> Column:
+    """`isin` for thousands of integers, without a call into the JVM for each."""
+    listed = ", ".join(f"{number:d}L" for number in sorted(numbers))
+    return F.expr(f"`{column}` IN ({listed})") if numbers else F.lit(False)

@@ -59,7 +59,7 @@ def minute_chart(history: DataFrame, keywords: Mapping[str, str]) -> DataFrame:
     `keywords` maps a label to its keyword; the columns are `<label>_sentiment` and
     `<label>_weighted`. A time at which only other keywords were active gives a row of nulls.
     """
-    chart = _pivot(history, "timestamp", keywords)
+    chart = pivot(history, "timestamp", keywords)
     return chart.withColumn("datetime", clock.datetime_text("datetime"))
 
 
@@ -67,10 +67,11 @@ def hourly_chart(history: DataFrame, keywords: Mapping[str, str]) -> DataFrame:
     """`minute_chart` per hour. The keywords that are not charted are rolled up as a single one."""
     charted = F.when(F.col("keyword").isin(list(keywords.values())), F.col("keyword"))
     hours = hourly(history.withColumn("keyword", charted))
-    return _pivot(hours, "hour", keywords).withColumn("datetime", clock.hour_key("datetime"))
+    return pivot(hours, "hour", keywords).withColumn("datetime", clock.hour_key("datetime"))
 
 
-def _pivot(series: DataFrame, time: str, keywords: Mapping[str, str]) -> DataFrame:
+def pivot(series: DataFrame, time: str, keywords: Mapping[str, str]) -> DataFrame:
+    """A row per `time` of a series, as `datetime`, with both scores of each labelled keyword."""
     cells = {
         f"{label}_{score}": F.when(F.col("keyword") == keyword, F.col(score).cast("double"))
         for label, keyword in keywords.items()

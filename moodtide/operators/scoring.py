@@ -23,7 +23,7 @@ from moodtide.functions.text import clean, hashtags, sentences
 from moodtide.models.base import SentenceModel
 from moodtide.operators.posts import eligible
 from moodtide.operators.relational import with_column_once
-from moodtide.operators.tracks import match_tracks
+from moodtide.operators.tracks import TrackIndex
 
 OK = "ok"
 
@@ -70,20 +70,25 @@ def score_texts(
 
 
 def score_posts(
-    posts: DataFrame, tracks: DataFrame, model: SentenceModel, strip_mentions: bool = False
+    posts: DataFrame,
+    tracks: DataFrame | TrackIndex,
+    model: SentenceModel,
+    strip_mentions: bool = False,
 ) -> DataFrame:
     """One row per eligible post and matching track, with the original text.
 
-    The columns are those of `schemas.SCORED_POST`, then `ts`, `status` and `error`.
+    The columns are those of `schemas.SCORED_POST`, then `ts`, `status` and `error`. A post is
+    scored once, however many tracks it matches.
     """
-    scored = score_texts(match_tracks(eligible(posts), tracks), model, strip_mentions)
+    index = tracks if isinstance(tracks, TrackIndex) else TrackIndex.of(tracks)
     details = F.arrays_zip("sentence_texts", "classes", "matrices")
-    return scored.withColumns(
+    scored = score_texts(index.candidates(eligible(posts)), model, strip_mentions).withColumns(
         {
             "tags": hashtags("hashtags", "text"),
             "sentences": details.cast(schemas.SCORED_POST["sentences"].dataType),
         }
-    ).select(*schemas.SCORED_POST.names, "ts", "status", "error")
+    )
+    return index.match(scored).select(*schemas.SCORED_POST.names, "ts", "status", "error")
 
 
 def succeeded(scored: DataFrame) -> DataFrame:

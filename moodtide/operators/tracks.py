@@ -10,6 +10,8 @@ the fewest tracks use, and a text meets only the phrases anchored at one of its
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 from moodtide import schemas
 from moodtide.functions.text import digest, distinct_tokens, tokens
 from moodtide.operators.relational import first_per_key, skew_join, with_column_once
+from moodtide.session import materialize
 
 # The index takes about twenty times the room of the track strings that it is built from.
 MAX_BROADCAST_TRACK_BYTES = 4 * 2**20
 
 _SHARD_BYTES = 2**20
+_MAX_INLINE_ANCHORS = 20_000
 # In a shorter text, removing repeated tokens costs more than looking them up again.
 _LONG_TEXT_TOKENS = 200
 
@@ -31,30 +35,68 @@ def track_table(spark: SparkSession, keywords: Iterable[str]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(keywords)), schemas.TRACK)
 
 
+@dataclass(frozen=True)
+class TrackIndex:
+    """The parsed tracks and their anchors.
+
+    While the index `is_small` it is broadcast: the rows that it matches are not shuffled and may be
+    a stream. Beyond that the same lookups become shuffle joins.
+    """
+
+    parsed: DataFrame
+    anchors: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(
+        cls, tracks: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_TRACK_BYTES
+    ) -> TrackIndex:
+        track_bytes = tracks.agg(F.sum(F.octet_length("keyword"))).first()[0] or 0
+        parsed = _parse(tracks, shards=track_bytes // _SHARD_BYTES + 1)
+        return cls(parsed, _anchors(parsed), track_bytes <= max_broadcast_bytes)
+
+    def saved(self) -> TrackIndex:
+        """The index as tables in the shared folder, for a stream that uses it in every batch."""
+        parsed = materialize(self.parsed, "tracks")
+        return TrackIndex(parsed, materialize(_anchors(parsed), "anchors"), self.is_small)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that might match, each once, so that costly work can come before `match`."""
+        return _tokenize(rows).where(self._has_anchor)
+
+    def match(self, rows: DataFrame) -> DataFrame:
+        """One row per input row and track that its `text` matches.
+
+        Adds the track's `keyword` and its first matching `phrase`.
+        """
+        tokenized = rows if "_tokens" in rows.columns else _tokenize(rows)
+        if self.is_small:
+            hits = _broadcast_hits(tokenized, self.anchors).join(F.broadcast(self.parsed), "_track")
+        else:
+            hits = skew_join(_shuffled_hits(tokenized, self.anchors), self.parsed, ["_track"])
+
+        # A text that holds several phrases of one track has a hit for each. Keeping only the hit
+        # that no earlier phrase precedes removes the repeats without regrouping the rows.
+        earlier = F.slice("_phrases", 1, F.col("_position"))
+        repeats = F.exists(earlier, lambda phrase: F.forall(phrase["tokens"], _holds))
+        first_phrase = F.when(~repeats, F.array(F.get("_phrases", F.col("_position"))["text"]))
+        own = (name for name in rows.columns if name != "_tokens")
+        return hits.select(*own, "keyword", F.explode(first_phrase).alias("phrase"))
+
+    @cached_property
+    def _has_anchor(self) -> Column:
+        anchors = [word for (word,) in self.anchors.select("_anchor").take(_MAX_INLINE_ANCHORS + 1)]
+        if len(anchors) > _MAX_INLINE_ANCHORS:
+            # With this many phrases nearly every text has an anchor, so none is ruled out early.
+            return F.lit(True)
+        return F.exists("_tokens", lambda token: token.isin(sorted(set(anchors))))
+
+
 def match_tracks(
     rows: DataFrame, tracks: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_TRACK_BYTES
 ) -> DataFrame:
-    """One row per input row and track that its `text` matches.
-
-    Adds the track's `keyword` and its first matching `phrase`. While the track strings fit in
-    `max_broadcast_bytes`, their index is broadcast: `rows` is not shuffled and may be a stream.
-    Beyond that the same lookups become shuffle joins.
-    """
-    track_bytes = tracks.agg(F.sum(F.octet_length("keyword"))).first()[0] or 0
-    parsed = _parse(tracks, shards=track_bytes // _SHARD_BYTES + 1)
-    anchors = _anchors(parsed)
-    tokenized = _tokenize(rows)
-    if track_bytes <= max_broadcast_bytes:
-        hits = _broadcast_hits(tokenized, anchors).join(F.broadcast(parsed), "_track")
-    else:
-        hits = skew_join(_shuffled_hits(tokenized, anchors), parsed, ["_track"])
-
-    # A text that holds several phrases of one track has a hit for each. Keeping only the hit that
-    # no earlier phrase precedes removes the repeats without regrouping the rows.
-    earlier = F.slice("_phrases", 1, F.col("_position"))
-    repeats = F.exists(earlier, lambda phrase: F.forall(phrase["tokens"], _holds))
-    first_phrase = F.when(~repeats, F.array(F.get("_phrases", F.col("_position"))["text"]))
-    return hits.select(*rows.columns, "keyword", F.explode(first_phrase).alias("phrase"))
+    """`TrackIndex.match`, with an index that is small if the track strings fit the given bytes."""
+    return TrackIndex.of(tracks, max_broadcast_bytes).match(rows)
 
 
 def _tokenize(rows: DataFrame) -> DataFrame:

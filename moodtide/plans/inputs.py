@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from moodtide import schemas
 from moodtide.models.lexicon import Lexicon, LexiconModel
+from moodtide.models.trees import TreeModel
 from moodtide.session import in_parallel
 from moodtide.sources.datasets import read_table
 from moodtide.sources.store import Store
@@ -22,6 +24,11 @@ def read_lexicon_model(spark: SparkSession, data_dir: str) -> LexiconModel:
     return LexiconModel(read_lexicon(spark, data_dir), probabilities)
 
 
+def read_tree_model(spark: SparkSession, data_dir: str) -> TreeModel:
+    parts = {part: read_table(spark, data_dir, f"model_{part}") for part in schemas.TREE_MODEL}
+    return TreeModel(**parts)
+
+
 def loaded_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A new store in which the named tables start as the input tables of the same names."""
     store = Store.scratch(spark)

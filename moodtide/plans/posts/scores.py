@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.scores import SCORES
 from moodtide.models.base import SentenceModel
-from moodtide.models.custom import PythonModel, word_vote_classifier
-from moodtide.models.lexicon import MAX_INLINE_WORDS, small_lexicon
+from moodtide.models.custom import PythonModel, load_word_votes
 from moodtide.operators import opinion, scoring
 from moodtide.operators.posts import eligible
-from moodtide.plans.inputs import read_lexicon_model
+from moodtide.plans.inputs import read_lexicon_model, read_tree_model
 from moodtide.session import save, scratch_folder
 from moodtide.sources.datasets import read_table
+from moodtide.sources.files import Location
 
 
 def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,12 @@ def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.sentence_scores(posts, read_lexicon_model(spark, data_dir))
 
 
+def parse_tree_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`sentence_scores` by the tree model, which parses each sentence and classifies its tree."""
+    posts = eligible(read_table(spark, data_dir, "posts"))
+    return scoring.sentence_scores(posts, read_tree_model(spark, data_dir))
+
+
 def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the scoring service would publish for the feed, computed in one batch pass."""
     scored = scoring.succeeded(scoring.score_posts(*_scoring_inputs(spark, data_dir)))
@@ -86,7 +92,7 @@ def _scoring_inputs(
 
 
 def _example_model(spark: SparkSession, data_dir: str) -> PythonModel:
-    weights = small_lexicon(read_table(spark, data_dir, "lexicon"))
-    if weights is None:
-        raise ValueError(f"the example model takes a lexicon of at most {MAX_INLINE_WORDS} words")
-    return PythonModel(partial(word_vote_classifier, weights))
+    """Each task reads the weights from the shared folder, so the lexicon may be of any size."""
+    folder = Location(spark, scratch_folder(spark, "lexicon"))
+    read_table(spark, data_dir, "lexicon").write.parquet(folder.path)
+    return PythonModel(partial(load_word_votes, folder.uri()))

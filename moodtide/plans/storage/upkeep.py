@@ -10,9 +10,10 @@ from moodtide.functions.scores import SCORES
 from moodtide.operators import archive, reports
 from moodtide.operators.relational import bounds
 from moodtide.plans.inputs import loaded_store, read_lexicon_model
+from moodtide.session import materialize
 from moodtide.sources import maintenance
 from moodtide.sources.datasets import read_table
-from moodtide.sources.store import Store
+from moodtide.sources.store import HOURS_VIEW, Store
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +64,30 @@ def history_downsample(spark: SparkSession, data_dir: str, minute_days: int = 2)
     return maintenance.read_both_grains(store)
 
 
+def hourly_report_after_retention(
+    spark: SparkSession, data_dir: str, backfill_every: int = 7 * clock.MINUTE
+) -> DataFrame:
+    """A retention drill: thin the history out, backfill every seventh minute, and thin it again.
+
+    Returns the store's hourly report, with the count that each row had before the backfill.
+    """
+    history = read_table(spark, data_dir, "keyword_history")
+    is_backfilled = F.col("timestamp") % backfill_every == 0
+    store = Store.scratch(spark)
+    store.history.load(history.where(~is_backfilled))
+    maintenance.downsample(store)
+    counts = store.hourly_report().selectExpr("keyword", "datetime", "count AS count_before")
+    before = materialize(counts, "counts-before")
+    store.history.load(history.where(is_backfilled))
+    maintenance.downsample(store)
+    report = store.sql(f"SELECT * FROM {HOURS_VIEW}").join(before, ["keyword", "datetime"], "left")
+    return report.orderBy(F.desc("datetime"), "keyword")
+
+
 def archive_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the posts that their authors withdrew from the archive's files."""
     store = loaded_store(spark, data_dir, "post_archive")
-    maintenance.delete_posts(store.archive, read_table(spark, data_dir, "deletion_notices"))
+    maintenance.erase_posts(store, read_table(spark, data_dir, "deletion_notices"))
     return store.archive.read()
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.functions import clock
-from moodtide.session import scratch_folder
 from moodtide.sources.datasets import stream_table
 from moodtide.sources.store import Store
 from moodtide.streaming import alerts, bursts, closing, predictions, resends, sliding, trending
@@ -31,7 +30,7 @@ def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's last quarter of an hour, every five minutes."""
     store = Store.scratch(spark)
     wait_for(sliding.start_sliding_windows(stream_table(spark, data_dir, "messages"), store))
-    return store.table(sliding.WINDOWS).read().drop("day")
+    return store.table(sliding.WINDOWS).read().select(*sliding.WINDOW.names)
 
 
 def stream_keyword_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +59,6 @@ def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of the feed, scored by an outside model's answers that came within ten minutes."""
     feed, answers = (stream_table(spark, data_dir, name) for name in ("posts", "post_predictions"))
-    target = scratch_folder(spark, "answered-posts")
-    wait_for(predictions.start_answer_join(feed, answers, target))
-    return predictions.read_answered(spark, target)
+    store = Store.scratch(spark)
+    wait_for(predictions.start_answer_join(feed, answers, store))
+    return predictions.read_answered(store)

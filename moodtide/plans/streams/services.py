@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from moodtide.functions import clock
 from moodtide.functions.scores import SCORES
 from moodtide.operators.messages import decode
-from moodtide.operators.relational import bounds
 from moodtide.plans.inputs import loaded_store, read_lexicon_model
 from moodtide.session import materialize, scratch_folder
 from moodtide.sources.datasets import read_table, stream_table
 from moodtide.sources.store import HISTORY, Store
 from moodtide.sources.topics import TOPIC, FolderTopic
 from moodtide.streaming import services
-from moodtide.streaming.runner import Schedule, wait_for
+from moodtide.streaming.runner import wait_for
 
 
 def score_posts_to_messages(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
@@ -40,7 +39,7 @@ def stream_sentiment_store(
 ) -> DataFrame:
     """Run the storing service over the message log, and return the history that it wrote."""
     store = Store.scratch(spark)
-    wait_for(*services.start_storing(stream_table(spark, data_dir, "messages"), store, interval))
+    wait_for(services.start_storing(stream_table(spark, data_dir, "messages"), store, interval))
     return store.history.read()
 
 
@@ -75,24 +74,13 @@ def stream_arrival_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history.read()
 
 
-def stream_late_data(
-    spark: SparkSession, data_dir: str, lateness: int = 2 * clock.MINUTE, runs: int = 3
-) -> DataFrame:
-    """The history that a watermark leaves when the log is read in a few evenly spaced runs.
-
-    State is kept only for the last `lateness` seconds before the newest message, so a message for
-    an older minute is dropped if it arrives after the run that closed that minute.
-    """
-    log = read_table(spark, data_dir, "messages")
-    arrival = F.unix_seconds("arrived_at")
-    first, last = bounds(log, arrival) or (0, 0)
-    period = (last - first) // runs + 1
-    store, topic = Store.scratch(spark), FolderTopic(scratch_folder(spark, "topics"))
-    schedule = Schedule(lateness=lateness)
-    for start in range(first, last + 1, period):
-        topic.publish(log.where(arrival.between(start, start + period - 1)), f"from-{start}")
-        wait_for(services.start_history(topic.stream(spark), store, schedule=schedule))
-    return store.history.read()
+def stream_erase_withdrawn_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream messages and deletion notices into a stored archive, and return what is left in it."""
+    store = loaded_store(spark, data_dir, "post_archive")
+    messages = stream_table(spark, data_dir, "messages")
+    notices = stream_table(spark, data_dir, "deletion_notices")
+    wait_for(services.start_archive(messages, store, notices=notices))
+    return store.archive.read()
 
 
 def stream_restart_resume(
@@ -107,10 +95,10 @@ def stream_restart_resume(
     store, topic = Store.scratch(spark), FolderTopic(scratch_folder(spark, "topics"))
 
     topic.publish(log.where(is_early), "before-stop")
-    wait_for(*services.start_storing(topic.stream(spark), store))
+    wait_for(services.start_storing(topic.stream(spark), store))
     counts = store.history.read().select(*HISTORY.key, F.col("count").alias("count_at_stop"))
     at_stop = materialize(counts, "counts-at-stop")
 
     topic.publish(log.where(~is_early), "after-stop")
-    wait_for(*services.start_storing(topic.stream(spark), store))
+    wait_for(services.start_storing(topic.stream(spark), store))
     return store.history.read().join(at_stop, list(HISTORY.key), "left")

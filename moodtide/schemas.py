@@ -71,3 +71,13 @@ PREDICTION = record(post_id=LONG, scored_at=TIMESTAMP, matrices=ArrayType(MATRIX
 RATED_SENTENCE = record(sentence_id=LONG, text=STRING, rating=INT, subset=STRING)
 LEXICON = record(word=STRING, weight=INT)
 CLASS_PROBABILITIES = record(total=LONG, matrix=MATRIX)
+
+VECTOR = ArrayType(DOUBLE)
+# The parts of a model that parses sentences and classifies their trees.
+TREE_MODEL = {
+    "words": record(word=STRING, tag=STRING, lemma=STRING),
+    "rules": record(priority=LONG, left_tag=STRING, right_tag=STRING, parent_tag=STRING),
+    "vectors": record(lemma=STRING, vector=VECTOR),
+    "units": record(unit=LONG, bias=DOUBLE, linear=VECTOR, tensor=ArrayType(VECTOR)),
+    "classes": record(index=LONG, bias=DOUBLE, linear=VECTOR),
+}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide import schemas
-from moodtide.sources.files import Location
 
 TABLES = {
     "posts": schemas.POST,
@@ -19,33 +18,15 @@ TABLES = {
     "rated_sentences": schemas.RATED_SENTENCE,
     "lexicon": schemas.LEXICON,
     "class_probabilities": schemas.CLASS_PROBABILITIES,
+    **{f"model_{part}": schema for part, schema in schemas.TREE_MODEL.items()},
 }
 
-# The tables whose rows cost far more to parse or score than to shuffle.
-_TEXT_TABLES = ("posts", "messages", "post_archive")
-# Spark never cuts a file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_SMALLEST_TASK_BYTES = 256 * 2**10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _on_all_cores(rows, data_dir, name)
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same rows as a stream."""
     # A file stream refuses the path of a single file, but takes a glob that matches only that file.
-    rows = spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _on_all_cores(rows, data_dir, name)
-
-
-def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out the texts of a single small file, which would otherwise leave most cores idle."""
-    if name not in _TEXT_TABLES:
-        return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Location(spark, f"{data_dir}/{name}.parquet").file_size()
-    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES) + 1 else rows
+    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

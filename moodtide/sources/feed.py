@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from moodtide import schemas
 from moodtide.operators.json_objects import with_json_object
+from moodtide.sources.files import BATCH_BYTES, file_stream
 
 FORMATS = ("json", "parquet")
 
@@ -17,14 +18,21 @@ def read_posts(spark: SparkSession, folder: str, file_format: str = "json") -> D
     return _posts(spark.read, folder, file_format)
 
 
-def stream_posts(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
+def stream_posts(
+    spark: SparkSession, folder: str, file_format: str = "json", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The feed as a stream of posts. Broken JSON lines are skipped."""
-    return _posts(spark.readStream, folder, file_format)
+    return _posts(file_stream(spark, batch_bytes), folder, file_format)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Each raw `line` of the feed, with the `file` that it came from."""
-    return _lines(spark.readStream, folder)
+    return _lines(file_stream(spark, batch_bytes), folder)
+
+
+def stream_notices(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The deletion notices in a folder that receives Parquet files."""
+    return file_stream(spark, batch_bytes).schema(schemas.DELETION_NOTICE).parquet(folder)
 
 
 def intact_posts(lines: DataFrame) -> DataFrame:

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import logging
+import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from moodtide.session import save
 
 logger = logging.getLogger(__name__)
 
+BATCH_BYTES = 16 * 2**30
+
 _COPY_BUFFER_BYTES = 2**20
 _SAVED = "_SAVED"
 _RESTORED = "_RESTORED"
@@ -33,14 +38,14 @@ class Location:
     def absolute(self) -> str:
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The address under which Arrow finds the same place from inside a task."""
+        address = self._system.makeQualified(self._path).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", address)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def file_size(self) -> int:
-        """The length of a file in bytes; 0 for a folder."""
-        status = self._system.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else 0
-
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -60,8 +65,27 @@ class Location:
     def concatenate(self, opening: str, parts: Location, ending: str, skip: int = 0) -> None:
         """Write this file from the part files in `parts`, less their first `skip` bytes.
 
-        The bytes pass through a fixed buffer, so the parts may be of any size.
+        The bytes pass through a fixed buffer, so the parts may be of any size. Readers see the old
+        content until the new one is complete.
         """
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        try:
+            draft._join(opening, parts, ending, skip)
+            draft._take_place_of(self)
+        finally:
+            draft._system.delete(draft._path, False)
+
+    def _take_place_of(self, file: Location) -> None:
+        jvm = self.spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+            self._system.getUri(), self._system.getConf()
+        )
+        context.rename(self._path, file._path, options)
+
+    def _join(self, opening: str, parts: Location, ending: str, skip: int) -> None:
         copy = getattr(self.spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         files = parts._system.globStatus((parts / "part-*")._path)
         with closing(self._system.create(self._path, True)) as output:
@@ -74,6 +98,11 @@ class Location:
             output.write(bytearray(ending.encode()))
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader whose micro-batches take about `batch_bytes`. A backlog waits for the next ones."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
 def write_once(rows: DataFrame, folder: Location, name: str) -> None:
     """Make `rows` appear all at once as the Parquet subfolder `name`, unless that is there."""
     if not (folder / name).exists():
@@ -84,24 +113,31 @@ def write_once(rows: DataFrame, folder: Location, name: str) -> None:
 
 
 @contextmanager
-def safety_copy(rows: DataFrame, parent: Location, partition_by: str) -> Iterator[DataFrame]:
+def safety_copy(rows: DataFrame, parent: Location, *partition_by: str) -> Iterator[DataFrame]:
     """Write `rows` to a new folder inside `parent`, and yield them as read from there.
 
     That new folder is removed once the block has succeeded. After an error it stays.
     """
-    copy = parent / uuid.uuid4().hex
-    saved = save(rows, copy.path, partition_by)
+    copy = parent / f"{time.time_ns()}-{uuid.uuid4().hex}"
+    saved = save(rows, copy.path, *partition_by)
     (copy / _SAVED).write_text("")
     yield saved
     copy._system.delete(copy._path, True)
 
 
 def abandoned_copy(parent: Location) -> Location | None:
-    """The `safety_copy` of a block that has not succeeded, until it is marked as restored."""
-    copies = (copy for copy in parent.children() if (copy / _SAVED).exists())
-    return next((copy for copy in copies if not (copy / _RESTORED).exists()), None)
+    """The newest complete `safety_copy` of a block that has not succeeded, until it is retired."""
+    return next((copy for copy in reversed(parent.children()) if (copy / _SAVED).exists()), None)
+
 
+def retire_copies(parent: Location) -> None:
+    """Rewrite, without any rows, the copies that failed blocks have left, complete or not.
 
-def mark_restored(copy: Location) -> None:
-    (copy / _RESTORED).write_text("")
-    logger.warning("restored the rows in %s; that folder can now be removed", copy.path)
+    Call it once their table no longer needs them. Otherwise a row that is later erased from the
+    table would live on in them.
+    """
+    for copy in parent.children():
+        if not (copy / _RESTORED).exists():
+            parent.spark.range(0).selectExpr("'' AS line").write.mode("overwrite").text(copy.path)
+            (copy / _RESTORED).write_text("")
+            logger.warning("the copy in %s is no longer needed; it can be removed", copy.path)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from moodtide import schemas
 from moodtide.functions import clock
+from moodtide.functions.columns import ColumnOrName, as_column
 from moodtide.functions.scores import SCORES
 from moodtide.operators import buckets, reports
-from moodtide.operators.messages import rejections
-from moodtide.operators.relational import bounds, distinct_days, skew_join
+from moodtide.operators.messages import post_id, rejections
+from moodtide.operators.relational import bounds, distinct_days, distinct_times, skew_join
 from moodtide.session import materialize
-from moodtide.sources.store import REJECTED, Store
+from moodtide.sources import retention
+from moodtide.sources.store import ARCHIVE, REJECTED, WITHDRAWN, Store
 from moodtide.sources.tables import KeyedTable, TableSpec
 
 HOUR_ROW = schemas.record(
@@ -28,7 +30,6 @@ HOUR_ROW = schemas.record(
     weighted=schemas.DOUBLE,
 )
 HOURLY_REPORT = TableSpec("hourly_report", HOUR_ROW, ("keyword", "day", "hour"))
-DOWNSAMPLED = TableSpec("downsampled_history", HOUR_ROW, ("keyword", "day", "hour"))
 
 
 def backfill_history(store: Store, messages: DataFrame, interval: int = clock.MINUTE) -> int:
@@ -37,15 +38,25 @@ def backfill_history(store: Store, messages: DataFrame, interval: int = clock.MI
 
 
 def backfill_archive(store: Store, messages: DataFrame, interval: int = clock.MINUTE) -> int:
-    """Upsert the texts of `messages`. Returns the version of the write."""
-    return store.archive.upsert(buckets.archive_rows(messages, interval))
+    """Upsert the texts of `messages`, even over stored rows that arrived later.
+
+    Returns the version of the write.
+    """
+    timed = messages.where(F.isnotnull("ts"))
+    days = distinct_times(timed, clock.day_key(clock.bucket_end("ts", interval)))
+    stored = store.archive.read("_arrival").where(F.col("day").isin(days) & F.isnotnull("_arrival"))
+    arrivals = stored.select(*ARCHIVE.key, F.col("_arrival").alias("_stored"))
+    rows = buckets.archive_rows(without_withdrawn(store, messages), interval)
+    rows = rows.join(arrivals, list(ARCHIVE.key), "left")
+    # Between equal arrivals the later write wins.
+    return store.archive.upsert(rows.withColumn("_arrival", F.greatest("_arrival", "_stored")))
 
 
 def quarantine(store: Store, messages: DataFrame) -> KeyedTable:
     """Keep the messages that the history or the archive cannot take, and return their table."""
     table = store.table(REJECTED)
     day = clock.day_key(F.unix_seconds("arrived_at"))
-    table.upsert(rejections(messages).withColumn("day", day))
+    table.upsert(rejections(without_withdrawn(store, messages)).withColumn("day", day))
     return table
 
 
@@ -82,21 +93,42 @@ def keyword_minutes(history: KeyedTable, keyword: str, start: int, end: int) ->
     )
 
 
-def compact_closed_days(table: KeyedTable) -> list[str]:
-    """Rewrite the unsettled days before the newest without their superseded rows."""
-    closed = sorted(set(table.unsettled_days()) - set(table.days()[-1:]))
+def compact_closed_days(table: KeyedTable, max_writes: int = 1) -> list[str]:
+    """Rewrite without superseded rows the days before the newest that exceed `max_writes`."""
+    listed = table.listed()
+    closed = sorted(set(listed.unsettled_days(max_writes)) - set(listed.days()[-1:]))
     table.rewrite(closed)
     return closed
 
 
-def delete_posts(archive: KeyedTable, notices: DataFrame) -> list[str]:
-    """Rewrite the days that hold a withdrawn post without it, and return those days."""
-    withdrawn = materialize(notices.select(F.col("post_id").alias("id")).distinct(), "withdrawn")
-    days = distinct_days(skew_join(archive.read_all_versions(), withdrawn, ["id"], "left_semi"))
-    archive.rewrite(days, lambda rows: skew_join(rows, withdrawn, ["id"], "left_anti"))
+def erase_posts(store: Store, notices: DataFrame) -> None:
+    """Erase withdrawn posts from the archive and the quarantine, and remember their ids."""
+    day = clock.day_key(F.unix_seconds("ts")).alias("day")
+    store.table(WITHDRAWN).upsert(notices.select(F.col("post_id").alias("id"), day).distinct())
+    delete_posts(store.archive, notices)
+    delete_posts(store.table(REJECTED), notices, post_id())
+
+
+def without_withdrawn(store: Store, messages: DataFrame) -> DataFrame:
+    """The messages whose key is not the id of a post that `erase_posts` was told about."""
+    if not store.has_table(WITHDRAWN):
+        return messages
+    withdrawn = store.table(WITHDRAWN).read_all_versions().select(F.col("id").alias("_post"))
+    return _by_post(messages, post_id(), withdrawn, "left_anti")
+
+
+def delete_posts(table: KeyedTable, notices: DataFrame, post: ColumnOrName = "id") -> list[str]:
+    """Rewrite the days that hold a withdrawn `post` without it, and return those days."""
+    withdrawn = materialize(notices.select(F.col("post_id").alias("_post")).distinct(), "withdrawn")
+    days = distinct_days(_by_post(table.read_all_versions(), post, withdrawn, "left_semi"))
+    table.rewrite(days, lambda rows: _by_post(rows, post, withdrawn, "left_anti"))
     return days
 
 
+def _by_post(rows: DataFrame, post: ColumnOrName, posts: DataFrame, how: str) -> DataFrame:
+    return skew_join(rows.withColumn("_post", as_column(post)), posts, ["_post"], how).drop("_post")
+
+
 def build_hourly_report(store: Store) -> KeyedTable:
     """Store the hourly report of the whole history, and return its table."""
     report = store.table(HOURLY_REPORT)
@@ -121,40 +153,13 @@ def refresh_hourly_report(store: Store, minutes: DataFrame) -> int:
 
 
 def downsample(store: Store, minute_days: int = 2) -> list[str]:
-    """Replace the minutes before the newest `minute_days` calendar days by hourly rows.
-
-    The hours are stored first, and an hour once stored is final: a run that follows an interrupted
-    one must not recompute it from the minutes that happen to be left. Returns the days replaced.
-    """
-    days = store.history.days()
-    old_days = [day for day in days if day <= clock.shift_day(days[-1], -minute_days)]
-    if old_days:
-        is_old = F.col("day").isin(old_days)
-        hours = store.table(DOWNSAMPLED)
-        rolled_up = _hour_rows(store.history.read().where(is_old))
-        hours.load(rolled_up.join(hours.read().where(is_old), list(DOWNSAMPLED.key), "left_anti"))
-        store.history.rewrite(old_days, lambda rows: rows.where(~is_old))
-    return old_days
+    """Replace the minutes before the newest `minute_days` calendar days by hourly rows."""
+    return retention.downsample(store.history, store.hours, minute_days)
 
 
 def read_both_grains(store: Store) -> DataFrame:
     """The whole history after `downsample`, with each row's `grain`: `hour` or `minute`."""
-    hours = store.table(DOWNSAMPLED)
-    minutes = store.history.read().withColumn("hour", clock.floor_to("timestamp", clock.HOUR))
-    shared_days = sorted(set(hours.days()) & set(store.history.days()))
-    replaced = hours.read().where(F.col("day").isin(shared_days))
-    minutes = minutes.join(replaced, list(DOWNSAMPLED.key), "left_anti")
-    return _at_grain(minutes, "timestamp", "minute").union(_at_grain(hours.read(), "hour", "hour"))
-
-
-def _at_grain(rows: DataFrame, time: str, grain: str) -> DataFrame:
-    return rows.select(
-        "keyword",
-        F.col(time).alias("timestamp"),
-        F.lit(grain).alias("grain"),
-        F.col("count").cast("long"),
-        *(F.col(score).cast("double") for score in SCORES),
-    )
+    return retention.read_both_grains(store.history, store.hours)
 
 
 def _hour_rows(history: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from moodtide import schemas
+from moodtide.operators.reports import hourly_series
 from moodtide.session import scratch_folder
+from moodtide.sources import retention
 from moodtide.sources.files import Location
 from moodtide.sources.tables import KEY_PROPERTY, KeyedTable, SnapshotTable, TableSpec, sql_text
 
@@ -40,7 +42,15 @@ REJECTED = TableSpec(
     ("shard", "shard_offset", "target", "day"),
 )
 
+# The posts whose texts must never be stored again, under the day of their deletion notice.
+WITHDRAWN = TableSpec(
+    "withdrawn_posts", schemas.record(id=schemas.LONG, day=schemas.STRING), ("id", "day")
+)
+
+# Tables in which streams remember what they have seen start with this, and are not listed.
+STATE_PREFIX = "state_"
 HISTORY_VIEW = "keywords"
+HOURS_VIEW = "keyword_hours"
 
 
 class Store:
@@ -86,20 +96,37 @@ class Store:
         table.create()
         return table
 
+    def has_table(self, spec: TableSpec) -> bool:
+        """Whether any session has created a further table in this store."""
+        return Location(self.spark, f"{self.root}/{spec.name}").exists()
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which the named stream saves its progress."""
         return f"{self.root}/_checkpoints/{stream}"
 
+    @property
+    def hours(self) -> KeyedTable:
+        """The hourly rows by which retention has replaced old minutes."""
+        return self.table(retention.DOWNSAMPLED)
+
+    def hourly_report(self) -> DataFrame:
+        """Every keyword and hour, newest first, including the days that retention has thinned."""
+        if self.has_table(retention.DOWNSAMPLED):
+            return retention.hourly_report(self.history, self.hours)
+        return hourly_series(self.history.read()).withColumn("grain", F.lit("minute"))
+
     def sql(self, statement: str) -> DataFrame:
-        """Run a statement over the views of the three tables."""
+        """Run a statement over the views of the three tables and `keyword_hours`, the report."""
         register_views(self.history.read(), self.current.read(), self.archive.read())
+        self.hourly_report().createOrReplaceTempView(HOURS_VIEW)
         return self.spark.sql(statement)
 
     def describe(self) -> DataFrame:
         """The catalog's listing: one row per table and column, with the table's row count."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
         names = sorted(row["tableName"] for row in listed if not row["isTemporary"])
-        return reduce(DataFrame.unionByName, map(self._describe_table, names))
+        public = (name for name in names if not name.startswith(STATE_PREFIX))
+        return reduce(DataFrame.unionByName, map(self._describe_table, public))
 
     def _describe_table(self, name: str) -> DataFrame:
         full_name = f"{self.namespace}.{name}"

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructField, StructType
 
 from moodtide import schemas
 from moodtide.functions import clock
-from moodtide.operators.relational import distinct_days, first_per_key
+from moodtide.operators.relational import distinct_days, first_per_key, is_one_of
 from moodtide.session import in_parallel
-from moodtide.sources.files import Location, abandoned_copy, mark_restored, safety_copy
+from moodtide.sources.files import Location, abandoned_copy, retire_copies, safety_copy
 
 KEY_PROPERTY = "moodtide.key"
 
@@ -93,15 +93,30 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    @property
+    def _copies(self) -> Location:
+        return Location(self.spark, f"{self.root}/_rewrites/{self.spec.name}")
+
+    def _read_copy(self, copy: Location) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(copy.path)
+
 
 class SnapshotTable(Table):
     """A table that every write replaces as a whole."""
 
     def read(self) -> DataFrame:
-        return self._scan()
+        copy = abandoned_copy(self._copies)
+        return self._read_copy(copy) if copy else self._scan()
 
     def replace(self, rows: DataFrame) -> None:
-        rows.select(*self.spec.schema.names).write.insertInto(self.name, overwrite=True)
+        """Save the new rows beside the table, and only then overwrite it.
+
+        If the first step fails the old rows stay. If the second does, readers get the saved ones.
+        """
+        typed = (F.col(field.name).cast(field.dataType) for field in self.spec.schema)
+        with safety_copy(rows.select(*typed), self._copies) as saved:
+            saved.write.insertInto(self.name, overwrite=True)
+        retire_copies(self._copies)
 
 
 @dataclass(frozen=True)
@@ -118,6 +133,8 @@ class KeyedTable(Table):
 
     # The condition on stored rows by which `before` and `written_since` narrow the table.
     visible: str = "true"
+    # The partitions as `listed` found them.
+    listing: tuple[tuple[str, int], ...] | None = None
 
     @property
     def stored_schema(self) -> StructType:
@@ -136,13 +153,17 @@ class KeyedTable(Table):
         """The table without the partitions before `_write` number `write`, for reading."""
         return replace(self, visible=f"{self.visible} AND _write >= {write}")
 
+    def listed(self) -> KeyedTable:
+        """The table as it is now, for several reads that share one listing of its partitions."""
+        return replace(self, listing=tuple(self._partitions()))
+
     def days(self) -> list[str]:
         """The days that hold files, oldest first."""
         return sorted({day for day, _ in self._partitions()})
 
-    def unsettled_days(self) -> list[str]:
-        """The days that may hold superseded rows, oldest first."""
-        return _unsettled(self._partitions())
+    def unsettled_days(self, max_writes: int = 1) -> list[str]:
+        """The days of more than `max_writes` writes, oldest first. They may hold old versions."""
+        return _unsettled(self._partitions(), max_writes)
 
     def read(self, *hidden: str) -> DataFrame:
         """One row per key, with any `hidden` columns asked for.
@@ -159,6 +180,11 @@ class KeyedTable(Table):
             return rows
         return rows.where((F.col("day") <= clock.day_of(last)) & (F.col(column) <= last))
 
+    def read_at(self, column: str, times: Collection[int]) -> DataFrame:
+        """The rows whose `column`, the epoch seconds that decide `day`, is one of `times`."""
+        days = sorted({clock.day_of(seconds) for seconds in times})
+        return self.read().where(F.col("day").isin(days) & is_one_of(column, times))
+
     def read_changes(self, since: int) -> DataFrame:
         """`read`, with what the writes from version `since` on did to each row in `change`.
 
@@ -196,6 +222,11 @@ class KeyedTable(Table):
         self._append(self._as_stored(rows, _version=version, _deleted=False))
         return version
 
+    def upsert_and_read(self, rows: DataFrame, version: int) -> DataFrame:
+        """`upsert`, and return those rows from their files, so they need not be computed again."""
+        write = self._append(self._as_stored(rows, _version=version, _deleted=False))
+        return self._scan().where(F.col("_write") == write).select(*self.spec.schema.names)
+
     def supersede(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
         """In one write, upsert `new` and delete the keys of `old` that it lacks."""
         version = _now() if version is None else version
@@ -215,8 +246,8 @@ class KeyedTable(Table):
         if copy := abandoned_copy(self._copies):
             saved = self._read_copy(copy)
             self._append(saved)
-            mark_restored(copy)
             days = {*days, *distinct_days(saved)}
+        retire_copies(self._copies)
         if days:
             self._overwrite(days, keep)
 
@@ -237,8 +268,10 @@ class KeyedTable(Table):
             finally:
                 self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
-    def _append(self, rows: DataFrame) -> None:
-        self._in_file_order(self._as_stored(rows, _write=_now())).write.insertInto(self.name)
+    def _append(self, rows: DataFrame) -> int:
+        write = _now()
+        self._in_file_order(self._as_stored(rows, _write=write)).write.insertInto(self.name)
+        return write
 
     def _as_stored(self, rows: DataFrame, **constants: object) -> DataFrame:
         """The stored columns with their stored types. `constants` are given as SQL literals."""
@@ -274,21 +307,16 @@ class KeyedTable(Table):
 
     def _partitions(self) -> list[tuple[str, int]]:
         """The `day` and `_write` of each partition."""
+        if self.listing is not None:
+            return list(self.listing)
         names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         values = (name.removeprefix("day=").split("/_write=") for (name,) in names)
         return [(day, int(write)) for day, write in values]
 
-    @property
-    def _copies(self) -> Location:
-        return Location(self.spark, f"{self.root}/_rewrites/{self.spec.name}")
-
-    def _read_copy(self, copy: Location) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(copy.path)
-
 
-def _unsettled(partitions: list[tuple[str, int]]) -> list[str]:
+def _unsettled(partitions: list[tuple[str, int]], max_writes: int = 1) -> list[str]:
     writes = Counter(day for day, _ in partitions)
-    return sorted(day for day in writes if writes[day] > 1)
+    return sorted(day for day in writes if writes[day] > max_writes)
 
 
 def _now() -> int:

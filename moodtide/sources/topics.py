@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide import schemas
-from moodtide.sources.files import Location, write_once
+from moodtide.sources.files import BATCH_BYTES, Location, file_stream, write_once
 
 TOPIC = "sentiment"
 KAFKA_SCHEME = "kafka://"
 TIME_HEADER = "ts"
 
+_USUAL_MESSAGE_BYTES = 1024
+
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, batch: str) -> None:
@@ -25,11 +27,11 @@ class Topic(Protocol):
         """The messages from the earliest on, with the columns of `schemas.MESSAGE`."""
 
 
-def open_topic(address: str, name: str = TOPIC) -> Topic:
-    """The topic `name` at `kafka://<servers>` or in a folder."""
+def open_topic(address: str, name: str = TOPIC, batch_bytes: int = BATCH_BYTES) -> Topic:
+    """The topic `name` at `kafka://<servers>` or in a folder, read in batches of `batch_bytes`."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopic(address.removeprefix(KAFKA_SCHEME), name)
-    return FolderTopic(address, name)
+        return KafkaTopic(address.removeprefix(KAFKA_SCHEME), name, batch_bytes=batch_bytes)
+    return FolderTopic(address, name, batch_bytes=batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,7 @@ class FolderTopic:
     root: str
     name: str = TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_bytes: int = BATCH_BYTES
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Messages that are replayed from another log keep their place in it."""
@@ -58,8 +61,9 @@ class FolderTopic:
         write_once(messages.select(*schemas.MESSAGE.names), folder, batch)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(schemas.MESSAGE).options(**self.options)
-        return reader.parquet(self._folder(spark).path, recursiveFileLookup=True)
+        reader = file_stream(spark, self.batch_bytes).options(**self.options)
+        folder = self._folder(spark).path
+        return reader.schema(schemas.MESSAGE).parquet(folder, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as a table."""
@@ -79,6 +83,7 @@ class KafkaTopic:
     servers: str
     name: str = TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_bytes: int = BATCH_BYTES
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         writer = to_kafka_records(messages).write.format("kafka")
@@ -86,7 +91,10 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = self._options(
-            subscribe=self.name, startingOffsets="earliest", includeHeaders="true"
+            subscribe=self.name,
+            startingOffsets="earliest",
+            includeHeaders="true",
+            maxOffsetsPerTrigger=str(self.batch_bytes // _USUAL_MESSAGE_BYTES + 1),
         )
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 

@@ -14,7 +14,7 @@ from moodtide.functions import clock
 from moodtide.functions.means import EXACT_TOTAL, exact, stored_score
 from moodtide.operators.buckets import per_window
 from moodtide.operators.messages import with_sentiment
-from moodtide.operators.relational import bounds, skew_join
+from moodtide.operators.relational import bounds, distinct_times, skew_join
 from moodtide.operators.spans import merge_spans
 from moodtide.session import cached
 from moodtide.sources.store import Store
@@ -85,9 +85,9 @@ def start_alerts(
         compact_when_due(schedule, batch_id, totals.before(batch_id), alerts.before(batch_id))
         sums = F.count("*").alias("messages"), F.sum(exact("sentiment")).alias("total")
         with cached(per_window(batch, *sums)) as changed:
-            if span := bounds(changed, "timestamp"):
-                totals.upsert(plus_stored(changed, totals.before(batch_id), span), batch_id)
-                _refresh(alerts, totals, changed, span[0], rule, batch_id)
+            if minutes := distinct_times(changed, "timestamp"):
+                totals.upsert(plus_stored(changed, totals.before(batch_id), minutes), batch_id)
+                _refresh(alerts, totals, changed, minutes[0], rule, batch_id)
 
     decoded = with_sentiment(messages).select("keyword", "ts", "sentiment")
     return start_batches(decoded, write, store.checkpoint(ALERTS.name), schedule)

@@ -15,24 +15,15 @@ from pyspark.sql.types import StructType
 
 from moodtide import schemas
 from moodtide.functions import clock
-from moodtide.functions.means import EXACT_TOTAL, exact, stored_score
-from moodtide.functions.scores import SCORES
-from moodtide.operators.buckets import per_window
 from moodtide.operators.messages import for_history
-from moodtide.operators.relational import bounds
+from moodtide.operators.relational import distinct_times
 from moodtide.session import cached
 from moodtide.sources.store import Store
 from moodtide.sources.tables import KeyedTable, TableSpec
 from moodtide.streaming.runner import CATCH_UP, Schedule, compact_when_due, start_batches
-from moodtide.streaming.totals import MINUTE_KEY, plus_stored
+from moodtide.streaming.totals import MINUTE_KEY, SCORE_SUMS, plus_stored, score_sums, with_means
 
-_SUMS = schemas.record(
-    sentiment_total=EXACT_TOTAL,
-    sentiment_count=schemas.LONG,
-    weighted_total=EXACT_TOTAL,
-    weighted_count=schemas.LONG,
-)
-TIMELY = TableSpec("timely_history", StructType([*schemas.HISTORY, *_SUMS]), MINUTE_KEY)
+TIMELY = TableSpec("timely_history", StructType([*schemas.HISTORY, *SCORE_SUMS]), MINUTE_KEY)
 LATE = TableSpec(
     "late_messages",
     StructType([*schemas.MESSAGE, *(schemas.HISTORY[name] for name in MINUTE_KEY)]),
@@ -59,17 +50,9 @@ def start_closing_history(
 
 
 def _add_to_open_minutes(history: KeyedTable, messages: DataFrame, batch_id: int) -> None:
-    if not (span := bounds(messages, "timestamp")):
-        return
-    increments = per_window(
-        messages,
-        F.count("key").alias("count"),
-        *(F.sum(exact(score)).alias(f"{score}_total") for score in SCORES),
-        *(F.count(score).alias(f"{score}_count") for score in SCORES),
-    )
-    means = {score: stored_score(f"{score}_total", f"{score}_count") for score in SCORES}
-    totals = plus_stored(increments, history.before(batch_id), span)
-    history.upsert(totals.withColumns(means), batch_id)
+    if minutes := distinct_times(messages, "timestamp"):
+        totals = plus_stored(score_sums(messages), history.before(batch_id), minutes)
+        history.upsert(with_means(totals), batch_id)
 
 
 def read_with_late_counts(store: Store) -> DataFrame:

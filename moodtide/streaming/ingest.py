@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from moodtide import schemas
 from moodtide.functions import clock
 from moodtide.sources.feed import broken_lines, intact_posts, stream_lines
+from moodtide.sources.files import BATCH_BYTES
 from moodtide.streaming.runner import CATCH_UP, Schedule, start_files
 
 STORED_POST = StructType([*schemas.POST, *schemas.record(day=schemas.STRING)])
@@ -17,10 +18,14 @@ BROKEN_LINE = schemas.record(line=schemas.STRING, file=schemas.STRING)
 
 
 def start_ingest(
-    spark: SparkSession, feed: str, target: str, schedule: Schedule = CATCH_UP
+    spark: SparkSession,
+    feed: str,
+    target: str,
+    schedule: Schedule = CATCH_UP,
+    batch_bytes: int = BATCH_BYTES,
 ) -> list[StreamingQuery]:
     """Store the posts of each new feed file once, and quarantine its broken lines as they are."""
-    lines = stream_lines(spark, feed)
+    lines = stream_lines(spark, feed, batch_bytes)
     posts = intact_posts(lines).withColumn("day", clock.day_key(F.unix_seconds("ts")))
     checkpoints = f"{target}/_checkpoints"
     return [

@@ -1,17 +1,29 @@
-"""Score the live feed with an outside model whose answers arrive on a stream of their own."""
+"""Score the live feed with an outside model whose answers arrive on a stream of their own.
+
+Either side may be any amount ahead, so both wait in tables by day. A micro-batch pairs its posts
+with all answers and its answers with the earlier posts, and reads only the slots of time in which
+those can lie.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from moodtide import schemas
 from moodtide.functions import clock
 from moodtide.functions.scores import SCORES
 from moodtide.operators.posts import eligible
+from moodtide.operators.relational import distinct_times, skew_join
 from moodtide.operators.scoring import score_matrices, succeeded
-from moodtide.streaming.runner import CATCH_UP, Schedule, start_files
+from moodtide.session import cached
+from moodtide.sources.files import Location, write_once
+from moodtide.sources.store import STATE_PREFIX, Store
+from moodtide.sources.tables import TableSpec
+from moodtide.streaming import runner
+from moodtide.streaming.runner import CATCH_UP, Schedule
 
 ANSWERED_POST = schemas.record(
     id=schemas.LONG,
@@ -21,55 +33,87 @@ ANSWERED_POST = schemas.record(
     sentiment=schemas.DOUBLE,
     weighted=schemas.DOUBLE,
 )
+ANSWERED = "answered_posts"
 
-_WAITS_PER_SLOT = 6
 
+def _waiting(name: str, *columns: str) -> TableSpec:
+    """A table of the distinct rows of each `batch`, with the number of their `copies`."""
+    place = schemas.record(slot=schemas.LONG, batch=schemas.LONG, day=schemas.STRING)
+    fields = [*place, *(ANSWERED_POST[column] for column in columns)]
+    schema = StructType([*fields, *schemas.record(copies=schemas.LONG)])
+    return TableSpec(STATE_PREFIX + name, schema, (*place.names, *columns))
 
-def join_answers(
-    posts: DataFrame,
-    predictions: DataFrame,
-    wait: int = 10 * clock.MINUTE,
-    salts: int = 4,
-    schedule: Schedule = CATCH_UP,
-) -> DataFrame:
-    """Pair each eligible post with its well-formed answers from the next `wait` seconds.
-
-    Answers are reduced to their two scores before they enter the join's state. The join key has the
-    id, a slot of time and a salt. The slot keeps the deliveries of one id from meeting answers
-    that are hours away. The salt spreads those deliveries over `salts` tasks, as a streaming join
-    cannot split a hot key by itself.
-    """
-    width = _WAITS_PER_SLOT * wait
-    # Deliveries of one post may be identical, so the salt also depends on where they were read.
-    salt = F.pmod(F.hash(F.spark_partition_id(), "ts", "text"), F.lit(salts))
-    waiting = schedule.watermarked(eligible(posts)).select(
-        "id", "ts", "text", clock.bucket_end("ts", width).alias("slot"), salt.alias("salt")
-    )
-    earliest_post = F.expr(f"scored_at - INTERVAL {wait} SECONDS")
-    slots = F.array(clock.bucket_end(earliest_post, width), clock.bucket_end("scored_at", width))
-    answers = (
-        schedule.watermarked(succeeded(score_matrices(predictions)), "scored_at")
-        .select("post_id", "scored_at", *SCORES)
-        .withColumn("post_slot", F.explode(F.array_distinct(slots)))
-        .withColumn("post_salt", F.explode(F.lit(list(range(salts)))))
-    )
-    same_key = [F.col(name) == F.col(f"post_{name}") for name in ("id", "slot", "salt")]
-    in_time = F.col("scored_at").between(F.col("ts"), F.expr(f"ts + INTERVAL {wait} SECONDS"))
-    return waiting.join(answers, [*same_key, in_time]).select(*ANSWERED_POST.names)
+
+WAITING_POSTS = _waiting("waiting_posts", "id", "ts", "text")
+WAITING_ANSWERS = _waiting("waiting_answers", "id", "scored_at", *SCORES)
 
 
 def start_answer_join(
     feed: DataFrame,
     predictions: DataFrame,
-    target: str,
+    store: Store,
     wait: int = 10 * clock.MINUTE,
-    salts: int = 4,
     schedule: Schedule = CATCH_UP,
 ) -> StreamingQuery:
-    """Write each pair of `join_answers` exactly once to a table under `target`."""
-    pairs = join_answers(feed, predictions, wait, salts, schedule)
-    return start_files(pairs, f"{target}/posts", f"{target}/_checkpoint", schedule)
+    """Write each eligible post once with each well-formed answer from the next `wait` seconds."""
+    tables = [store.table(spec) for spec in (WAITING_POSTS, WAITING_ANSWERS)]
+
+    def counted(rows: DataFrame, time: str, batch_id: int) -> DataFrame:
+        slot = clock.bucket_end(time, wait)
+        place = {"slot": slot, "batch": F.lit(batch_id), "day": clock.day_key(slot)}
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumns(place)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        past_posts, past_answers = (table.before(batch_id) for table in tables)
+        runner.compact_when_due(schedule, batch_id, past_posts, past_answers)
+        with cached(batch):
+            posts = counted(runner.side(batch, "post"), "ts", batch_id)
+            answers = counted(runner.side(batch, "answer"), "scored_at", batch_id)
+            old_posts = past_posts.read_at("slot", _slots(answers, -wait))
+            old_answers = past_answers.read_at("slot", _slots(posts, wait))
+            pairs = _pairs(posts, answers.unionByName(old_answers), wait)
+            pairs = pairs.union(_pairs(old_posts, answers, wait))
+            write_once(pairs, _answered_folder(store), f"batch-{batch_id}")
+            for table, rows in zip(tables, (posts, answers)):
+                table.upsert(rows, batch_id)
+
+    scored = succeeded(score_matrices(predictions)).withColumnRenamed("post_id", "id")
+    both = runner.side_by_side(
+        post=eligible(feed).select("id", "ts", "text"),
+        answer=scored.select("id", "scored_at", *SCORES),
+    )
+    return runner.start_batches(both, write, store.checkpoint(ANSWERED), schedule)
+
+
+def read_answered(store: Store) -> DataFrame:
+    reader = store.spark.read.schema(ANSWERED_POST)
+    return reader.parquet(_answered_folder(store).path, recursiveFileLookup=True)
+
+
+def _pairs(posts: DataFrame, answers: DataFrame, wait: int) -> DataFrame:
+    """An answer is in its post's slot or the next, so deliveries hours apart never meet."""
+    offered = answers.select(
+        "id",
+        "scored_at",
+        *SCORES,
+        F.col("copies").alias("answer_copies"),
+        F.explode(F.array("slot", F.col("slot") - wait)).alias("slot"),
+    )
+    deadline = F.col("ts") + F.make_dt_interval(secs=F.lit(wait))
+    return (
+        skew_join(posts, offered, ["id", "slot"])
+        .where(F.col("scored_at").between(F.col("ts"), deadline))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("answer_copy", F.explode(F.sequence(F.lit(1), "answer_copies")))
+        .select(*ANSWERED_POST.names)
+    )
+
+
+def _slots(rows: DataFrame, step: int) -> set[int]:
+    return {slot + offset for slot in distinct_times(rows, "slot") for offset in (0, step)}
 
 
-def read_answered(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(ANSWERED_POST).parquet(f"{target}/posts")
+def _answered_folder(store: Store) -> Location:
+    folder = Location(store.spark, store.root) / ANSWERED
+    folder.make_folder()
+    return folder

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,16 +13,16 @@ from moodtide import schemas
 from moodtide.functions import clock
 from moodtide.functions.scores import SCORES
 from moodtide.operators.buckets import score_summary
-from moodtide.operators.messages import for_history
-from moodtide.operators.relational import bounds
+from moodtide.operators.messages import arrival, for_history, post_id
+from moodtide.operators.relational import distinct_times, first_per_key
 from moodtide.session import cached
-from moodtide.sources.store import Store
+from moodtide.sources.store import STATE_PREFIX, Store
 from moodtide.sources.tables import KeyedTable, TableSpec
 from moodtide.streaming.runner import CATCH_UP, Schedule, compact_when_due, start_batches
 from moodtide.streaming.totals import MINUTE_KEY
 
 COUNTED = TableSpec(
-    "counted_messages",
+    f"{STATE_PREFIX}counted_messages",
     schemas.record(
         keyword=schemas.STRING,
         day=schemas.STRING,
@@ -27,6 +30,7 @@ COUNTED = TableSpec(
         key=schemas.STRING,
         sentiment=schemas.DOUBLE,
         weighted=schemas.DOUBLE,
+        arrival=schemas.ARRIVAL,
     ),
     ("timestamp", "keyword", "key", "day"),
 )
@@ -39,47 +43,56 @@ def start_history_without_resends(
 ) -> StreamingQuery:
     """Fill the store's history from the first message to arrive for each keyword and key.
 
-    `dropDuplicates` would keep whichever copy it happens to read first. Instead the state holds the
-    earliest arrival so far, and a copy that is read later but arrived earlier takes its place. A
-    resend may come at any time, so this state never expires.
+    The messages that count are kept in a table. A copy that is read later but arrived earlier takes
+    the place of the stored one, however far apart they are.
     """
     counted = store.table(COUNTED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         compact_when_due(schedule, batch_id, store.history, counted.before(batch_id))
-        with cached(batch.select("post.*")) as firsts:
+        with cached(first_per_key(batch, _POST, ["arrival"])) as firsts:
             _recount(store.history, counted, firsts, batch_id)
 
-    firsts = (
-        for_history(messages.where(F.isnotnull("key")))
-        .withColumn("timestamp", clock.bucket_end("ts"))
-        .groupBy(*_POST)
-        .agg(
-            F.min(F.struct(*schemas.ARRIVAL.names, "timestamp", *SCORES)).alias("first"),
-            F.array(F.min("timestamp"), F.max("timestamp")).alias("seen_between"),
-        )
-        .select(*_POST, "seen_between", *(f"first.{name}" for name in ("timestamp", *SCORES)))
-        .withColumn("day", clock.day_key("timestamp"))
-        # Spark 4.1 fails to cache a batch that a sorting aggregate has left marked as sorted.
-        .select(F.struct("*").alias("post"))
+    timestamp = clock.bucket_end("ts")
+    keyed = for_history(messages.where(F.isnotnull("key"))).withColumns(
+        {"timestamp": timestamp, "day": clock.day_key(timestamp), "arrival": arrival()}
     )
-    return start_batches(firsts, write, store.checkpoint(COUNTED.name), schedule)
+    rows = keyed.select(*COUNTED.schema.names)
+    return start_batches(rows, write, store.checkpoint(COUNTED.name), schedule)
 
 
 def _recount(history: KeyedTable, counted: KeyedTable, firsts: DataFrame, batch_id: int) -> None:
     """Redo the minutes that the posts in `firsts` count in now, or counted in before."""
-    if not (span := bounds(firsts.select(F.explode("seen_between").alias("seen")), "seen")):
-        return
-    stored = counted.before(batch_id).read_between("timestamp", *span)
-    firsts = firsts.select(*COUNTED.schema.names)
-    displaced = stored.join(firsts, _POST, "left_semi")
-    touched = displaced.unionByName(firsts).select(*MINUTE_KEY).distinct()
-    minutes = (
-        stored.join(firsts, _POST, "left_anti")
-        .unionByName(firsts)
-        .groupBy(*MINUTE_KEY)
-        .agg(*score_summary())
-        .join(touched, list(MINUTE_KEY), "left_semi")
+    past = counted.before(batch_id).listed()
+    rivals = past.read().where(_could_be_among(firsts)).join(firsts, _POST, "left_semi")
+    contest = firsts.withColumn("is_new", F.lit(True)).unionByName(
+        rivals.withColumn("is_new", F.lit(False))
     )
-    history.supersede(touched, minutes)
-    counted.supersede(displaced, firsts, batch_id)
+    wins = F.row_number().over(Window.partitionBy(*_POST).orderBy("arrival", "is_new")) == 1
+    # A new message that wins starts to count, and a stored one that loses stops.
+    with cached(contest.withColumn("wins", wins).where("wins = is_new")) as changes:
+        if not (times := distinct_times(changes, "timestamp")):
+            return
+        winners, displaced = changes.where("wins"), changes.where("NOT wins")
+        touched = changes.select(*MINUTE_KEY).distinct()
+        minutes = (
+            past.read_at("timestamp", times)
+            .join(displaced, _POST, "left_anti")
+            .unionByName(winners.select(*COUNTED.schema.names))
+            .groupBy(*MINUTE_KEY)
+            .agg(*score_summary())
+            .join(touched, list(MINUTE_KEY), "left_semi")
+        )
+        history.supersede(touched, minutes)
+        counted.supersede(displaced, winners, batch_id)
+
+
+def _could_be_among(messages: DataFrame) -> Column:
+    """Ranges of `key` that hold all keys of `messages`, as a filter that reaches the files.
+
+    Post ids grow with time, so the statistics of old files mostly rule them out unread. Keys that
+    are no post id get a range of their own, which keeps that of the ids narrow.
+    """
+    spans = messages.groupBy(post_id().isNull()).agg(F.min("key"), F.max("key")).collect()
+    ranges = (F.col("key").between(least, greatest) for _, least, greatest in spans)
+    return reduce(or_, ranges, F.lit(False))

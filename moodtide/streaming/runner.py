@@ -1,29 +1,24 @@
-"""Start streaming queries with the library's settings, and wait for them."""
+"""Start streaming queries, and wait for them.
+
+No stream keeps Spark state, which would either grow for ever or drop late rows. What a stream must
+remember lives in tables by day, and a micro-batch reads only the periods that it touches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodtide.session import is_local
 from moodtide.sources.maintenance import compact_closed_days
 from moodtide.sources.tables import KeyedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# State is kept on disk rather than on the heap, and a batch uploads only what it changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-MIN_CLUSTER_PARTITIONS = 200
-
 _POLL_SECONDS = 1
 
 
@@ -34,21 +29,23 @@ class Schedule:
     `every` is the number of seconds between micro-batches. Without it the stream processes what is
     there and stops.
 
-    `lateness` sets a watermark: state is dropped that many seconds behind the newest event, and
-    so are the rows that come later still. Without it every row counts however late it is, and the
-    state grows along with the result. Streams that keep no windows of time in state ignore it.
+    By default every message counts, however late it is. With `lateness`, the minute history and the
+    sliding windows leave out a message that arrives more than that many seconds after it was sent,
+    so that older results stay as they were published.
 
-    A stream compacts the closed days of its own tables after every `compact_every` batches.
+    Every `compact_every` batches, a stream compacts those closed days of its own tables that have
+    more writes than that.
     """
 
     every: int | None = None
     lateness: int | None = None
-    compact_every: int = 1440
+    compact_every: int = 30
 
-    def watermarked(self, rows: DataFrame, time: str = "ts") -> DataFrame:
+    def in_time(self, messages: DataFrame) -> DataFrame:
         if self.lateness is None:
-            return rows
-        return rows.withWatermark(time, f"{self.lateness} seconds")
+            return messages
+        deadline = F.col("ts") + F.make_dt_interval(secs=F.lit(self.lateness))
+        return messages.where(F.col("arrived_at") <= deadline)
 
 
 CATCH_UP = Schedule()
@@ -57,9 +54,18 @@ CATCH_UP = Schedule()
 def start_batches(
     rows: DataFrame, write: BatchWriter, checkpoint: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Hand the new or changed rows of each micro-batch to `write`, which must be safe to repeat."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(write)
-    return _start(rows.sparkSession, writer, checkpoint, schedule)
+    """Hand each micro-batch to `write`, which must be safe to repeat."""
+    return _start(rows.writeStream.foreachBatch(write), checkpoint, schedule)
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that a single writer sees them all. `side` parts them again."""
+    tagged = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(lambda first, other: first.unionByName(other, allowMissingColumns=True), tagged)
+
+
+def side(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
 
 def start_files(
@@ -67,13 +73,13 @@ def start_files(
 ) -> StreamingQuery:
     """Append every row exactly once to a Parquet table."""
     writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
-    return _start(rows.sparkSession, writer, checkpoint, schedule)
+    return _start(writer, checkpoint, schedule)
 
 
 def compact_when_due(schedule: Schedule, batch_id: int, *tables: KeyedTable) -> None:
     if batch_id and batch_id % schedule.compact_every == 0:
         for table in tables:
-            compact_closed_days(table)
+            compact_closed_days(table, schedule.compact_every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -86,29 +92,9 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, schedule: Schedule
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> StreamingQuery:
     if schedule.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.every} seconds")
-    with _state_defaults(spark):
-        return writer.option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them as it starts."""
-    # Adaptive execution cannot resize the partitions of a state, so they follow the cores.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return writer.option("checkpointLocation", checkpoint).start()

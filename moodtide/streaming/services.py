@@ -2,24 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from moodtide import schemas
 from moodtide.functions import clock
 from moodtide.models.base import SentenceModel
-from moodtide.operators.buckets import mean_scores
-from moodtide.operators.messages import encode, for_history
+from moodtide.operators.buckets import archive_rows
+from moodtide.operators.messages import encode, for_history, for_storing
+from moodtide.operators.relational import distinct_times
 from moodtide.operators.scoring import score_posts, succeeded, unscored
-from moodtide.session import cached
+from moodtide.operators.tracks import TrackIndex
+from moodtide.session import cached, in_parallel
 from moodtide.sources.files import Location, write_once
-from moodtide.sources.maintenance import backfill_archive, quarantine
-from moodtide.sources.store import REJECTED, Store
+from moodtide.sources.maintenance import erase_posts, quarantine, without_withdrawn
+from moodtide.sources.store import REJECTED, STATE_PREFIX, WITHDRAWN, Store
+from moodtide.sources.tables import TableSpec
 from moodtide.sources.topics import Topic
-from moodtide.streaming.runner import CATCH_UP, Schedule, compact_when_due, start_batches, wait_for
+from moodtide.streaming.runner import (
+    CATCH_UP,
+    BatchWriter,
+    Schedule,
+    compact_when_due,
+    side,
+    side_by_side,
+    start_batches,
+    wait_for,
+)
+from moodtide.streaming.totals import MINUTE_KEY, SCORE_SUMS, plus_stored, score_sums, with_means
 
 TIME_MODES = ("event", "arrival", "processing")
 
+# The exact sums behind the history's rounded means, to which a late message is added.
+MINUTE_SUMS = TableSpec(
+    f"{STATE_PREFIX}minute_sums",
+    StructType([*(schemas.HISTORY[name] for name in (*MINUTE_KEY, "count")), *SCORE_SUMS]),
+    MINUTE_KEY,
+)
+
 
 def start_scoring(
     feed: DataFrame,
@@ -34,13 +58,14 @@ def start_scoring(
     """Publish one JSON message for each eligible post of the feed and each track that it matches.
 
     A post on which the model fails is skipped. If `failures` names a folder, it is kept there
-    with the error.
+    with the error. The tracks are indexed once, so changes to them take effect at the next start.
     """
+    index = TrackIndex.of(tracks).saved()
 
     def publish(posts: DataFrame, batch_id: int) -> None:
         producer = posts.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = f"{producer}-{batch_id}"
-        scored = score_posts(posts, tracks, model, strip_mentions)
+        scored = score_posts(posts, index, model, strip_mentions)
         if failures is None:
             topic.publish(encode(succeeded(scored)), batch)
             return
@@ -57,18 +82,17 @@ def start_storing(
     interval: int = clock.MINUTE,
     schedule: Schedule = CATCH_UP,
     time_mode: str = "event",
-) -> list[StreamingQuery]:
+    notices: DataFrame | None = None,
+) -> StreamingQuery:
     """Keep the history, the snapshot and the archive up to date from a stream of messages.
 
-    The archive has a query of its own. That one holds no state, so it also keeps the messages that
-    a watermark shuts out of the history, and it sets unusable messages aside for both.
+    Each message is read and parsed once, and unusable ones are set aside with a reason. With a
+    stream of deletion `notices`, withdrawn texts are erased as they come; their scores still count.
     """
     store.create()
+    writers = [make(store, interval, schedule) for make in (_history_writer, _text_writer)]
     messages = with_time(source, time_mode, interval)
-    return [
-        start_history(messages, store, interval, schedule),
-        start_archive(messages, store, interval, schedule),
-    ]
+    return _start_writers(messages, notices, writers, store, "storing", schedule)
 
 
 def run_both_services(
@@ -79,13 +103,21 @@ def run_both_services(
     store: Store,
     interval: int = clock.MINUTE,
     schedule: Schedule = CATCH_UP,
+    *,
+    strip_mentions: bool = False,
+    failures: str | None = None,
+    time_mode: str = "event",
+    notices: DataFrame | None = None,
 ) -> None:
     """Run from the raw feed to the stored tables, until stopped or, by default, until caught up."""
-    scoring = start_scoring(feed, tracks, model, topic, store.checkpoint("scoring"), schedule)
+    scoring = start_scoring(
+        feed, tracks, model, topic, store.checkpoint("scoring"), schedule, strip_mentions, failures
+    )
     try:
         if schedule.every is None:
             wait_for(scoring)
-        wait_for(scoring, *start_storing(topic.stream(store.spark), store, interval, schedule))
+        messages = topic.stream(store.spark)
+        wait_for(scoring, start_storing(messages, store, interval, schedule, time_mode, notices))
     finally:
         scoring.stop()
 
@@ -107,15 +139,79 @@ def with_time(messages: DataFrame, mode: str, interval: int = clock.MINUTE) -> D
 def start_history(
     messages: DataFrame, store: Store, interval: int = clock.MINUTE, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
-    """Upsert each bucket whenever it changes, and keep the snapshot equal to the newest bucket."""
-    snapshot = _SnapshotKeeper(store)
+    """The part of `start_storing` that keeps the history and the snapshot.
+
+    The two share their saved progress, because both continue the same sums.
+    """
+    write = _history_writer(store, interval, schedule)
+    return start_batches(messages, write, store.checkpoint("storing"), schedule)
+
+
+def start_archive(
+    messages: DataFrame,
+    store: Store,
+    interval: int = clock.MINUTE,
+    schedule: Schedule = CATCH_UP,
+    notices: DataFrame | None = None,
+) -> StreamingQuery:
+    """The part of `start_storing` that keeps texts: the archive and the quarantine."""
+    writers = [_text_writer(store, interval, schedule)]
+    return _start_writers(messages, notices, writers, store, "archive", schedule)
+
+
+def _start_writers(
+    messages: DataFrame,
+    notices: DataFrame | None,
+    writers: Sequence[BatchWriter],
+    store: Store,
+    name: str,
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Feed all `writers` from one decoded copy of each batch, after honouring its `notices`."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(for_storing(batch)) as decoded:
+            # Fill the cache first, or writers that start together might each read the log.
+            decoded.count()
+            in_parallel(batch.sparkSession, lambda writer: writer(decoded, batch_id), writers)
 
-    def write(minutes: DataFrame, batch_id: int) -> None:
-        compact_when_due(schedule, batch_id, store.history)
-        snapshot.follow(store.history.upsert(minutes))
+    def erase_and_write(batch: DataFrame, batch_id: int) -> None:
+        compact_when_due(schedule, batch_id, store.table(WITHDRAWN))
+        with cached(batch):
+            if not side(batch, "notice").isEmpty():
+                erase_posts(store, side(batch, "notice"))
+            write(side(batch, "message"), batch_id)
 
-    minutes = mean_scores(schedule.watermarked(for_history(messages)), interval)
-    return start_batches(minutes, write, store.checkpoint("history"), schedule)
+    if notices is None:
+        return start_batches(messages, write, store.checkpoint(name), schedule)
+    both = side_by_side(message=messages, notice=notices)
+    return start_batches(both, erase_and_write, store.checkpoint(name), schedule)
+
+
+def _history_writer(store: Store, interval: int, schedule: Schedule) -> BatchWriter:
+    sums, snapshot = store.table(MINUTE_SUMS), _SnapshotKeeper(store)
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        compact_when_due(schedule, batch_id, store.history, sums.before(batch_id))
+        with cached(score_sums(for_history(schedule.in_time(messages)), interval)) as increments:
+            if not (minutes := distinct_times(increments, "timestamp")):
+                return
+            totals = plus_stored(increments, sums.before(batch_id), minutes)
+            stored = sums.upsert_and_read(totals, batch_id)
+        snapshot.follow(store.history.upsert(with_means(stored)))
+
+    return write
+
+
+def _text_writer(store: Store, interval: int, schedule: Schedule) -> BatchWriter:
+    rejected = store.table(REJECTED)
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        compact_when_due(schedule, batch_id, store.archive, rejected)
+        store.archive.upsert(archive_rows(without_withdrawn(store, messages), interval))
+        quarantine(store, messages)
+
+    return write
 
 
 class _SnapshotKeeper:
@@ -132,9 +228,10 @@ class _SnapshotKeeper:
 
     def follow(self, version: int) -> None:
         """Replace the snapshot if the write of `version` touched the newest minute."""
+        recent = self._recent.listed()
         newest = (
-            self._recent.read_all_versions()
-            .where(F.col("day").isin(self._recent.days()[-1:]))
+            recent.read_all_versions()
+            .where(F.col("day").isin(recent.days()[-1:]))
             .groupBy("timestamp")
             .agg(F.min("_write").alias("first_write"), F.max("_version").alias("version"))
             .orderBy(F.desc("timestamp"))
@@ -142,18 +239,5 @@ class _SnapshotKeeper:
         )
         if newest and newest.version == version:
             self._recent = self._store.history.written_since(newest.first_write)
-            self._store.current.replace(self._recent.read_between("timestamp", newest.timestamp))
-
-
-def start_archive(
-    messages: DataFrame, store: Store, interval: int = clock.MINUTE, schedule: Schedule = CATCH_UP
-) -> StreamingQuery:
-    """Archive the text of every message, and quarantine unusable ones with a reason."""
-    rejected = store.table(REJECTED)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        compact_when_due(schedule, batch_id, store.archive, rejected)
-        backfill_archive(store, batch, interval)
-        quarantine(store, batch)
-
-    return start_batches(messages, write, store.checkpoint("archive"), schedule)
+            recent = recent.written_since(newest.first_write)
+            self._store.current.replace(recent.read_between("timestamp", newest.timestamp))

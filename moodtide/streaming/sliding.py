@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from moodtide import schemas
 from moodtide.functions import clock
-from moodtide.operators.buckets import per_window, score_summary
 from moodtide.operators.messages import for_history
+from moodtide.operators.relational import distinct_times
+from moodtide.session import cached
 from moodtide.sources.store import Store
 from moodtide.sources.tables import TableSpec
 from moodtide.streaming.runner import CATCH_UP, Schedule, compact_when_due, start_batches
-
+from moodtide.streaming.totals import SCORE_SUMS, plus_stored, score_sums, with_means
+
+WINDOW = schemas.record(
+    keyword=schemas.STRING,
+    window_end=schemas.LONG,
+    count=schemas.LONG,
+    sentiment=schemas.SCORE,
+    weighted=schemas.SCORE,
+)
 WINDOWS = TableSpec(
     "sliding_windows",
-    schemas.record(
-        keyword=schemas.STRING,
-        day=schemas.STRING,
-        window_end=schemas.LONG,
-        count=schemas.LONG,
-        sentiment=schemas.SCORE,
-        weighted=schemas.SCORE,
-    ),
+    StructType([*WINDOW, *SCORE_SUMS, schemas.HISTORY["day"]]),
     ("keyword", "day", "window_end"),
 )
 
@@ -37,10 +40,13 @@ def start_sliding_windows(
     """Keep the table `WINDOWS` up to date, the windows that are still open included."""
     table = store.table(WINDOWS)
 
-    def write(windows: DataFrame, batch_id: int) -> None:
-        compact_when_due(schedule, batch_id, table)
-        table.upsert(windows.withColumnRenamed("timestamp", "window_end"), batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        compact_when_due(schedule, batch_id, table.before(batch_id))
+        sums = score_sums(batch, length, slide).withColumnRenamed("timestamp", "window_end")
+        with cached(sums):
+            if ends := distinct_times(sums, "window_end"):
+                totals = plus_stored(sums, table.before(batch_id), ends, "window_end")
+                table.upsert(with_means(totals), batch_id)
 
-    decoded = schedule.watermarked(for_history(messages))
-    windows = per_window(decoded, *score_summary(), length=length, slide=slide)
-    return start_batches(windows, write, store.checkpoint(WINDOWS.name), schedule)
+    decoded = for_history(schedule.in_time(messages))
+    return start_batches(decoded, write, store.checkpoint(WINDOWS.name), schedule)

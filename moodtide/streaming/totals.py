@@ -1,26 +1,62 @@
-"""Running totals per keyword and minute that live in a table instead of in a stream's state."""
+"""Running totals that live in a table instead of in a stream's state."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide import schemas
+from moodtide.functions import clock
+from moodtide.functions.means import EXACT_TOTAL, exact, stored_score
+from moodtide.functions.scores import SCORES
+from moodtide.operators.buckets import per_window
 from moodtide.sources.tables import KeyedTable
 
 MINUTE_KEY = ("keyword", "day", "timestamp")
+# With `count`, all that is needed to continue the means of a window exactly.
+SCORE_SUMS = schemas.record(
+    sentiment_total=EXACT_TOTAL,
+    sentiment_count=schemas.LONG,
+    weighted_total=EXACT_TOTAL,
+    weighted_count=schemas.LONG,
+)
+
+
+def score_sums(
+    messages: DataFrame, length: int = clock.MINUTE, slide: int | None = None
+) -> DataFrame:
+    """The `count` and the `SCORE_SUMS` of decoded messages, per keyword and window."""
+    return per_window(
+        messages,
+        F.count("key").alias("count"),
+        *(F.sum(exact(score)).alias(f"{score}_total") for score in SCORES),
+        *(F.count(score).alias(f"{score}_count") for score in SCORES),
+        length=length,
+        slide=slide,
+    )
+
+
+def with_means(sums: DataFrame) -> DataFrame:
+    """Add both stored scores to rows of `SCORE_SUMS`."""
+    means = {score: stored_score(f"{score}_total", f"{score}_count") for score in SCORES}
+    return sums.withColumns(means)
 
 
-def plus_stored(increments: DataFrame, table: KeyedTable, span: tuple[int, int]) -> DataFrame:
-    """Add to each row of `increments` the totals that `table` holds for its minute.
+def plus_stored(
+    increments: DataFrame, table: KeyedTable, times: Collection[int], time: str = "timestamp"
+) -> DataFrame:
+    """Add to each row of `increments` the totals that `table` holds for its key.
 
-    All columns outside the key are summed. `span` is the range of the increments' timestamps, and
-    no other part of the table is read.
+    All columns outside the key are summed. `times` are the increments' values of the column `time`,
+    and no other part of the table is read.
     """
-    totals = [name for name in increments.columns if name not in MINUTE_KEY]
-    stored = table.read_between("timestamp", *span).join(increments, list(MINUTE_KEY), "left_semi")
+    key = list(table.spec.key)
+    stored = table.read_at(time, times).join(increments, key, "left_semi")
     return (
         stored.select(*increments.columns)
         .union(increments)
-        .groupBy(*MINUTE_KEY)
-        .agg(*(F.sum(name).alias(name) for name in totals))
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in increments.columns if name not in key))
     )

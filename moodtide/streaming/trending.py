@@ -11,15 +11,21 @@ from moodtide import schemas
 from moodtide.functions import clock
 from moodtide.functions.text import tag_set
 from moodtide.operators.hashtags import risers
-from moodtide.operators.relational import bounds
+from moodtide.operators.relational import distinct_times, is_one_of
 from moodtide.session import cached
-from moodtide.sources.store import Store
+from moodtide.sources.store import STATE_PREFIX, Store
 from moodtide.sources.tables import TableSpec
 from moodtide.streaming.runner import CATCH_UP, Schedule, compact_when_due, start_batches
+from moodtide.streaming.totals import plus_stored
 
 _COUNT = schemas.record(
     day=schemas.STRING, hour=schemas.LONG, tag=schemas.STRING, posts=schemas.LONG
 )
+SEEN_USES = TableSpec(
+    f"{STATE_PREFIX}tag_uses",
+    schemas.record(day=schemas.STRING, hour=schemas.LONG, tag=schemas.STRING, id=schemas.LONG),
+    ("hour", "tag", "id", "day"),
+)
 TAG_COUNTS = TableSpec("hourly_tags", _COUNT, ("hour", "tag", "day"))
 TRENDS = TableSpec(
     "trending_tags",
@@ -32,28 +38,25 @@ def start_trending(
     feed: DataFrame, store: Store, limit: int = 10, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:
     """Keep each hour's `limit` fastest rising tags in `TRENDS`. A post counts once per tag."""
-    counts, trends = store.table(TAG_COUNTS), store.table(TRENDS)
+    tables = seen, counts, trends = [store.table(spec) for spec in (SEEN_USES, TAG_COUNTS, TRENDS)]
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        compact_when_due(schedule, batch_id, counts, trends.before(batch_id))
-        with cached(changed):
-            if not (span := bounds(changed, "hour")):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        compact_when_due(schedule, batch_id, *(table.before(batch_id) for table in tables))
+        with cached(batch.distinct()) as uses:
+            if not (hours := distinct_times(uses, "hour")):
                 return
-            counts.upsert(changed, batch_id)
+            known = seen.before(batch_id).read_at("hour", hours)
+            with cached(uses.join(known, list(SEEN_USES.key), "left_anti")) as new:
+                gains = new.groupBy(*TAG_COUNTS.key).agg(F.count("*").alias("posts"))
+                counts.upsert(plus_stored(gains, counts.before(batch_id), hours, "hour"), batch_id)
+                seen.upsert(new, batch_id)
         # A changed count is also what the next hour is compared with.
-        first, last = span[0], span[1] + clock.HOUR
-        ranked = risers(counts.read_between("hour", first - clock.HOUR, last), limit)
-        stale = trends.before(batch_id).read_between("hour", first, last)
-        trends.supersede(stale, ranked.where(F.col("hour") >= first), batch_id)
-
-    uses = schedule.watermarked(feed).select(
-        "id", F.window("ts", "1 hour"), F.explode(tag_set("hashtags")).alias("tag")
-    )
-    hourly = (
-        uses.dropDuplicates()
-        .groupBy("window", "tag")
-        .agg(F.count("*").alias("posts"))
-        .select(F.unix_seconds("window.start").alias("hour"), "tag", "posts")
-        .withColumn("day", clock.day_key("hour"))
-    )
-    return start_batches(hourly, write, store.checkpoint(TRENDS.name), schedule)
+        redone = {hour + step for hour in hours for step in (0, clock.HOUR)}
+        compared = counts.read_at("hour", redone | {hour - clock.HOUR for hour in hours})
+        ranked = risers(compared, limit).where(is_one_of("hour", redone))
+        trends.supersede(trends.before(batch_id).read_at("hour", redone), ranked, batch_id)
+
+    hour = clock.floor_to(F.unix_seconds("ts"), clock.HOUR)
+    tag = F.explode(tag_set("hashtags"))
+    tagged = feed.select(clock.day_key(hour), hour, tag, "id").toDF(*SEEN_USES.schema.names)
+    return start_batches(tagged, write, store.checkpoint(TRENDS.name), schedule)

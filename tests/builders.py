@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from moodtide.functions import clock
 from moodtide.models.lexicon import MAX_INLINE_WORDS, Lexicon, LexiconModel
 from moodtide.sources.datasets import TABLES
+from moodtide.sources.store import Store
 
 MIDNIGHT = clock.epoch_seconds("2024-01-02 00:00:00")
 
@@ -32,6 +33,17 @@ MATRICES = {
 MODEL_TABLES = {
     "lexicon": [{"word": word, "weight": weight} for word, weight in WEIGHTS.items()],
     "class_probabilities": [{"total": total, "matrix": p} for total, p in MATRICES.items()],
+    "model_words": [
+        {"word": word, "tag": "ADJ" if word in WEIGHTS else "N", "lemma": word}
+        for word in (*WEIGHTS, "*")
+    ],
+    "model_rules": [
+        {"priority": priority, "left_tag": left, "right_tag": "N", "parent_tag": "P"}
+        for priority, left in enumerate(("ADJ", "N"))
+    ],
+    "model_vectors": [{"lemma": word, "vector": [WEIGHTS.get(word, 0.1)]} for word in (*WEIGHTS, "*")],
+    "model_units": [{"unit": 0, "bias": 0.1, "linear": [0.7, 0.4], "tensor": [[0, 0.3], [0.1, 0]]}],
+    "model_classes": [{"index": n, "bias": n % 3 / 4, "linear": [n - 2]} for n in range(5)],
 }
 
 _offsets = count()
@@ -93,7 +105,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
 
 
 def lexicon_model(spark: SparkSession, max_inline_words: int = MAX_INLINE_WORDS) -> LexiconModel:
-    lexicon, probabilities = (table(spark, name, rows) for name, rows in MODEL_TABLES.items())
+    names = "lexicon", "class_probabilities"
+    lexicon, probabilities = (table(spark, name, MODEL_TABLES[name]) for name in names)
     return LexiconModel(Lexicon(lexicon, max_inline_words), probabilities)
 
 
@@ -102,7 +115,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     selected = frame.select(*columns) if columns else frame
     return [
         tuple(str(value) if isinstance(value, Decimal) else value for value in row)
-        for row in selected.orderBy(*selected.columns).collect()
+        for row in selected.orderBy(*(f"`{name}`" for name in selected.columns)).collect()
     ]
 
 
@@ -114,6 +127,12 @@ def data_files(location: str, day: str = "*") -> set[Path]:
     return set(local_path(location).glob(f"day={day}/*/*.parquet"))
 
 
+def all_stored_values(store: Store) -> str:
+    """The content of every Parquet file under a store's folder, as one text."""
+    files = local_path(store.root).rglob("*.parquet")
+    return str([pq.ParquetFile(file).read().to_pylist() for file in files])
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a query, and return the physical plan that adaptive execution ended up with."""
     frame.collect()

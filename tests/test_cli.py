@@ -7,7 +7,7 @@ import json
 import pytest
 
 from moodtide.cli import main
-from tests.builders import at, rows_of, write_tables
+from tests.builders import at, minute, rows_of, table, write_tables
 
 # Posts that are made up for the tests.
 FEED = [
@@ -65,6 +65,36 @@ def test_the_services_run_apart_and_a_backfill_agrees(spark, tmp_path, scoring_o
     assert "2024-01-01 23:59:00" in printed[0] and "rejected_messages" in printed[0]
 
 
+def test_charts_lookups_and_hours_cover_a_store_with_retention(spark, store, tmp_path):
+    rows = [minute(-3000, "1", 4, "rain"), minute(0, "-1", 5, "rain"), minute(1, "2", 1, "a.b, c")]
+    store.history.load(table(spark, "keyword_history", rows))
+    options = ["--store", store.root, "--namespace", store.namespace]
+    main(["maintain", *options, "--minute-days", "2"])
+
+    def answer(*command):
+        main([*command, *options, "--output", f"{tmp_path}/{command[0]}-{command[1]}"])
+        return rows_of(spark.read.parquet(f"{tmp_path}/{command[0]}-{command[1]}"))
+
+    assert [row[2] for row in answer("report", "hours")] == [1, 4, 5]
+    assert answer("chart", "hours", "--keyword", "rain", "--keyword", "a.b, c") == [
+        ("2023123022", 1, 1, None, None),
+        ("2024010200", -1, -1, 2, 2),
+    ]
+    assert answer("chart", "minutes", "--keyword", "rain")[0] == ("2024-01-02 00:00:00", -1, -1)
+    assert [row[5] for row in answer("lookup", "rain", "2024-01-02", "2024-01-03")] == [5]
+
+
+def test_the_combined_service_takes_the_options_of_both(spark, tmp_path, scoring_options, capsys):
+    mention = {**FEED[0], "text": "@awful tea", "lang": "en", "is_retweet": False}
+    (tmp_path / "feed" / "posts.json").write_text(json.dumps(mention))
+    store = ["--store", f"{tmp_path}/store", "--namespace", "with_options"]
+    options = ["--time", "processing", "--strip-mentions", "--failures", f"{tmp_path}/failures"]
+    main(["run", *scoring_options, "--topics", f"{tmp_path}/topics", *store, *options])
+    main(["sql", "SELECT concat(day > '20240102', ' ', sentiment) FROM keywords", *store])
+    assert "true 0.000" in capsys.readouterr().out
+    assert (tmp_path / "failures").exists()
+
+
 def test_a_job_runs_by_name(spark, odd_dir, tmp_path):
     main(["job", "lexicon_evaluation", odd_dir, "--output", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 25

@@ -1,18 +1,21 @@
 from __future__ import annotations
 
 import json
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodtide import schemas
+from moodtide.models.base import with_matrices
 from moodtide.models.custom import PythonModel
 from moodtide.models.lexicon import MAX_INLINE_WORDS, Lexicon, LexiconModel
 from moodtide.operators import messages, scoring
 from moodtide.operators.posts import eligible
 from moodtide.operators.tracks import track_table
-from moodtide.plans.posts.scores import sentence_scores
+from moodtide.plans.posts.scores import custom_model_scoring, sentence_scores
 from moodtide.sources.datasets import read_table
-from tests.builders import MATRICES, MODEL_TABLES, lexicon_model, post, rows_of, table
+from tests.builders import MATRICES, MODEL_TABLES, lexicon_model, post, rows_of, table, write_tables
 from tests.comparison import assert_same_table, expected_from
 
 WORKED_EXAMPLES = [
@@ -96,3 +99,24 @@ def test_decoding_undoes_encoding(spark, odd_dir):
     fields = schemas.SCORED_POST.names
     decoded = messages.decode(messages.encode(scored), *fields)
     assert rows_of(decoded, *fields) == rows_of(scored, *fields) != []
+
+
+def test_a_post_on_five_tracks_is_scored_once_and_one_on_none_is_not_scored(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<array<double>>")
+    def counting(sentences):
+        calls.add(1)
+        return [[0.0, 0.0, 1.0, 0.0, 0.0]] * len(sentences)
+
+    model = SimpleNamespace(predict=lambda rows: with_matrices(rows, counting("sentence_texts")))
+    posts = table(spark, "posts", [post(1, "a b c d e"), post(2, "untracked")])
+    scored = scoring.succeeded(scoring.score_posts(posts, track_table(spark, "abcde"), model))
+    assert sorted(row.keyword for row in scored.collect()) == list("abcde")
+    assert calls.value == 1
+
+
+def test_the_example_model_takes_a_lexicon_of_any_size(spark, tmp_path):
+    lexicon = [{"word": f"w{number}", "weight": 2} for number in range(20_000)]
+    folder = write_tables(tmp_path, {"lexicon": lexicon, "posts": [post(1, "w0 w19999 w19999")]})
+    assert rows_of(custom_model_scoring(spark, folder)) == [(1, "ok", 1.0, 0.75)]

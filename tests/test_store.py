@@ -5,12 +5,14 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from moodtide.operators import reports
-from moodtide.sources import maintenance
+from moodtide.operators import buckets, reports
+from moodtide.sources import maintenance, tables
 from moodtide.sources.store import Store
 from tests.builders import (
     MIDNIGHT,
+    all_stored_values,
     at,
     data_files,
     local_path,
@@ -80,11 +82,64 @@ def test_a_repeated_backfill_changes_nothing(spark, store):
     assert backfill() == first
 
 
-def test_the_archive_keeps_the_last_arrival_whatever_the_order_of_writes(spark, store):
+def test_the_archive_keeps_the_last_arrival_unless_a_backfill_replaces_it(spark, store):
+    def log(delay):
+        return table(spark, "messages", [message(1, 0, delay=delay, text=f"after {delay}")])
+
     for delay in (5, 9, 7):
-        log = table(spark, "messages", [message(1, 0, delay=delay, text=f"after {delay}")])
-        maintenance.backfill_archive(store, log)
+        store.archive.upsert(buckets.archive_rows(log(delay)))
     assert rows_of(store.archive.read(), "text") == [("after 9",)]
+    maintenance.backfill_archive(store, log(3))
+    assert rows_of(store.archive.read(), "text") == [("after 3",)]
+
+
+def test_a_failed_replace_never_empties_the_snapshot(spark, store, history, monkeypatch):
+    store.current.replace(history(minute(0, keyword="old")))
+    failing = history(minute(0)).withColumn("keyword", F.raise_error("power cut"))
+    with pytest.raises(Exception, match="power cut"):
+        store.current.replace(failing)
+    assert rows_of(store.current.read(), "keyword") == [("old",)]
+
+    def crash_once_the_table_is_cleared(writer, name, overwrite):
+        spark.sql(f"INSERT OVERWRITE {name} SELECT raise_error('power cut'), 0, 0, 0")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "insertInto", crash_once_the_table_is_cleared)
+        with pytest.raises(Exception, match="power cut"):
+            store.current.replace(history(minute(0, keyword="saved")))
+    assert rows_of(store.current.read(), "keyword") == [("saved",)]
+    store.current.replace(history(minute(0, keyword="new")))
+    assert rows_of(store.current.read(), "keyword") == [("new",)]
+
+
+def test_no_file_keeps_a_withdrawn_text_after_an_interrupted_rewrite(spark, store, monkeypatch):
+    log = table(spark, "messages", [message(1, 0, 9, text="withdrawn"), message(2, 0, 9)])
+    maintenance.backfill_archive(store, log)
+    maintenance.quarantine(store, log)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "in_parallel", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.archive.rewrite(["20240102"])
+    assert all_stored_values(store).count("withdrawn") == 3
+
+    maintenance.erase_posts(store, table(spark, "deletion_notices", [{"post_id": 1, "ts": at(0)}]))
+    maintenance.backfill_archive(store, log)
+    assert "withdrawn" not in all_stored_values(store)
+    assert rows_of(store.archive.read(), "id") == [(2,)]
+    assert rows_of(maintenance.quarantine(store, log).read(), "key") == [("2",)]
+
+
+def test_a_backfill_into_a_downsampled_hour_counts_exactly_once(store, history):
+    store.history.load(history(minute(-2 * DAY, "1", 4), minute(0, "0", 5)))
+    maintenance.downsample(store)
+    expected = [("2023123100", 104, 4 / 104, "hour"), ("2024010200", 5, 0, "minute")]
+    report = "SELECT datetime, count, sentiment, grain FROM keyword_hours"
+    for _ in range(2):
+        store.history.upsert(history(minute(-2 * DAY + 1, None, 100)))
+        assert rows_of(store.sql(report)) == expected
+        maintenance.downsample(store)
+        assert rows_of(store.sql(report)) == expected
+    assert volumes(store) == {0: 5}
 
 
 def test_numbered_batches_win_by_number_even_after_compaction(store, history):

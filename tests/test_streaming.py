@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,9 +17,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.functions import clock
 from moodtide.models.custom import PythonModel
-from moodtide.operators.tracks import track_table
+from moodtide.operators.tracks import TrackIndex, track_table
 from moodtide.plans.registry import all_jobs
 from moodtide.sources.datasets import TABLES, read_table
+from moodtide.sources.feed import stream_posts
 from moodtide.sources.store import REJECTED
 from moodtide.sources.topics import FolderTopic
 from moodtide.streaming import (
@@ -30,10 +33,10 @@ from moodtide.streaming import (
     sliding,
     trending,
 )
-from moodtide.streaming.runner import STATE_SETTINGS, Schedule, wait_for
+from moodtide.streaming.runner import Schedule, wait_for
 from tests.builders import (
-    MATRICES,
     MIDNIGHT,
+    all_stored_values,
     arrow_table,
     at,
     data_files,
@@ -100,7 +103,9 @@ def rough_ride(odd_dir, monkeypatch) -> Callable:
             patch.setattr(DataStreamWriter, "foreachBatch", crashing)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 wait_for(start(inbox.stream))
-        wait_for(start(inbox.stream))
+        retry = start(inbox.stream)
+        wait_for(retry)
+        assert not retry.lastProgress.stateOperators
 
     return deliver
 
@@ -118,10 +123,10 @@ def matches_job(odd_dir) -> Callable:
 @pytest.mark.parametrize(
     ("start", "read", "job"),
     [
-        (services.start_history, lambda store: store.history.read(), "stream_sentiment_store"),
+        (services.start_storing, lambda store: store.history.read(), "stream_sentiment_store"),
         (services.start_history, lambda store: store.current.read(), "stream_current_snapshot"),
         (services.start_archive, lambda store: store.archive.read(), "stream_text_archive"),
-        (services.start_archive, lambda store: store.table(REJECTED).read(), "rejected_messages"),
+        (services.start_storing, lambda store: store.table(REJECTED).read(), "rejected_messages"),
         (closing.start_closing_history, closing.read_with_late_counts, "stream_late_messages"),
         (
             resends.start_history_without_resends,
@@ -160,14 +165,46 @@ def test_scoring_publishes_each_message_once(spark, odd_dir, store, feed, rough_
     assert not store.current.read().isEmpty()
 
 
-def test_answers_meet_their_posts_in_any_order(spark, odd_dir, tmp_path, feed, matches_job):
-    answers = Inbox(spark, tmp_path, "post_predictions")
-    target = str(tmp_path / "target")
-    for posts, predicted in zip(feed.shuffled_parts(odd_dir), answers.shuffled_parts(odd_dir)):
-        feed.add(*posts)
-        answers.add(*predicted)
-        wait_for(predictions.start_answer_join(feed.stream, answers.stream, target))
-    matches_job(predictions.read_answered(spark, target), "stream_join_predictions")
+def test_answers_meet_their_posts_in_any_order(spark, odd_dir, store, feed, rough_ride, matches_job):
+    answers = Inbox(spark, feed.folder.parent, "post_predictions")
+    parts = answers.shuffled_parts(odd_dir)
+
+    def start(posts):
+        if parts:
+            answers.add(*parts.pop())
+        return predictions.start_answer_join(posts, answers.stream, store, schedule=ALWAYS_COMPACT)
+
+    rough_ride(feed, start)
+    matches_job(predictions.read_answered(store), "stream_join_predictions")
+
+
+def test_a_withdrawn_text_is_erased_and_never_comes_back(spark, store, tmp_path, log):
+    notices = Inbox(spark, tmp_path, "deletion_notices")
+
+    def archived_after(*keys):
+        log.add(*(message(key, 0, 9, text=f"secret {key}") for key in keys))
+        wait_for(services.start_storing(log.stream, store, notices=notices.stream))
+        return [post_id for (post_id,) in rows_of(store.archive.read(), "id")]
+
+    assert archived_after(1, 2) == [1, 2]
+    notices.add({"post_id": 1, "ts": at(0)}, {"post_id": 3, "ts": at(-9 * clock.DAY)})
+    assert archived_after(4) == [2, 4]
+    assert archived_after(1, 3) == [2, 4]
+    assert set(re.findall(r"secret (\d)", all_stored_values(store))) == {"2", "4"}
+
+
+def test_a_backlog_drains_in_bounded_batches_with_one_track_index(spark, store, feed, monkeypatch):
+    for number in range(3):
+        feed.add(post(number, "good tea"))
+    topic = FolderTopic(str(feed.folder.parent), batch_bytes=1)
+    posts = stream_posts(spark, str(feed.folder), "parquet", batch_bytes=1)
+    monkeypatch.setattr(TrackIndex, "of", Mock(wraps=TrackIndex.of))
+    tracks, checkpoint = track_table(spark, ["tea"]), store.checkpoint("scoring")
+    wait_for(scoring := services.start_scoring(posts, tracks, lexicon_model(spark), topic, checkpoint))
+    wait_for(storing := services.start_storing(topic.stream(spark), store))
+    assert scoring.lastProgress.batchId == 2 <= storing.lastProgress.batchId
+    assert TrackIndex.of.call_count == 1
+    assert rows_of(store.history.read(), "count", "sentiment") == [(3, "0.500")]
 
 
 def test_a_post_that_fails_is_set_aside_and_the_stream_goes_on(spark, tmp_path, feed):
@@ -197,9 +234,9 @@ def test_only_the_newest_minute_changes_the_snapshot(spark, store, log):
     assert snapshot_after(message(5, 60, keyword="rain")) == [("rain", 1)]
 
 
-def test_a_restart_reads_only_what_is_new(spark, store, log):
+def test_each_message_is_read_once_and_a_restart_reads_only_what_is_new(spark, store, log):
     def rows_read():
-        query = services.start_history(log.stream, store)
+        query = services.start_storing(log.stream, store)
         wait_for(query)
         return sum(progress.numInputRows for progress in query.recentProgress)
 
@@ -211,44 +248,38 @@ def test_a_restart_reads_only_what_is_new(spark, store, log):
     assert rows_read() == 0
     assert data_files(store.history.location) == files
     assert rows_of(store.history.read(), "count") == [(3,)]
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_a_watermark_bounds_the_state_but_not_the_archive(store, log):
-    for rows in ([message(1, 10)], [message(2, 600)], [message(3, 30), message(4, 610)]):
-        log.add(*rows)
-        history, archive = services.start_storing(log.stream, store, 60, Schedule(lateness=120))
-        wait_for(history, archive)
+def test_lateness_keeps_a_message_out_of_the_history_but_not_the_archive(store, log):
+    log.add(message(1, 10, delay=120), message(2, 600), message(3, 30, delay=121), message(4, 610))
+    wait_for(services.start_storing(log.stream, store, 60, Schedule(lateness=120)))
     assert rows_of(store.history.read(), "timestamp", "count") == [
         (MIDNIGHT + 60, 1),
         (MIDNIGHT + 660, 2),
     ]
-    assert history.lastProgress.stateOperators[0].numRowsTotal == 1
     assert rows_of(store.current.read(), "count") == [(2,)]
     assert store.archive.read().count() == 4
 
 
-def test_a_watermark_bounds_the_state_of_the_feed_streams(spark, store, tmp_path, feed):
-    answers = Inbox(spark, tmp_path, "post_predictions")
-    schedule, target = Schedule(lateness=60), str(tmp_path / "target")
-    for number, seconds in enumerate((1800, 5 * clock.HOUR + 1800)):
-        feed.add(post(number, "tea", seconds, hashtags=["tea"]))
-        answers.add({"post_id": number, "scored_at": at(seconds), "matrices": [MATRICES[0]]})
-        trends = trending.start_trending(feed.stream, store, schedule=schedule)
-        join = predictions.start_answer_join(
-            feed.stream, answers.stream, target, salts=1, schedule=schedule
-        )
-        wait_for(trends, join)
-    assert [state.numRowsTotal for state in trends.lastProgress.stateOperators] == [1, 1]
-    assert [state.numRowsTotal for state in join.lastProgress.stateOperators] == [2]
-    assert store.table(trending.TRENDS).read().count() == 2
-    assert predictions.read_answered(spark, target).count() == 2
+def test_a_message_that_is_days_late_counts_and_rereads_only_its_own_day(store, log):
+    log.add(*(message(day, day * clock.DAY, 1.0) for day in range(3)))
+    wait_for(services.start_history(log.stream, store))
+    # Reading the day between would now fail.
+    for file in data_files(store.table(services.MINUTE_SUMS).location, "20240103"):
+        file.write_text("unreadable")
+    log.add(message(7, 0, 0.0, delay=2 * clock.DAY), message(8, 2 * clock.DAY, 2.0))
+    wait_for(services.start_history(log.stream, store))
+    assert rows_of(store.history.read(), "day", "count", "sentiment") == [
+        ("20240102", 2, "0.500"),
+        ("20240103", 1, "1.000"),
+        ("20240104", 2, "1.500"),
+    ]
 
 
 def test_processing_time_puts_a_backlog_in_one_bucket(store, log):
     log.add(message(1, 0), message(2, 5000), message(3, None))
     started = time.time()
-    wait_for(*services.start_storing(log.stream, store, time_mode="processing"))
+    wait_for(services.start_storing(log.stream, store, time_mode="processing"))
     ((timestamp, count),) = rows_of(store.history.read(), "timestamp", "count")
     assert count == store.archive.read().count() == 3
     assert started - clock.MINUTE < timestamp <= time.time()
