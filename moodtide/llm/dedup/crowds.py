@@ -4,63 +4,86 @@ It is a prefix filter with positions (Xiao et al., WWW 2008). With the shingles
 from rare to frequent, two similar sets must have their first common shingle early in both. Shared
 boilerplate comes last and so pairs nothing up. Documents that are known to be connected are handled
 as one, so a large group of near copies makes no pairs within itself.
+
+An outsider needs only one link to join a group. So it first meets just one document per shingle,
+and only an outsider that is left after that meets all that could match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.operators.relational import skew_join
-from moodtide.session import materialize
 
 
-def pairs_across_components(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Every pair `a`, `b` of `sets` in different components that could be `percent` similar."""
-    prefixes = materialize(_prefixes(sets, roots, percent), "prefixes")
-    # The smaller set of a pair must be able to reach a set of its own size.
-    smaller = prefixes.where(F.col("reach") >= F.col("size")).toDF(
-        "shingle", "b", "b_root", "b_size", "b_reach"
+def set_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """For each `id`, the shingles that could be the first in common with a `percent` similar set.
+
+    Each has a `reach`: the size of the largest set for which the shingles from there on suffice.
+    """
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    occurrences = sized.select("id", "size", F.explode("shingles").alias("shingle"))
+    frequencies = occurrences.groupBy("shingle").count().where(F.col("count") > 1)
+    frequent_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
+
+    def entry(shingle: Column, place: Column) -> Column:
+        most_in_common = place.cast("long") + 1
+        reach = F.floor(most_in_common * (100 + percent) / percent) - F.col("size")
+        is_early = 100 * most_in_common >= percent * F.col("size")
+        return F.when(is_early, F.struct(shingle.alias("shingle"), reach.alias("reach")))
+
+    return (
+        skew_join(occurrences, frequencies, ["shingle"])
+        .groupBy("id", "size")
+        .agg(frequent_first["shingle"].alias("shared"))
+        .where(100 * F.size("shared").cast("long") >= percent * F.col("size"))
+        .select("id", "size", F.array_compact(F.transform("shared", entry)).alias("prefix"))
+    )
+
+
+def likeliest_pairs(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Those of `all_pairs` in which `b` has the greatest reach of all sets with some shingle."""
+    entries = _entries(prefixes, roots)
+    smaller = _as_smaller(entries)
+    member = F.struct(*smaller.drop("shingle").columns)
+    hubs = smaller.groupBy("shingle").agg(
+        F.max_by(member, F.struct("b_reach", F.bitwise_not("b"))).alias("hub")
     )
+    return _distinct_pairs(skew_join(entries, hubs.select("shingle", "hub.*"), ["shingle"]))
+
+
+def all_pairs(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Every pair `a`, `b` of sets in different components that the filter cannot rule out."""
+    entries = _entries(prefixes, roots)
+    smaller = _as_smaller(entries)
     components = smaller.groupBy("shingle", "b_root").agg(
         F.min("b_size").alias("b_size"), F.max("b_reach").alias("b_reach")
     )
-    could_match = (
-        (F.col("root") != F.col("b_root"))
-        & (F.col("b_size") <= F.least("size", "reach"))
-        & (F.col("size") <= F.col("b_reach"))
-    )
-    suitors = skew_join(prefixes, components, ["shingle"]).where(could_match)
+    suitors = skew_join(entries, components, ["shingle"]).where(_could_match())
     pairs = skew_join(suitors.drop("b_size", "b_reach"), smaller, ["shingle", "b_root"])
     is_ordered = (F.col("b_size") < F.col("size")) | (F.col("b") < F.col("id"))
-    return pairs.where(could_match & is_ordered).select(F.col("id").alias("a"), "b").distinct()
+    return _distinct_pairs(pairs.where(is_ordered))
 
 
-def _prefixes(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The shingles that could be the first which a set has in common with a similar one.
+def _entries(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = prefixes.join(roots.withColumnRenamed("node", "id"), "id", "left")
+    return rooted.select("id", F.coalesce("root", "id").alias("root"), "size", F.inline("prefix"))
 
-    `reach` is the size of the largest set for which the shingles from there on would suffice.
-    """
-    occurrences = sets.select(
-        "id", F.size("shingles").cast("long").alias("size"), "shingles"
-    ).select("id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = occurrences.groupBy("shingle").count().where(F.col("count") > 1)
-    frequent_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
-    ordered = (
-        skew_join(occurrences, frequencies, ["shingle"])
-        .groupBy("id", "size")
-        .agg(frequent_first["shingle"].alias("shared"))
-        .join(roots.withColumnRenamed("node", "id"), "id", "left")
-    )
-    most_in_common = F.col("pos").cast("long") + 1
+
+def _as_smaller(entries: DataFrame) -> DataFrame:
+    """The smaller set of a pair must be able to reach a set of its own size."""
+    reaching = entries.where(F.col("reach") >= F.col("size"))
+    return reaching.toDF("b", "b_root", "b_size", "shingle", "b_reach")
+
+
+def _distinct_pairs(joined: DataFrame) -> DataFrame:
+    return joined.where(_could_match()).select(F.col("id").alias("a"), "b").distinct()
+
+
+def _could_match() -> Column:
     return (
-        ordered.select("id", "root", "size", F.posexplode("shared"))
-        .where(100 * most_in_common >= percent * F.col("size"))
-        .select(
-            F.col("col").alias("shingle"),
-            "id",
-            F.coalesce("root", "id").alias("root"),
-            "size",
-            (F.floor(most_in_common * (100 + percent) / percent) - F.col("size")).alias("reach"),
-        )
+        (F.col("root") != F.col("b_root"))
+        & (F.col("b_size") <= F.least("size", "reach"))
+        & (F.col("size") <= F.col("b_reach"))
     )

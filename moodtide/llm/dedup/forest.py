@@ -21,40 +21,33 @@ from moodtide.operators.relational import skew_join
 SPARSE_REGION = 8
 # Larger regions are sorted in cells of about this many, so no task gets a whole crowd.
 _CELL_ROWS = 256
-_CLOSEST_IN_CROWDS = 2
+_CLOSEST_IN_CROWDS = 3
 
 
 def forest_neighbours(sketches: DataFrame, percent: int) -> DataFrame:
     """From `id`, `size` and `signature`: the `partners` of each `id`, and whether it `is_crowded`.
 
     A document that is in no crowded region lists everyone it shares a region with, unless their
-    sizes alone rule out a similarity of `percent`. The others list their closest neighbours and the
-    smallest document around them, which is the likeliest link if the crowd shares boilerplate. So
-    the only pairs left out are those of two crowded documents. Lone documents get no row.
+    sizes alone rule out a similarity of `percent`. The others list their few closest neighbours.
+    So the only pairs left out are those of two crowded documents. Lone documents get no row.
     """
-    members = _members_of_shared_regions(sketches)
-    cell = Window.partitionBy("region", "cell")
-    nearby = cell.orderBy("tail", "id").rowsBetween(1 - SPARSE_REGION, SPARSE_REGION - 1)
-    seen = members.withColumns(
-        {
-            "nearby": F.collect_list(F.struct("id", "size", "tail")).over(nearby),
-            "smallest": F.min(F.struct("size", "id")).over(cell),
-        }
-    )
-    is_crowded = F.col("is_crowded")
-    per_tree = seen.select(
-        "id", "is_crowded", "smallest", _narrowed(_ranked(F.col("nearby"), percent)).alias("ranked")
-    )
-    per_document = per_tree.groupBy("id").agg(
-        F.max(is_crowded).alias("is_crowded"),
-        F.min(F.when(is_crowded, F.col("smallest")))["id"].alias("smallest"),
-        F.flatten(F.collect_list("ranked")).alias("ranked"),
+    in_order = Window.partitionBy("region", "cell").orderBy("tail", "id")
+    nearby = F.collect_list(F.struct("id", "size", "tail")).over(
+        in_order.rowsBetween(1 - SPARSE_REGION, SPARSE_REGION - 1)
     )
     closest_first = F.array_distinct(F.sort_array("ranked")["id"])
-    partners = F.array_union(_narrowed(closest_first), F.array("smallest"))
-    return per_document.select(
-        "id", "is_crowded", F.filter(partners, lambda other: other != F.col("id")).alias("partners")
-    ).where(is_crowded | (F.size("ranked") > 0))
+    return (
+        _members_of_shared_regions(sketches)
+        .withColumn("nearby", nearby)
+        .withColumn("ranked", _narrowed(_ranked(F.col("nearby"), percent)))
+        .groupBy("id")
+        .agg(
+            F.max("is_crowded").alias("is_crowded"),
+            F.flatten(F.collect_list("ranked")).alias("ranked"),
+        )
+        .where(F.col("is_crowded") | (F.size("ranked") > 0))
+        .select("id", "is_crowded", _narrowed(closest_first).alias("partners"))
+    )
 
 
 def _members_of_shared_regions(sketches: DataFrame) -> DataFrame:
@@ -87,11 +80,7 @@ def _ranked(nearby: Column, percent: int) -> Column:
             (F.shiftrightunsigned(difference, symbol * SYMBOL_BITS) != 0).cast("int")
             for symbol in range(SYMBOLS_PER_LONG)
         )
-        return F.struct(
-            symbols_after_prefix.alias("distance"),
-            other["size"].alias("size"),
-            other["id"].alias("id"),
-        )
+        return F.struct(symbols_after_prefix.alias("distance"), other["id"].alias("id"))
 
     return F.sort_array(F.transform(F.filter(nearby, could_match), with_distance))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.dedup.crowds import pairs_across_components
+from moodtide.llm.dedup import crowds
 from moodtide.llm.dedup.forest import forest_neighbours
 from moodtide.llm.dedup.sketches import Shingler
 from moodtide.operators.components import connected_components
@@ -105,10 +105,15 @@ def _components(texts: DataFrame, sketches: DataFrame, shingler: Shingler, perce
     sets = materialize(chosen.select("id", "is_crowded", shingles), "shingles")
 
     roots = connected_components(_confirmed(_proposed_pairs(neighbours), sets, percent))
-    hidden = materialize(pairs_across_components(sets.where("is_crowded"), roots, percent), "pairs")
-    if hidden.isEmpty():
-        return roots
-    return connected_components(roots.toDF("a", "b").union(_confirmed(hidden, sets, percent)))
+    prefixes = materialize(crowds.set_prefixes(sets.where("is_crowded"), percent), "prefixes")
+    for find_pairs in (crowds.likeliest_pairs, crowds.all_pairs):
+        pairs = materialize(find_pairs(prefixes, roots), "pairs")
+        if pairs.isEmpty():
+            break
+        links = materialize(_confirmed(pairs, sets, percent), "links")
+        if not links.isEmpty():
+            roots = connected_components(roots.toDF("a", "b").union(links))
+    return roots
 
 
 def _proposed_pairs(neighbours: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 from random import Random
 
 from moodtide.llm import jobs
-from moodtide.llm.dedup.crowds import pairs_across_components
+from moodtide.llm.dedup.crowds import all_pairs, set_prefixes
 from moodtide.llm.dedup.forest import forest_neighbours
 from moodtide.llm.dedup.groups import drop_near_duplicates, near_duplicate_groups
 from moodtide.llm.dedup.sketches import Shingler
@@ -76,7 +76,7 @@ def test_the_exact_filter_keeps_every_similar_pair_but_none_within_a_component(s
     sets = {doc_id: random.sample(range(14), random.randint(1, 12)) for doc_id in range(150)}
     roots = spark.createDataFrame([(node, 0) for node in range(1, 50)], "node long, root long")
     frame = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
-    found = {tuple(sorted(pair)) for pair in pairs_across_components(frame, roots, 75).collect()}
+    found = {tuple(sorted(pair)) for pair in all_pairs(set_prefixes(frame, 75), roots).collect()}
     assert found >= {(a, b) for a, b in similar_pairs(sets) if b >= 50}
     assert all(b >= 50 for _, b in found)
 
