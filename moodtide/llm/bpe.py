@@ -199,7 +199,9 @@ class _OffsetTable:
         self._lists_names = settings["decoder"] is None
         spell = (lambda name: f"{name} ".encode()) if self._lists_names else token_bytes
         # The last entry is empty, and stands for every id beyond the vocabulary.
-        entries = [spell(names[token]) if token in names else b"" for token in range(max(names) + 2)]
+        entries = [
+            spell(names[token]) if token in names else b"" for token in range(max(names) + 2)
+        ]
         self._buffer = np.frombuffer(b"".join(entries), np.uint8)
         self._lengths = np.array([len(entry) for entry in entries])
         self._ends = np.cumsum(self._lengths)

@@ -2,8 +2,8 @@
 
 Each tree sorts the documents by a different run of eight signature symbols. The first four name a
 *region*, and only documents in the same region are compared. How deep a document looks depends on
-its region: in a sparse one all members are candidates, and in a *crowded* one only the neighbours in
-the sorted order with which it shares the longest prefix.
+its region: in a sparse one all members are candidates, and in a *crowded* one only the neighbours
+in the sorted order with which it shares the longest prefix.
 
 Two sets of similarity `s` share no region with probability `(1 - s**4) ** trees`. For 32 trees that
 is five in a million at 0.75, and five in a hundred million at 0.8.

@@ -95,7 +95,9 @@ def _sketches(texts: DataFrame, shingler: Shingler) -> DataFrame:
     )
 
 
-def _components(texts: DataFrame, sketches: DataFrame, shingler: Shingler, percent: int) -> DataFrame:
+def _components(
+    texts: DataFrame, sketches: DataFrame, shingler: Shingler, percent: int
+) -> DataFrame:
     """The `root` of each `node` among documents whose sets all differ."""
     neighbours = materialize(forest_neighbours(sketches, percent), "neighbours")
     # Only documents with a candidate need their full sets.

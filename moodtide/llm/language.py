@@ -68,7 +68,9 @@ class LanguageFilters:
             whole_text(text_column).alias("text"),
         ).where(F.isnotnull("lang"))
         partial = labelled.mapInArrow(_count_grams, "lang string, gram long, count long")
-        counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("n")), "grams")
+        counts = materialize(
+            partial.groupBy("lang", "gram").agg(F.sum("count").alias("n")), "grams"
+        )
         totals = counts.groupBy("lang").sum("n").orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} different values")

@@ -52,9 +52,9 @@ def scan_licenses(
     lower-cased. A template matches if its key phrases are there and its rare words are, to at least
     `min_coverage` by weight, within `drift` words of where they belong.
 
-    Returns `doc_id`, `n_words`, the sorted `labels` of all matches and the best coverage as `score`.
-    For `base_phrases` alone it also returns `base_labels`, the number of places `n_base`, and the
-    first and last of them, counted in words from 0, as `first_word` and `last_word`.
+    Returns `doc_id`, `n_words`, the sorted `labels` of all matches and the best coverage as
+    `score`. For `base_phrases` alone it also returns `base_labels`, the number of places `n_base`,
+    and the first and last of them, counted in words from 0, as `first_word` and `last_word`.
 
     A null or empty text has no words, no labels, null places and the score 0. Texts of any length
     are scanned whole. Rows equal in id and text give one row; a null id is an id like any other.

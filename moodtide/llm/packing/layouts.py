@@ -89,7 +89,7 @@ def _substitute(
 def _finish(
     layouts: Counter[Layout], pieces: Counter[int], capacity: int, max_gap: int
 ) -> Counter[Layout]:
-    """Best-fit `pieces` and those of the sequences that have more than `max_gap` tokens to spare."""
+    """Best-fit `pieces` and those of the sequences with over `max_gap` tokens to spare."""
     tight, pieces = layouts.copy(), pieces.copy()
     for layout, count in layouts.items():
         if capacity - sum(layout) > max_gap:

@@ -83,7 +83,10 @@ def _as_tiktoken(settings: dict) -> tiktoken.Encoding | None:
         settings["normalizer"],
         splitter.get("add_prefix_space"),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
-        *(t[flag] for t in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
+        *(
+            t[flag]
+            for t in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")
+        ),
     ]
     kind = model["type"], splitter.get("type"), splitter.get("use_regex", True)
     if kind != ("BPE", "ByteLevel", True) or any(extras):
@@ -92,7 +95,9 @@ def _as_tiktoken(settings: dict) -> tiktoken.Encoding | None:
     if merged != sorted(set(merged)):
         return None
     special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-    ranks = {token_bytes(name): rank for name, rank in model["vocab"].items() if name not in special}
+    ranks = {
+        token_bytes(name): rank for name, rank in model["vocab"].items() if name not in special
+    }
     return tiktoken.Encoding(
         "corpus", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special
     )

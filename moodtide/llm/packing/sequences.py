@@ -1,7 +1,8 @@
 """Give every piece its sequence and its place there.
 
-Only the histogram of lengths, of at most `capacity` rows, leaves the cluster. The plan comes back as
-a table of slots, and each piece finds its own by its length and its number among equally long ones.
+Only the histogram of lengths, of at most `capacity` rows, leaves the cluster. The plan comes back
+as a table of slots, and each piece finds its own by its length and its number among equally long
+ones.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces with their `ids`: each sequence's `ids` and the `offsets` of its pieces."""
+    """From packed pieces with `ids`: each sequence's `ids` and the `offsets` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

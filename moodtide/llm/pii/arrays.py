@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Inside a lambda, Spark would redo it per element."""
+    """`body(value)` with `value` computed once. In a lambda, Spark redoes it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -19,7 +19,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def step(partial: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
         return F.transform(
-            partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - stride), F.lit(0)))
+            partial,
+            lambda value,
+            at: combine(value, F.coalesce(F.get(partial, at - stride), F.lit(0))),
         )
 
     def scan(bound: Column) -> Column:

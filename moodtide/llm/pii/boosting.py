@@ -51,7 +51,9 @@ def fit_trees(
             leaves = 2 * leaves + (bins[feature] > cut)
             features.append(feature)
             chosen_cuts.append(float(cuts[feature][cut]))
-        slope, curvature = (np.bincount(leaves, terms, 1 << depth) for terms in (slopes, curvatures))
+        slope, curvature = (
+            np.bincount(leaves, terms, 1 << depth) for terms in (slopes, curvatures)
+        )
         values = rate * slope / (curvature + _RIDGE)
         margins += values[leaves]
         trees.append(Tree(features, chosen_cuts, values.round(6).tolist()))

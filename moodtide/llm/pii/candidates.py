@@ -132,4 +132,6 @@ def _spans(text: Column, generator: Generator) -> Column:
         return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
     spans = let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
-    return F.filter(spans, lambda span: generator.check(span["value"])) if generator.check else spans
+    if generator.check:
+        return F.filter(spans, lambda span: generator.check(span["value"]))
+    return spans

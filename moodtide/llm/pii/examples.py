@@ -69,7 +69,15 @@ _PERSONAL = {
 }
 
 _HARMLESS_SHAPES = (
-    *("20##-0#-1#", "1#.0#.19##", "2#/0#/20##", "20##0#1#", "19##-20##", "1#:3#:4#", "0#:1#:2#:###"),
+    *(
+        "20##-0#-1#",
+        "1#.0#.19##",
+        "2#/0#/20##",
+        "20##0#1#",
+        "19##-20##",
+        "1#:3#:4#",
+        "0#:1#:2#:###",
+    ),
     *("#" * length for length in (6, 7, 8, 9, 10, 13, 14, 16, 18)),
     *("### ###", "## ### ###", "###.###.###", "####.##", "##.##.####", "###-###", "####-####"),
     *("978##########", "^^##^^^^####", "%%:%%:%%:%%:%%:%%", "%" * 40, "%" * 32, "%" * 64),
@@ -116,7 +124,9 @@ def _personal(random: Random) -> dict:
 def _harmless(random: Random) -> dict:
     lead_in = random.choice(_HARMLESS_LEAD_INS) if random.random() < 0.5 else ""
     value = _filled(random.choice(_HARMLESS_SHAPES), random) + random.choice(_HARMLESS_ENDINGS)
-    return {"text": _filled("& & & ", random) + lead_in + value + _filled(" &", random), "spans": []}
+    return {
+        "text": _filled("& & & ", random) + lead_in + value + _filled(" &", random), "spans": []
+    }
 
 
 def _filled(shape: str, random: Random) -> str:

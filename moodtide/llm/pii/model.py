@@ -43,7 +43,8 @@ class SpanModel:
         sample = _labelled_candidates(examples).orderBy("order", "kind", "start")
         found = sample.limit(max_candidates).collect()
         labels, kinds, rows, order = (
-            np.array([row[name] for row in found]) for name in ("label", "kind", "features", "order")
+            np.array([row[name] for row in found])
+            for name in ("label", "kind", "features", "order")
         )
         is_held = order % _CALIBRATION_FOLDS == 0
         if len(set(labels[~is_held])) < 2:

@@ -2,8 +2,8 @@
 
 The vectors of a pivot, sorted by their distance from it, form concentric annuli. The triangle
 inequality bounds how close a query can come to any vector of an annulus, and with it their inner
-product. A search first expands the annuli of the query's own pivot. The k-th score found there rules
-out whole pivots, and inside the remaining ones every annulus whose bound is lower.
+product. A search first expands the annuli of the query's own pivot. The k-th score found there
+rules out whole pivots, and inside the remaining ones every annulus whose bound is lower.
 
 The layout is that of Jagadish et al., "iDistance" (TODS 2005). How much it saves depends on how
 clustered the vectors are; the results are exact either way.
@@ -122,7 +122,8 @@ class PivotIndex:
             "id", "vector", F.coalesce("score", F.lit(_NO_SCORE)).alias("floor")
         )
         far = self._expand(self._route(bounded, at_home=False), k, skip_own_id, block_rows)
-        return _best(near.drop("rank").unionByName(far), k).select("query_id", "rank", "id", "score")
+        best = _best(near.drop("rank").unionByName(far), k)
+        return best.select("query_id", "rank", "id", "score")
 
     def _route(self, queries: DataFrame, at_home: bool) -> DataFrame:
         """Send each query to its nearest pivot, or to the others that might reach its `floor`."""

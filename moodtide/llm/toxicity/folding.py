@@ -17,14 +17,16 @@ import numpy as np
 
 from moodtide.llm.texts import code_points, from_code_points, single_spaced
 
-# Cyrillic, Greek and phonetic letters, and the Latin letters they resemble in one case or the other.
+# Cyrillic, Greek and phonetic letters, and the Latin letters they resemble in either case.
 HOMOGLYPHS = {
     **dict(zip("авсԁеніјкморԛѕтԝху", "abcdehijkmopqstwxy")),
     **dict(zip("αβεικμορτυνχζ", "abeikmoptuvxz")),
     **dict(zip("ɑɡı", "agi")),
 }
 # The letters that a digit or a symbol is written for.
-DIGIT_SUBSTITUTES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
+DIGIT_SUBSTITUTES = {
+    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"
+}
 SYMBOL_SUBSTITUTES = {"@": "a", "$": "s", "!": "i"}
 
 # Symbols count as letters only where they cannot be punctuation.

@@ -1,8 +1,9 @@
 """Learn a toxic lexicon, in any language, from texts that are labelled as a whole.
 
 Words and stems that occur mostly in toxic texts are candidates. Many only keep bad company, such as
-the rare words of a toxic text that was copied often. So weights come from a noisy-or model, in which
-each term may make a text toxic on its own and the terms of a text compete to explain its label.
+the rare words of a toxic text that was copied often. So weights come from a noisy-or model, in
+which each term may make a text toxic on its own and the terms of a text compete to explain its
+label.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def learn_lexicon(
     texts = pc.list_parent_indices(matches["terms"]).to_numpy()
     found, repeats = (pc.list_flatten(matches[name]).to_numpy() for name in ("terms", "repeats"))
     weights = _with_word_families(_noisy_or_weights(texts, found, is_toxic, len(terms)), candidates)
-    densities = np.bincount(texts, weights[found] * repeats, len(matches)) / (n_words + LENGTH_PRIOR)
+    totals = np.bincount(texts, weights[found] * repeats, len(matches))
+    densities = totals / (n_words + LENGTH_PRIOR)
     kept = {term: float(weight) for term, weight in zip(terms, weights) if weight}
     return ToxicLexicon(kept, _best_cutoff(densities, is_toxic), exceptions)
 
@@ -91,7 +93,9 @@ def _candidates(examples: DataFrame) -> dict[str, float]:
     surprise = toxic * F.log(precision / base_rate) + F.coalesce(
         clean * F.log((1 - precision) / (1 - base_rate)), F.lit(0.0)
     )
-    telling = counts.where((toxic > 1) & (precision >= _MIN_PRECISION) & (surprise >= _MIN_SURPRISE))
+    telling = counts.where(
+        (toxic > 1) & (precision >= _MIN_PRECISION) & (surprise >= _MIN_SURPRISE)
+    )
     rows = sorted(telling.select("term", "toxic", toxic / (toxic + clean + _DOUBT)).collect())
     support = {term: n_toxic for term, n_toxic, _ in rows}
     # A stem that finds no more toxic texts than a longer term does would only add false alarms.
@@ -129,7 +133,9 @@ def _matches(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -
         found, n_words = matcher.match(text)
         return n_words, [numbers[term] for term in found], list(found.values())
 
-    matched = per_text(match, "struct<n_words: int, terms: array<int>, repeats: array<int>>", "text")
+    matched = per_text(
+        match, "struct<n_words: int, terms: array<int>, repeats: array<int>>", "text"
+    )
     rows = examples.select(F.xxhash64("text", "toxic").alias("order"), "toxic", matched.alias("m"))
     # A fixed order keeps the sums, and so the weights, the same under any partitioning.
     return rows.select("order", "toxic", "m.*").toArrow().sort_by("order")
@@ -158,7 +164,9 @@ def _with_word_families(weights: np.ndarray, candidates: Mapping[str, float]) ->
         if weight:
             families[term[: STEM_LENGTHS[0]]].append(weight)
     proven = {stem: max(found) for stem, found in families.items() if len(found) > 1}
-    inherited = [proven.get(term[: STEM_LENGTHS[0]], 0) * share for term, share in candidates.items()]
+    inherited = [
+        proven.get(term[: STEM_LENGTHS[0]], 0) * share for term, share in candidates.items()
+    ]
     return np.maximum(weights, inherited)
 
 

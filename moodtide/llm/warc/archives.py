@@ -38,7 +38,9 @@ RECORD = pa.schema(
     }
 )
 
-_HTML_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML_HEADERS = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UUID_PARTS = "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
 _REVISIT_ROW_BYTES = 200
 _BATCH_BYTES = 4 * 2**20
@@ -114,7 +116,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return files.select("path").mapInArrow(read, from_arrow_schema(RECORD))
 
 

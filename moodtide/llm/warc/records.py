@@ -19,12 +19,13 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
 def capture_record(capture: Mapping) -> bytes:
     """A response record, or a revisit record without the payload if there is an `original`."""
+    digest = base64.b32encode(bytes.fromhex(capture["digest"])).decode()
     fields = {
         "WARC-Type": REVISIT if capture["original"] else RESPONSE,
         "WARC-Record-ID": capture["record_id"],
         "WARC-Date": capture["date"],
         "WARC-Target-URI": _uri(capture["url"]),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(capture['digest'])).decode()}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "Capture-ID": capture["capture_id"],
         "Content-Type": "application/http; msgtype=response",
     }

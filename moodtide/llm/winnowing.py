@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
-Every run of `gram` characters gets a rolling hash. Of every `window` consecutive hashes the least is
-kept, the rightmost on ties, with its position. The choice depends only on the window's content, so
-two texts that share a passage of `gram + window - 1` characters share a hash from inside it.
+Every run of `gram` characters gets a rolling hash. Of every `window` consecutive hashes the least
+is kept, the rightmost on ties, with its position. The choice depends only on the window's content,
+so two texts that share a passage of `gram + window - 1` characters share a hash from inside it.
 """
 
 from __future__ import annotations

@@ -12,10 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        {
+            "doc_id": "int64",
+            "text": "string",
+            "lang": "string",
+            "source": "string",
+            "n_chars": "int64",
+        }
     ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
-    "embeddings": pa.schema({"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"}),
+    "embeddings": pa.schema(
+        {"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"}
+    ),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
 }
 

@@ -23,7 +23,9 @@ def similar_pairs(sets):
         for item in sets[doc_id]:
             holders[item].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    return {(a, b) for (a, b), n in shared.items() if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)}
+    return {
+        (a, b) for (a, b), n in shared.items() if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)
+    }
 
 
 def by_brute_force(texts):
@@ -82,7 +84,9 @@ def test_the_exact_filter_keeps_every_similar_pair_but_none_within_a_component(s
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(3, "A b"), (3, "A b"), (7, "a\tB"), (8, "ä b"), (9, "Ä b"), (None, "a b"), (1, ""), (2, "")]
+    rows = [
+        (3, "A b"), (3, "A b"), (7, "a\tB"), (8, "ä b"), (9, "Ä b"), (None, "a b"), (1, ""), (2, "")
+    ]
     documents = documents_of(spark, rows)
     kept = drop_near_duplicates(documents, near_duplicate_groups(documents))
     assert kept.columns == documents.columns

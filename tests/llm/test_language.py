@@ -39,7 +39,9 @@ def test_every_document_gets_a_learned_language_or_none(spark, any_corpus):
 
 def test_held_out_documents_teach_nothing(spark, tmp_path):
     is_held_out = {doc_id: crc32(str(doc_id).encode()) % 3 == 1 for doc_id in range(12)}
-    rows = [document(at, "zyx wvu" if held else "abc", str(held)) for at, held in is_held_out.items()]
+    rows = [
+        document(at, "zyx wvu" if held else "abc", str(held)) for at, held in is_held_out.items()
+    ]
     found = jobs.language_id(spark, write_corpus(tmp_path, documents=rows)).collect()
     assert {(row.held_out, row.lang_pred, row.score) for row in found} == {
         (False, "False", 1),
@@ -50,7 +52,9 @@ def test_held_out_documents_teach_nothing(spark, tmp_path):
 def test_more_languages_than_a_byte_has_bits_and_ties(spark):
     random = Random(0)
     alphabets = {f"l{n:02}": "".join(chr(0x4E00 + 3 * n + k) for k in range(4)) for n in range(20)}
-    rows = [(lang, " ".join(random_words(random, 400, letters))) for lang, letters in alphabets.items()]
+    rows = [
+        (lang, " ".join(random_words(random, 400, letters))) for lang, letters in alphabets.items()
+    ]
     filters = fitted(spark, [*rows, *rows, ("twin", rows[0][1]), (None, "abc"), ("mute", None)])
     assert "mute" not in filters.languages
     for lang, letters in alphabets.items():

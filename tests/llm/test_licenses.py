@@ -12,7 +12,8 @@ from tests.llm.corpora import by_first_column, document, documents_of, texts_by_
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-    'and associated documentation files (the "Software"), to deal in the Software without restriction'
+    'and associated documentation files (the "Software"), to deal in the Software '
+    "without restriction"
 )
 
 
@@ -57,7 +58,9 @@ def test_base_phrases_at_edges_in_runs_and_among_near_misses(spark, tmp_path):
 
 
 def test_every_template_finds_its_own_wording(spark):
-    rows = [(at, f"Some prose. {re.sub('[{}]', '', text)}.") for at, (_, text) in enumerate(NOTICES)]
+    rows = [
+        (at, f"Some prose. {re.sub('[{}]', '', text)}.") for at, (_, text) in enumerate(NOTICES)
+    ]
     found = scan_licenses(documents_of(spark, rows)).collect()
     assert len(found) == len(NOTICES)
     assert all(NOTICES[row.doc_id][0] in row.labels and row.score == 1 for row in found)
@@ -70,7 +73,9 @@ def test_edits_lower_the_score_but_key_phrases_and_positions_are_mandatory(spark
         (3, GRANT.replace("free of charge,", "filler " * 30)),
         (4, "Licensed under the Apache License, Version 1.1"),
     ]
-    found = by_first_column(scan_licenses(documents_of(spark, rows)).select("doc_id", "labels", "score"))
+    found = by_first_column(
+        scan_licenses(documents_of(spark, rows)).select("doc_id", "labels", "score")
+    )
     assert found[1][0] == ["mit"] and 0.8 < found[1][1] < 1
     assert found[2] == found[3] == found[4] == ([], 0)
 

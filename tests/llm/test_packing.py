@@ -45,7 +45,10 @@ def test_every_token_is_placed_once_in_nearly_the_fewest_sequences(spark, any_co
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**9) | st.integers(1, 9)), st.integers(1, 12))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 10**9) | st.integers(1, 9)),
+    st.integers(1, 12),
+)
 def test_a_plan_holds_exactly_the_histogram(histogram, n_groups):
     placed = Counter()
     for layout, count in plan_layouts(histogram, 60, n_groups).items():
@@ -69,7 +72,9 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_needs_eleven_nint
 
 def test_a_hot_length_with_repeated_and_null_keys_packs_alike_in_any_partitioning(spark):
     rows = [(at % 900 or None, 0, 5 if at % 3 else 1 + at % 16) for at in range(3000)]
-    pieces = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, piece int, length long"))
+    pieces = with_clashing_columns(
+        spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    )
     first, second = (pack_pieces(pieces.repartition(n), 16).collect() for n in (2, 7))
     assert Counter(piece[:3] for piece in first) == Counter(rows)
     assert Counter(first) == Counter(second)
@@ -79,7 +84,9 @@ def test_a_hot_length_with_repeated_and_null_keys_packs_alike_in_any_partitionin
 @pytest.mark.parametrize("length", [None, 0, 17])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
-        pack_pieces(spark.createDataFrame([(1, 0, length)], "doc_id long, piece int, length long"), 16)
+        pack_pieces(
+            spark.createDataFrame([(1, 0, length)], "doc_id long, piece int, length long"), 16
+        )
 
 
 def test_sequences_are_assembled_from_their_pieces(spark):

@@ -56,7 +56,9 @@ def test_certain_spans_agree_with_the_plain_rules(spark, any_corpus):
 
 def test_certain_spans_agree_on_jumbled_fragments(spark, tmp_path):
     random = Random(0)
-    parts = [*"a@._- +()😀\n", "x@y.z", "0", "1.", "255.", "256", "0001.", "4111111111111111", "+49 30123"]
+    parts = [
+        *"a@._- +()😀\n", "x@y.z", "0", "1.", "255.", "256", "0001.", "4111111111111111", "+49 30123"
+    ]
     texts = ["".join(random.choices(parts, k=random.randint(1, 40))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0.00.000.0000255 1.2.3.260", "9" * 30 + ".1.1.1"]
     rows = [document(*row) for row in enumerate(texts)]

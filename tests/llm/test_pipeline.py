@@ -9,7 +9,9 @@ from tests.llm.corpora import ODD_TEXTS, document, read_rows, table_of, with_cla
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
-    is_clean = {row["doc_id"] for row in read_rows(data_dir, "labels") if row["quality"] > row["toxic"]}
+    is_clean = {
+        row["doc_id"] for row in read_rows(data_dir, "labels") if row["quality"] > row["toxic"]
+    }
     sample = (row for row in read_rows(data_dir, "documents") if row["doc_id"] in is_clean)
     clean = list({row["lang"]: row for row in sample if 1000 < row["n_chars"] < 3000}.values())
     first, second = (row["text"] for row in clean[:2])
@@ -44,7 +46,8 @@ def test_every_stage_takes_odd_and_repeated_rows(spark, odd_corpus):
     rows = [{}, *(document(at, text, None) for at, text in enumerate(ODD_TEXTS))] * 2
     docs = with_clashing_columns(spark.createDataFrame(table_of("documents", rows)))
     counts = {
-        name: len(stage(spark, docs, odd_corpus).collect()) for name, stage in corpus_pipeline.STAGES
+        name: len(stage(spark, docs, odd_corpus).collect())
+        for name, stage in corpus_pipeline.STAGES
     }
     assert counts["toxicity"] == counts["pii"] == len(rows) < counts["packing"]
     assert counts["language_id"] < counts["near_dedup"] == len(ODD_TEXTS) + 2

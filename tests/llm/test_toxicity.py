@@ -55,7 +55,9 @@ def test_every_document_gets_a_score(spark, any_corpus):
 
 def test_held_out_labels_are_predicted(spark, test_data):
     folder = str(test_data / "sf0.1")
-    labelled = jobs.toxicity(spark, folder).join(corpus.read_table(spark, folder, "labels"), "doc_id")
+    labelled = jobs.toxicity(spark, folder).join(
+        corpus.read_table(spark, folder, "labels"), "doc_id"
+    )
     flagged = dict(labelled.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
@@ -75,6 +77,8 @@ def test_the_other_words_of_a_much_copied_toxic_text_are_not_blamed(spark):
     toxic = [f"{text} grumbo" for text in texts[:30]] + [f"{passage} grumbo {n}" for n in range(20)]
     rows = list(enumerate([*toxic, *texts[30:]]))
     labels = [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in rows]
-    labels = spark.createDataFrame([*labels, *labels, (None, 1), (0, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [*labels, *labels, (None, 1), (0, None)], "doc_id long, toxic int"
+    )
     lexicon = learn_lexicon(documents_of(spark, [*rows, *rows, (None, "grumbo")]), labels)
     assert lexicon.score_text(f"{texts[-1]} grumb0") > THRESHOLD > lexicon.score_text(passage)

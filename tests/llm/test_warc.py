@@ -8,7 +8,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from moodtide.llm import jobs
-from moodtide.llm.warc.archives import page_captures, read_archives, resolve_revisits, write_archives
+from moodtide.llm.warc.archives import (
+    page_captures,
+    read_archives,
+    resolve_revisits,
+    write_archives,
+)
 from moodtide.operators import relational
 from tests.llm.corpora import by_first_column, read_rows, with_clashing_columns
 
@@ -28,7 +33,9 @@ def plain_record(kind, name, block, *fields):
 
 
 def test_the_job_agrees_with_the_pages(spark, any_corpus):
-    payloads = {row["page_id"]: (row["html"] or "").encode() for row in read_rows(any_corpus, "pages")}
+    payloads = {
+        row["page_id"]: (row["html"] or "").encode() for row in read_rows(any_corpus, "pages")
+    }
     last = {payload: page_id for page_id, payload in sorted(payloads.items())}
     expected = {}
     for page_id, payload in payloads.items():
@@ -39,16 +46,24 @@ def test_the_job_agrees_with_the_pages(spark, any_corpus):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_payloads_come_back_exactly_and_are_stored_once(spark, tmp_path, monkeypatch, broadcast_bytes):
+def test_payloads_come_back_exactly_and_are_stored_once(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = [(page_id, f"http://example.org/{page_id}", TRICKY) for page_id in range(300)]
-    rows += [rows[0], (None, None, TRICKY), *((at, "x:y", "s" * (999 + at % 2)) for at in range(300, 304))]
+    rows += [
+        rows[0],
+        (None, None, TRICKY),
+        *((at, "x:y", "s" * (999 + at % 2)) for at in range(300, 304)),
+    ]
     folder = f"{tmp_path}/with space"
     files = write_archives(captures(spark, rows), folder, file_bytes=5000)
     found = resolve_revisits(read_archives(spark, folder)).collect()
 
     assert files.count() > spark.sparkContext.defaultParallelism
-    assert Counter((row.capture_id, row.url, row.payload.decode()) for row in found) == Counter(rows)
+    assert Counter(
+        (row.capture_id, row.url, row.payload.decode()) for row in found
+    ) == Counter(rows)
     responses = sorted(row.capture_id for row in found if row.record_type == "response")
     assert responses == [299, 300, 302, 303]
     assert {row.original_id for row in found} == {None, 299, 303}
@@ -80,7 +95,9 @@ def test_foreign_archives_are_resolved_by_digest_and_deduplicated(spark, tmp_pat
     write_archives(resolved.where("payload IS NOT NULL"), f"{tmp_path}/new")
     found = read_archives(spark, f"{tmp_path}/new").collect()
     assert Counter(row.record_type for row in found) == {"response": 1, "revisit": 2}
-    assert {(row.date, row.http_headers.decode()) for row in found} == {("2020-01-02T03:04:05Z", http)}
+    assert {
+        (row.date, row.http_headers.decode()) for row in found
+    } == {("2020-01-02T03:04:05Z", http)}
 
 
 def test_a_cut_off_file_is_named(spark, tmp_path):

@@ -17,7 +17,9 @@ def by_brute_force(text, gram, window):
     gram = min(gram, len(kept))
     starts = range(len(kept) - gram + 1 if kept else 0)
     hashes = [int(rolling_hashes(symbols[start : start + gram], gram)[0]) for start in starts]
-    windows = (starts[first : first + window] for first in starts[: max(len(starts) - window + 1, 1)])
+    windows = (
+        starts[first : first + window] for first in starts[: max(len(starts) - window + 1, 1)]
+    )
     chosen = {min(places, key=lambda place: (hashes[place], -place)) for places in windows}
     return [(hashes[place], kept[place][0]) for place in sorted(chosen)]
 
