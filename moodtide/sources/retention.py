@@ -1,8 +1,8 @@
 """Replace old minutes by hourly rows, and read the history across both grains.
 
-An hourly row holds exact sums and lists the minutes that it covers. So a minute counts exactly once:
-one that is backfilled into a replaced hour is added to it, and one that the hour already covers is
-skipped, whether an interrupted run left it behind or a backfill was repeated.
+An hourly row holds exact sums and lists the minutes that it covers. So a minute counts exactly
+once: one that is backfilled into a replaced hour is added to it, and one that the hour already
+covers is skipped, whether an interrupted run left it behind or a backfill was repeated.
 """
 
 from __future__ import annotations

@@ -41,7 +41,9 @@ MODEL_TABLES = {
         {"priority": priority, "left_tag": left, "right_tag": "N", "parent_tag": "P"}
         for priority, left in enumerate(("ADJ", "N"))
     ],
-    "model_vectors": [{"lemma": word, "vector": [WEIGHTS.get(word, 0.1)]} for word in (*WEIGHTS, "*")],
+    "model_vectors": [
+        {"lemma": word, "vector": [WEIGHTS.get(word, 0.1)]} for word in (*WEIGHTS, "*")
+    ],
     "model_units": [{"unit": 0, "bias": 0.1, "linear": [0.7, 0.4], "tensor": [[0, 0.3], [0.1, 0]]}],
     "model_classes": [{"index": n, "bias": n % 3 / 4, "linear": [n - 2]} for n in range(5)],
 }

@@ -165,7 +165,9 @@ def test_scoring_publishes_each_message_once(spark, odd_dir, store, feed, rough_
     assert not store.current.read().isEmpty()
 
 
-def test_answers_meet_their_posts_in_any_order(spark, odd_dir, store, feed, rough_ride, matches_job):
+def test_answers_meet_their_posts_in_any_order(
+    spark, odd_dir, store, feed, rough_ride, matches_job
+):
     answers = Inbox(spark, feed.folder.parent, "post_predictions")
     parts = answers.shuffled_parts(odd_dir)
 
@@ -200,7 +202,9 @@ def test_a_backlog_drains_in_bounded_batches_with_one_track_index(spark, store,
     posts = stream_posts(spark, str(feed.folder), "parquet", batch_bytes=1)
     monkeypatch.setattr(TrackIndex, "of", Mock(wraps=TrackIndex.of))
     tracks, checkpoint = track_table(spark, ["tea"]), store.checkpoint("scoring")
-    wait_for(scoring := services.start_scoring(posts, tracks, lexicon_model(spark), topic, checkpoint))
+    wait_for(
+        scoring := services.start_scoring(posts, tracks, lexicon_model(spark), topic, checkpoint)
+    )
     wait_for(storing := services.start_storing(topic.stream(spark), store))
     assert scoring.lastProgress.batchId == 2 <= storing.lastProgress.batchId
     assert TrackIndex.of.call_count == 1

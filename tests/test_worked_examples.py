@@ -121,7 +121,11 @@ EXAMPLES = {
     ),
     "keyword_head_to_head": (
         history(*hours("tea", "1", "1", "0", "2"), *hours(COFFEE, "0", "1", "1", None)),
-        [(f"{EVE}23", 1, "tea", False), (f"{DAY}00", 0, None, False), (f"{DAY}01", -1, COFFEE, True)],
+        [
+            (f"{EVE}23", 1, "tea", False),
+            (f"{DAY}00", 0, None, False),
+            (f"{DAY}01", -1, COFFEE, True),
+        ],
     ),
     "keyword_correlation": (
         history(
@@ -191,7 +195,9 @@ EXAMPLES = {
         [("bad_sentence", 1, 1, None, None), ("wrong_score", 0.5, 0.5, 1, 1)],
     ),
     "message_delay_report": (
-        log(*(message(1, *at) for at in ((59, 0, 2), (9, 0, -0.5), (0, 0, 30), (-1, 0, 4), (None,)))),
+        log(
+            *(message(1, *at) for at in ((59, 0, 2), (9, 0, -0.5), (0, 0, 30), (-1, 0, 4), (None,)))
+        ),
         [(f"{DAY}00", 4, 2, 2, 30, 30)],
     ),
     "history_replay_audit": (
@@ -206,7 +212,12 @@ EXAMPLES = {
         ],
     ),
     "extreme_posts": (
-        log(*(message(*row) for row in ((9, 0, 1), (10, -30, 1), (9, 5, 2), (3, 0, 0), (4, -61, -1)))),
+        log(
+            *(
+                message(*row)
+                for row in ((9, 0, 1), (10, -30, 1), (9, 5, 2), (3, 0, 0), (4, -61, -1))
+            )
+        ),
         [
             ("tea", EVE, "negative", 1, "4", -1, "post 4"),
             ("tea", DAY, "positive", 1, "10", 1, "post 10"),
