@@ -111,7 +111,7 @@ def _components(
     for find_pairs in (crowds.likeliest_pairs, crowds.all_pairs):
         pairs = materialize(find_pairs(prefixes, roots), "pairs")
         if pairs.isEmpty():
-            break
+            continue
         links = materialize(_confirmed(pairs, sets, percent), "links")
         if not links.isEmpty():
             roots = connected_components(roots.toDF("a", "b").union(links))

@@ -91,3 +91,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(documents, near_duplicate_groups(documents))
     assert kept.columns == documents.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 8, 9, None, 1, 2])
+
+
+def test_two_crowds_that_differ_by_a_common_footer_are_joined(spark):
+    random = Random(1)
+    footer = " ".join(random_words(random, 25))
+    bodies = [" ".join(random_words(random, 100)) for _ in range(12)]
+    texts = [f"{n} {body} {footer * (n % 2)}" for body in bodies for n in range(30)]
+    # So few trees that some pairs of crowds share no region, and only the exact filter links them.
+    groups = near_duplicate_groups(documents_of(spark, enumerate(texts)), n_trees=3)
+    found = dict(groups.select("doc_id", "component_id").collect())
+    assert found == {doc_id: doc_id // 30 * 30 for doc_id in range(len(texts))}
