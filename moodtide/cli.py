@@ -250,6 +250,7 @@ def _schedule_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", type=int, help="keep running, with a batch every N seconds")
     parser.add_argument("--lateness", type=int, help="skip messages more than N seconds late")
     parser.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
+    parser.add_argument("--tasks", type=int, help="deal each batch out evenly to N tasks")
 
 
 def _output_options(parser: ArgumentParser) -> None:
@@ -287,7 +288,7 @@ def _open_store(spark: SparkSession, args: Namespace) -> Store:
 
 
 def _schedule(args: Namespace) -> Schedule:
-    return Schedule(args.every, args.lateness)
+    return Schedule(args.every, args.lateness, tasks=args.tasks)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

@@ -17,6 +17,8 @@ from moodtide.operators.json_objects import with_json_object
 
 # Read entry by entry, because one entry of the wrong type would make a typed list null as a whole.
 _RAW_TYPES = {"sentences": ArrayType(VariantType())}
+# Fields that `decode` works out, and the field of the value that each comes from.
+_SOURCES = {"sentence_count": "sentences"}
 
 
 def encode(scored_posts: DataFrame) -> DataFrame:
@@ -28,11 +30,13 @@ def encode(scored_posts: DataFrame) -> DataFrame:
 def decode(messages: DataFrame, *fields: str) -> DataFrame:
     """Add the named fields of the JSON value, and `is_object`. No message is dropped.
 
+    `sentence_count` is the length of `sentences`, at a fraction of the cost of reading them.
     Messages that have those fields already are not parsed again.
     """
     if {"is_object", *fields} <= set(messages.columns):
         return messages
-    types = {name: _RAW_TYPES.get(name, schemas.SCORED_POST[name].dataType) for name in fields}
+    sources = (_SOURCES.get(name, name) for name in fields)
+    types = {name: _RAW_TYPES.get(name, schemas.SCORED_POST[name].dataType) for name in sources}
     return with_json_object(messages, "_post", "value", schemas.record(**types)).select(
         *messages.columns,
         F.col("_post").isNotNull().alias("is_object"),
@@ -41,7 +45,9 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    field = F.col("_post")[name]
+    field = F.col("_post")[_SOURCES.get(name, name)]
+    if name == "sentence_count":
+        return F.array_size(field)
     if name == "sentences":
         return F.transform(field, _sentence)
     if name not in SCORES:

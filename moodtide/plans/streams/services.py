@@ -14,7 +14,7 @@ from moodtide.sources.datasets import read_table, stream_table
 from moodtide.sources.store import HISTORY, Store
 from moodtide.sources.topics import TOPIC, FolderTopic
 from moodtide.streaming import services
-from moodtide.streaming.runner import wait_for
+from moodtide.streaming.runner import on_all_cores, wait_for
 
 
 def score_posts_to_messages(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
@@ -22,16 +22,11 @@ def score_posts_to_messages(spark: SparkSession, data_dir: str, topic: str = TOP
     folder = scratch_folder(spark, "scoring")
     target = FolderTopic(folder, topic)
     feed, tracks = stream_table(spark, data_dir, "posts"), read_table(spark, data_dir, "tracks")
-    model = read_lexicon_model(spark, data_dir)
-    wait_for(services.start_scoring(feed, tracks, model, target, f"{folder}/_checkpoint"))
-    return decode(target.read(spark), "keyword", "text", "tags", *SCORES, "sentences").select(
-        "key",
-        "keyword",
-        "text",
-        F.array_join("tags", ",").alias("tags"),
-        *SCORES,
-        F.size("sentences").alias("sentence_count"),
-    )
+    model, checkpoint = read_lexicon_model(spark, data_dir), f"{folder}/_checkpoint"
+    wait_for(services.start_scoring(feed, tracks, model, target, checkpoint, on_all_cores(spark)))
+    fields = ("keyword", "text", "tags", *SCORES, "sentence_count")
+    published = decode(target.read(spark), *fields).select("key", *fields)
+    return published.withColumn("tags", F.array_join("tags", ","))
 
 
 def stream_sentiment_store(
@@ -47,8 +42,8 @@ def stream_posts_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both services, from the raw feed to the three tables, and return the history."""
     store = Store.scratch(spark)
     feed, tracks = stream_table(spark, data_dir, "posts"), read_table(spark, data_dir, "tracks")
-    topic = FolderTopic(scratch_folder(spark, "topics"))
-    services.run_both_services(feed, tracks, read_lexicon_model(spark, data_dir), topic, store)
+    model, topic = read_lexicon_model(spark, data_dir), FolderTopic(scratch_folder(spark, "topics"))
+    services.run_both_services(feed, tracks, model, topic, store, schedule=on_all_cores(spark))
     return store.history.read()
 
 

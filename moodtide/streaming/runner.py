@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -35,11 +35,15 @@ class Schedule:
 
     Every `compact_every` batches, a stream compacts those closed days of its own tables that have
     more writes than that.
+
+    A micro-batch often comes as one file or a few shards, which would leave most cores idle while
+    it is parsed or scored. With `tasks`, every batch is first dealt out evenly to that many tasks.
     """
 
     every: int | None = None
     lateness: int | None = None
     compact_every: int = 30
+    tasks: int | None = None
 
     def in_time(self, messages: DataFrame) -> DataFrame:
         if self.lateness is None:
@@ -51,10 +55,17 @@ class Schedule:
 CATCH_UP = Schedule()
 
 
+def on_all_cores(spark: SparkSession) -> Schedule:
+    """Catch up with one task for each core of the cluster."""
+    return Schedule(tasks=spark.sparkContext.defaultParallelism)
+
+
 def start_batches(
     rows: DataFrame, write: BatchWriter, checkpoint: str, schedule: Schedule
 ) -> StreamingQuery:
     """Hand each micro-batch to `write`, which must be safe to repeat."""
+    if schedule.tasks:
+        rows = rows.repartition(schedule.tasks)
     return _start(rows.writeStream.foreachBatch(write), checkpoint, schedule)
 
 

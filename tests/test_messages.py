@@ -78,6 +78,15 @@ def test_each_message_is_either_taken_or_rejected(spark, odd_dir, target, accept
     assert sorted(rows_of(accept(log), "shard_offset") + rejected) == rows_of(log, "shard_offset")
 
 
+def test_sentences_are_counted_without_being_read(spark):
+    # Lists that are made up and corrupted for the test, each with its length.
+    lengths = {'[{"text":"a"},7,null]': 3, "[]": 0, "null": None, '"a"': None, "[": None}
+    values = {f'{{"sentences":{entries}}}': length for entries, length in lengths.items()}
+    log = table(spark, "messages", [raw_message(1, value) for value in values])
+    counted = messages.decode(log, "sentence_count")
+    assert dict(rows_of(counted, "value", "sentence_count")) == values
+
+
 def test_history_rows(log):
     assert rows_of(buckets.history_rows(log)) == [
         ("coffee", "20240102", MIDNIGHT, "0.501", "-0.250", 1),
