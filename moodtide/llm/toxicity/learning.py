@@ -3,7 +3,7 @@
 Words and stems that occur mostly in toxic texts are candidates. Many only keep bad company, such as
 the rare words of a toxic text that was copied often. So weights come from a noisy-or model, in
 which each term may make a text toxic on its own and the terms of a text compete to explain its
-label.
+label. Terms that are known beforehand start with a weight, which enough labels overrule.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.texts import in_slices, per_text, whole_text
 from moodtide.llm.toxicity.folding import fold
+from moodtide.llm.toxicity.insults import COMMON_INSULTS
 from moodtide.llm.toxicity.lexicon import EXCEPTION_PHRASES, LENGTH_PRIOR, STEM_MARK, ToxicLexicon
 from moodtide.session import materialize, ship_library
 
@@ -28,7 +29,7 @@ LONGEST_WORD = 40
 # A candidate's texts are toxic at least this often, with this log-likelihood ratio against chance.
 _MIN_PRECISION = 0.7
 _MIN_SURPRISE = 5.0
-# Every term is taken to occur in this many further clean texts.
+# Every term is taken to occur in this many further texts, which are clean unless it is known.
 _DOUBT = 2.0
 # The chance that a text is toxic for no reason that the lexicon knows.
 _LEAK = 0.01
@@ -41,25 +42,30 @@ def learn_lexicon(
     labels: DataFrame,
     max_examples: int = 20_000,
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
+    known: Mapping[str, float] = COMMON_INSULTS,
 ) -> ToxicLexicon:
     """Fit weights and a cutoff to `documents` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic`).
 
     It uses at most `max_examples` labels, chosen by a hash of the id. Null ids and labels other
     than 0 and 1 are ignored, an id with both counts as toxic, and equal examples count once.
-    Without examples of both kinds the lexicon is empty, and scores every text 0.
+    New terms are found only with examples of both kinds. Without any, the lexicon holds just the
+    `known` terms, whose weights are chances from 0 to below 1.
     """
+    if not all(0 <= weight < 1 for weight in known.values()):
+        raise ValueError("the weights of known terms must be at least 0 and below 1")
     ship_library(documents.sparkSession)
     examples = materialize(_examples(documents, labels, max_examples), "toxic-examples")
-    candidates = _candidates(examples)
+    candidates = dict.fromkeys(known, 0.0) | _candidates(examples)
     terms = list(candidates)
-    if not terms:
-        return ToxicLexicon({}, exceptions=exceptions)
-
     matches = _matches(examples, terms, exceptions)
+    if not len(matches):
+        return ToxicLexicon(known, exceptions=exceptions)
+
     is_toxic, n_words = matches["toxic"].to_numpy(), matches["n_words"].to_numpy()
     texts = pc.list_parent_indices(matches["terms"]).to_numpy()
     found, repeats = (pc.list_flatten(matches[name]).to_numpy() for name in ("terms", "repeats"))
-    weights = _with_word_families(_noisy_or_weights(texts, found, is_toxic, len(terms)), candidates)
+    prior = np.array([known.get(term, 0.0) for term in terms])
+    weights = _with_word_families(_noisy_or_weights(texts, found, is_toxic, prior), candidates)
     totals = np.bincount(texts, weights[found] * repeats, len(matches))
     densities = totals / (n_words + LENGTH_PRIOR)
     kept = {term: float(weight) for term, weight in zip(terms, weights) if weight}
@@ -142,15 +148,17 @@ def _matches(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -
 
 
 def _noisy_or_weights(
-    texts: np.ndarray, terms: np.ndarray, is_toxic: np.ndarray, n_terms: int
+    texts: np.ndarray, terms: np.ndarray, is_toxic: np.ndarray, prior: np.ndarray
 ) -> np.ndarray:
     """Expectation maximisation of each term's chance to make a text toxic."""
+    n_terms = len(prior)
     occurrences = np.bincount(terms, minlength=n_terms) + _DOUBT
     texts, terms = texts[is_toxic[texts]], terms[is_toxic[texts]]
     weights = np.full(n_terms, 0.5)
     for _ in range(_STEPS):
         stays_clean = (1 - _LEAK) * np.exp(np.bincount(texts, np.log1p(-weights)[terms]))
-        weights = weights * np.bincount(terms, 1 / (1 - stays_clean[texts]), n_terms) / occurrences
+        blame = weights * np.bincount(terms, 1 / (1 - stays_clean[texts]), n_terms)
+        weights = (blame + _DOUBT * prior) / occurrences
     return np.where(weights >= _MIN_WEIGHT, weights, 0.0)
 
 
@@ -172,9 +180,9 @@ def _with_word_families(weights: np.ndarray, candidates: Mapping[str, float]) ->
 
 def _best_cutoff(densities: np.ndarray, is_toxic: np.ndarray) -> float:
     """The lowest midpoint between two densities that makes the fewest errors."""
-    levels = np.unique(np.append(densities, 0.0))
-    if len(levels) == 1:
+    if not densities[is_toxic].any():
         return ToxicLexicon.cutoff
+    levels = np.unique(np.append(densities, 0.0))
     cutoffs = (levels[:-1] + levels[1:]) / 2
     missed = np.searchsorted(np.sort(densities[is_toxic]), cutoffs)
     passed = np.searchsorted(np.sort(densities[~is_toxic]), cutoffs)

@@ -82,3 +82,20 @@ def test_the_other_words_of_a_much_copied_toxic_text_are_not_blamed(spark):
     )
     lexicon = learn_lexicon(documents_of(spark, [*rows, *rows, (None, "grumbo")]), labels)
     assert lexicon.score_text(f"{texts[-1]} grumb0") > THRESHOLD > lexicon.score_text(passage)
+
+
+def test_common_insults_are_found_without_any_label(spark, empty_corpus):
+    lexicon = corpus.toxic_lexicon(spark, empty_corpus)
+    assert lexicon.score_text("You m0r0ns, go to hell!") > THRESHOLD
+    assert lexicon.score_text("An idiot-proof recipe for jerk chicken.") == 0
+
+
+def test_labels_overrule_a_known_term_and_leave_the_unseen_ones(spark):
+    rows = [(doc_id, f"the loser of match {doc_id} plays again") for doc_id in range(100)]
+    documents = documents_of(spark, rows)
+    labels = documents.selectExpr("doc_id", "0 AS toxic")
+    lexicon = learn_lexicon(documents, labels, known={"loser": 0.5, "moron": 0.9})
+    assert lexicon == ToxicLexicon({"moron": 0.9})
+    assert learn_lexicon(documents, labels, known={}) == ToxicLexicon({})
+    with pytest.raises(ValueError, match="below 1"):
+        learn_lexicon(documents, labels, known={"moron": 1})
