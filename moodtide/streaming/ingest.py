@@ -25,7 +25,7 @@ def start_ingest(
     batch_bytes: int = BATCH_BYTES,
 ) -> list[StreamingQuery]:
     """Store the posts of each new feed file once, and quarantine its broken lines as they are."""
-    lines = stream_lines(spark, feed, batch_bytes)
+    lines = schedule.dealt_out(stream_lines(spark, feed, batch_bytes))
     posts = intact_posts(lines).withColumn("day", clock.day_key(F.unix_seconds("ts")))
     checkpoints = f"{target}/_checkpoints"
     return [

@@ -51,6 +51,9 @@ class Schedule:
         deadline = F.col("ts") + F.make_dt_interval(secs=F.lit(self.lateness))
         return messages.where(F.col("arrived_at") <= deadline)
 
+    def dealt_out(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks) if self.tasks else rows
+
 
 CATCH_UP = Schedule()
 
@@ -64,9 +67,7 @@ def start_batches(
     rows: DataFrame, write: BatchWriter, checkpoint: str, schedule: Schedule
 ) -> StreamingQuery:
     """Hand each micro-batch to `write`, which must be safe to repeat."""
-    if schedule.tasks:
-        rows = rows.repartition(schedule.tasks)
-    return _start(rows.writeStream.foreachBatch(write), checkpoint, schedule)
+    return _start(schedule.dealt_out(rows).writeStream.foreachBatch(write), checkpoint, schedule)
 
 
 def side_by_side(**streams: DataFrame) -> DataFrame:

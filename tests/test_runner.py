@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from moodtide.streaming import ingest
 from moodtide.streaming.runner import Schedule, start_batches, wait_for
 
 
@@ -17,3 +20,17 @@ def test_a_batch_of_one_file_is_dealt_out_to_the_tasks(spark, tmp_path, tasks, r
     rows = spark.readStream.schema("id long").parquet(folder)
     wait_for(start_batches(rows, count_rows, str(tmp_path / "progress"), Schedule(tasks=tasks)))
     assert seen == rows_per_task
+
+
+def test_one_feed_file_is_ingested_by_several_tasks(spark, tmp_path):
+    posts = [json.dumps({"id": number, "ts": "2024-01-01T09:30:00Z"}) for number in range(11)]
+    (feed := tmp_path / "feed").mkdir()
+    (feed / "posts.json").write_text("\n".join([*posts, "{"]))
+    target = str(tmp_path / "target")
+    wait_for(*ingest.start_ingest(spark, str(feed), target, Schedule(tasks=3)))
+
+    stored = ingest.read_ingested(spark, target)
+    assert sorted(row.id for row in stored.collect()) == list(range(11))
+    assert len(stored.inputFiles()) == 3
+    (broken,) = ingest.read_broken(spark, target).collect()
+    assert broken.line == "{" and broken.file.endswith("/feed/posts.json")
