Deal out only eligible posts, and only once

Symptom: stream_posts_to_history shuffled six times the size of its input, because the whole feed and then every message were dealt out to the tasks.
Evidence: On 1,000,000 posts, one round-robin stage wrote 106 MB although only 608,089 posts are eligible, and a second wrote 107 MB of messages that already lay in one file per task.
Fix: The scoring service filters the feed and drops unused columns before dealing it out. When both services run over a folder topic, the storing service reads the scoring tasks' files as they are; a Kafka topic is still dealt out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 929 -> 965 s, shuffle 3.03 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.51 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3753 -> 3956 s, shuffle 17.95 -> 8.13 GB, spill 3.42 -> 0.00 GB, read 34.94 -> 21.25 GB, longest task 148 -> 155 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 910 -> 936 s, shuffle 3.02 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.50 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -26,6 +26,8 @@ from moodtide.operators.relational import with_column_once
 from moodtide.operators.tracks import TrackIndex
 
 OK = "ok"
+# All that `score_posts` needs of a post.
+POST_COLUMNS = ("id", "text", "lang", "is_retweet", "hashtags", "ts")
 
 
 def predict_sentences(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,16 @@ from moodtide.functions import clock
 from moodtide.models.base import SentenceModel
 from moodtide.operators.buckets import archive_rows
 from moodtide.operators.messages import encode, for_history, for_storing
+from moodtide.operators.posts import eligible
 from moodtide.operators.relational import distinct_times
-from moodtide.operators.scoring import score_posts, succeeded, unscored
+from moodtide.operators.scoring import POST_COLUMNS, score_posts, succeeded, unscored
 from moodtide.operators.tracks import TrackIndex
 from moodtide.session import cached, in_parallel
 from moodtide.sources.files import Location, write_once
 from moodtide.sources.maintenance import erase_posts, quarantine, without_withdrawn
 from moodtide.sources.store import REJECTED, STATE_PREFIX, WITHDRAWN, Store
 from moodtide.sources.tables import TableSpec
-from moodtide.sources.topics import Topic
+from moodtide.sources.topics import FolderTopic, Topic
 from moodtide.streaming.runner import (
     CATCH_UP,
     BatchWriter,
@@ -73,7 +75,8 @@ def start_scoring(
             write_once(unscored(scored), Location(posts.sparkSession, failures), f"batch={batch}")
             topic.publish(encode(succeeded(scored)), batch)
 
-    return start_batches(feed, publish, checkpoint, schedule)
+    # Spark pushes no filter from inside a batch down to the files, or below the dealing out.
+    return start_batches(eligible(feed).select(*POST_COLUMNS), publish, checkpoint, schedule)
 
 
 def start_storing(
@@ -116,6 +119,9 @@ def run_both_services(
     try:
         if schedule.every is None:
             wait_for(scoring)
+        if isinstance(topic, FolderTopic):
+            # Each scoring task publishes a file of its own, so the messages are dealt out already.
+            schedule = replace(schedule, tasks=None)
         messages = topic.stream(store.spark)
         wait_for(scoring, start_storing(messages, store, interval, schedule, time_mode, notices))
     finally:

@@ -165,6 +165,52 @@ def test_scoring_publishes_each_message_once(spark, odd_dir, store, feed, rough_
     assert not store.current.read().isEmpty()
 
 
+@pytest.fixture
+def both_services(spark, store, feed, monkeypatch) -> Callable:
+    """Run both services with three tasks, and return the plans by which they read their batches."""
+
+    def run(topic) -> list[str]:
+        monkeypatch.setattr(services, "wait_for", waiting := Mock(wraps=wait_for))
+        tracks, model = track_table(spark, ["tea"]), lexicon_model(spark)
+        schedule = Schedule(tasks=3)
+        services.run_both_services(feed.stream, tracks, model, topic, store, schedule=schedule)
+        return [query._jsq.explainInternal(False) for query in waiting.call_args.args]
+
+    return run
+
+
+def test_only_eligible_posts_are_dealt_out_and_only_once(spark, store, feed, both_services):
+    feed.add(
+        *[post(1, "good tea")] * 2,
+        post(2, "good tea", lang="EN", author_id=None),
+        post(3, None),
+        post(4, ""),
+        *(post(5, "bad tea", lang=lang) for lang in ("de", None)),
+        *(post(6, "bad tea", is_retweet=is_retweet) for is_retweet in (True, None)),
+    )
+    scoring, storing = both_services(topic := FolderTopic(str(feed.folder.parent)))
+    assert rows_of(topic.read(spark), "key") == [("1",), ("1",), ("2",)]
+    assert rows_of(store.history.read(), "count", "sentiment") == [(3, "0.500")]
+    assert rows_of(store.current.read(), "count") == [(3,)]
+    assert rows_of(store.archive.read(), "id") == [(1,), (2,)]
+    assert re.search(r"RoundRobinPartitioning\(3\).*EqualTo\(is_retweet", scoring, re.DOTALL)
+    assert "author_id" not in scoring
+    assert "Exchange" not in storing
+
+
+def test_messages_from_a_topic_with_its_own_shards_are_still_dealt_out(feed, both_services):
+    feed.add(post(1, "good tea"))
+    folder = FolderTopic(str(feed.folder.parent))
+    _, storing = both_services(Mock(publish=folder.publish, stream=folder.stream))
+    assert "RoundRobinPartitioning(3)" in storing
+
+
+def test_a_batch_without_an_eligible_post_stores_nothing(store, feed, both_services):
+    feed.add(post(1, "good tea", is_retweet=True))
+    both_services(FolderTopic(str(feed.folder.parent)))
+    assert all(stored.read().isEmpty() for stored in (store.history, store.current, store.archive))
+
+
 def test_answers_meet_their_posts_in_any_order(
     spark, odd_dir, store, feed, rough_ride, matches_job
 ):
