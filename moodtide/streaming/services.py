@@ -173,12 +173,14 @@ def _start_writers(
     name: str,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Feed all `writers` from one decoded copy of each batch, after honouring its `notices`."""
+    """Honour a batch's `notices`, then feed the quarantine and `writers` from one decoded copy."""
+    rejected = store.table(REJECTED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        compact_when_due(schedule, batch_id, rejected)
         with cached(for_storing(batch)) as decoded:
-            # Fill the cache first, or writers that start together might each read the log.
-            decoded.count()
+            # This also fills the cache, or writers that start together might each read the log.
+            quarantine(store, decoded)
             in_parallel(batch.sparkSession, lambda writer: writer(decoded, batch_id), writers)
 
     def erase_and_write(batch: DataFrame, batch_id: int) -> None:
@@ -204,18 +206,15 @@ def _history_writer(store: Store, interval: int, schedule: Schedule) -> BatchWri
                 return
             totals = plus_stored(increments, sums.before(batch_id), minutes)
             stored = sums.upsert_and_read(totals, batch_id)
-        snapshot.follow(store.history.upsert(with_means(stored)))
+        snapshot.follow(store.history.upsert(with_means(stored)), minutes[-1])
 
     return write
 
 
 def _text_writer(store: Store, interval: int, schedule: Schedule) -> BatchWriter:
-    rejected = store.table(REJECTED)
-
     def write(messages: DataFrame, batch_id: int) -> None:
-        compact_when_due(schedule, batch_id, store.archive, rejected)
+        compact_when_due(schedule, batch_id, store.archive)
         store.archive.upsert(archive_rows(without_withdrawn(store, messages), interval))
-        quarantine(store, messages)
 
     return write
 
@@ -230,20 +229,24 @@ class _SnapshotKeeper:
 
     def __init__(self, store: Store) -> None:
         self._store = store
-        self._recent = store.history
-
-    def follow(self, version: int) -> None:
-        """Replace the snapshot if the write of `version` touched the newest minute."""
-        recent = self._recent.listed()
-        newest = (
-            recent.read_all_versions()
-            .where(F.col("day").isin(recent.days()[-1:]))
-            .groupBy("timestamp")
-            .agg(F.min("_write").alias("first_write"), F.max("_version").alias("version"))
-            .orderBy(F.desc("timestamp"))
+        self._first_write = 0
+
+    def follow(self, version: int, last_minute: int) -> None:
+        """Replace the snapshot if the `last_minute` of the write of `version` is the newest."""
+        history = self._store.history.listed()
+        # File statistics rule out this write, and those that end before its last minute, unread.
+        newest_elsewhere = (
+            history.written_since(self._first_write)
+            .read_all_versions()
+            .where(F.col("day").isin(history.days()[-1:]))
+            .where((F.col("_version") != version) & (F.col("timestamp") >= last_minute))
+            .select("timestamp", "_write")
+            .orderBy(F.desc("timestamp"), "_write")
             .first()
         )
-        if newest and newest.version == version:
-            self._recent = self._store.history.written_since(newest.first_write)
-            recent = recent.written_since(newest.first_write)
-            self._store.current.replace(recent.read_between("timestamp", newest.timestamp))
+        # A write is numbered by the clock just after its version, so the version finds it.
+        newest, first_write = newest_elsewhere or (last_minute, version)
+        if newest == last_minute:
+            self._first_write = first_write
+            recent = history.written_since(first_write)
+            self._store.current.replace(recent.read_between("timestamp", newest))

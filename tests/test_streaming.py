@@ -44,6 +44,7 @@ from tests.builders import (
     message,
     minute,
     post,
+    raw_message,
     rows_of,
     table,
 )
@@ -72,6 +73,12 @@ class Inbox:
         return [rows[part::parts] for part in range(parts)]
 
 
+def jobs_run(spark, query) -> int:
+    """Wait for a stream, and count its Spark jobs. Adaptive execution runs one for each stage."""
+    wait_for(query)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId))
+
+
 @pytest.fixture
 def log(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path, "messages")
@@ -284,6 +291,42 @@ def test_only_the_newest_minute_changes_the_snapshot(spark, store, log):
     assert snapshot_after(message(5, 60, keyword="rain")) == [("rain", 1)]
 
 
+def test_a_running_service_gathers_the_newest_minute_from_several_batches(store, log):
+    query = services.start_history(log.stream, store, schedule=Schedule(every=1))
+
+    def snapshot_after(*rows):
+        log.add(*rows)
+        query.processAllAvailable()
+        return rows_of(store.current.read(), "keyword", "count")
+
+    try:
+        assert snapshot_after(message(1, 0, keyword="sun"), message(2, 60)) == [("tea", 1)]
+        assert snapshot_after(message(None, 61, keyword="rain")) == [("rain", 0), ("tea", 1)]
+        assert snapshot_after(message(3, -clock.DAY)) == [("rain", 0), ("tea", 1)]
+        assert snapshot_after(message(2, 62, keyword="rain")) == [("rain", 1), ("tea", 1)]
+        assert snapshot_after(message(4, 63), message(5, clock.DAY, keyword="sun")) == [("sun", 1)]
+    finally:
+        query.stop()
+
+
+def test_storing_a_batch_of_odd_messages_takes_no_spare_pass(spark, store, log):
+    # The broken messages are made up for the test.
+    broken = raw_message(2, None), raw_message(3, ""), message(4, None), message(5, 0, keyword=None)
+    log.add(message(1, 0, 1.0), message(1, 1, 1.0, text=None), message(None, 2, -0.5), *broken)
+    jobs = jobs_run(spark, services.start_storing(log.stream, store))
+    assert rows_of(store.history.read(), "count", "sentiment") == [(2, "0.500")]
+    assert rows_of(store.current.read(), "count", "sentiment") == [(2, "0.500")]
+    assert rows_of(store.archive.read(), "id", "text") == [(1, None)]
+    assert rows_of(store.table(REJECTED).read().groupBy("reason").count()) == [
+        ("bad_json", 4),
+        ("bad_key", 1),
+        ("no_keyword", 2),
+        ("no_time", 2),
+    ]
+    needed = {"quarantine": 1, "archive": 2, "sums": 6, "history": 1, "snapshot": 3}
+    assert 0 < jobs <= sum(needed.values())
+
+
 def test_each_message_is_read_once_and_a_restart_reads_only_what_is_new(spark, store, log):
     def rows_read():
         query = services.start_storing(log.stream, store)
