Work out each batch of the resend-free history only once

Symptom: stream_sentiment_without_resends computed a batch's winning messages twice and grouped them by minute three times.
Evidence: On 300,000 messages, a second read of the stored copies refreshed their table and so emptied the cache of the winners, and three shuffles of 206,325 rows each met in one stage that took 120 MB a task.
Fix: A listed table is refreshed once, when it is listed. Only stored messages are matched against the touched minutes, only minutes that lost a message are offered for deletion, and no rivals are sought while nothing is stored.
Effect: at 1 GB of input CPU 540 -> 441 s, shuffle 0.42 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.13 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 237 -> 113 MB; at 6 GB of input CPU 1149 -> 979 s, shuffle 2.13 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 6.76 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 242 -> 285 MB; with hot keys, at 1 GB of input CPU 549 -> 432 s, shuffle 0.42 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.13 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 237 -> 113 MB.

@@ -155,12 +155,17 @@ class KeyedTable(Table):
 
     def listed(self) -> KeyedTable:
         """The table as it is now, for several reads that share one listing of its partitions."""
+        self.spark.catalog.refreshTable(self.name)
         return replace(self, listing=tuple(self._partitions()))
 
     def days(self) -> list[str]:
         """The days that hold files, oldest first."""
         return sorted({day for day, _ in self._partitions()})
 
+    def has_files(self) -> bool:
+        """Whether anything is stored, if only in the copy of an interrupted rewrite."""
+        return bool(self.days() or abandoned_copy(self._copies))
+
     def unsettled_days(self, max_writes: int = 1) -> list[str]:
         """The days of more than `max_writes` writes, oldest first. They may hold old versions."""
         return _unsettled(self._partitions(), max_writes)
@@ -251,6 +256,10 @@ class KeyedTable(Table):
         if days:
             self._overwrite(days, keep)
 
+    def _scan(self) -> DataFrame:
+        # A refresh also empties every cache that was built on an earlier read of this listing.
+        return super()._scan() if self.listing is None else self.spark.table(self.name)
+
     def _overwrite(self, days: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> None:
         stored = self._scan().where(self.visible).where(F.col("day").isin(list(days)))
         rows = self._as_stored(keep(self._winners(stored)), _write=_now())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 from operator import or_
 
@@ -14,7 +15,7 @@ from moodtide.functions import clock
 from moodtide.functions.scores import SCORES
 from moodtide.operators.buckets import score_summary
 from moodtide.operators.messages import arrival, for_history, post_id
-from moodtide.operators.relational import distinct_times, first_per_key
+from moodtide.operators.relational import distinct_times, first_per_key, skew_join
 from moodtide.session import cached
 from moodtide.sources.store import STATE_PREFIX, Store
 from moodtide.sources.tables import KeyedTable, TableSpec
@@ -64,29 +65,36 @@ def start_history_without_resends(
 def _recount(history: KeyedTable, counted: KeyedTable, firsts: DataFrame, batch_id: int) -> None:
     """Redo the minutes that the posts in `firsts` count in now, or counted in before."""
     past = counted.before(batch_id).listed()
-    rivals = past.read().where(_could_be_among(firsts)).join(firsts, _POST, "left_semi")
-    contest = firsts.withColumn("is_new", F.lit(True)).unionByName(
-        rivals.withColumn("is_new", F.lit(False))
-    )
-    wins = F.row_number().over(Window.partitionBy(*_POST).orderBy("arrival", "is_new")) == 1
-    # A new message that wins starts to count, and a stored one that loses stops.
-    with cached(contest.withColumn("wins", wins).where("wins = is_new")) as changes:
+    with _changes(past, firsts) as changes:
         if not (times := distinct_times(changes, "timestamp")):
             return
         winners, displaced = changes.where("wins"), changes.where("NOT wins")
         touched = changes.select(*MINUTE_KEY).distinct()
         minutes = (
-            past.read_at("timestamp", times)
+            skew_join(past.read_at("timestamp", times), touched, MINUTE_KEY, "left_semi")
             .join(displaced, _POST, "left_anti")
             .unionByName(winners.select(*COUNTED.schema.names))
             .groupBy(*MINUTE_KEY)
             .agg(*score_summary())
-            .join(touched, list(MINUTE_KEY), "left_semi")
         )
-        history.supersede(touched, minutes)
+        # Only a minute that lost a message can be left without any.
+        history.supersede(displaced.select(*MINUTE_KEY).distinct(), minutes)
         counted.supersede(displaced, winners, batch_id)
 
 
+def _changes(past: KeyedTable, firsts: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A new message that `wins` starts to count, and a stored one that does not stops."""
+    if not past.has_files():
+        # Without rivals all of `firsts` win, and those are cached already.
+        return nullcontext(firsts.withColumn("wins", F.lit(True)))
+    rivals = past.read().where(_could_be_among(firsts)).join(firsts, _POST, "left_semi")
+    contest = firsts.withColumn("is_new", F.lit(True)).unionByName(
+        rivals.withColumn("is_new", F.lit(False))
+    )
+    wins = F.row_number().over(Window.partitionBy(*_POST).orderBy("arrival", "is_new")) == 1
+    return cached(contest.withColumn("wins", wins).where("wins = is_new"))
+
+
 def _could_be_among(messages: DataFrame) -> Column:
     """Ranges of `key` that hold all keys of `messages`, as a filter that reaches the files.
 

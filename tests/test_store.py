@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from moodtide.operators import buckets, reports
+from moodtide.session import cached
 from moodtide.sources import maintenance, tables
 from moodtide.sources.store import Store
 from tests.builders import (
@@ -68,6 +69,27 @@ def test_a_read_is_not_disturbed_by_a_later_write(store, history):
     assert rows_of(store.history.read(), "count") == [(2,)]
 
 
+def test_reading_a_listed_table_again_keeps_what_was_cached_from_it(store, history):
+    store.history.upsert(history(minute(0, "0", 1)))
+    listed = store.history.listed()
+    with cached(listed.read()) as rows:
+        assert rows.count() == 1
+        # Made-up damage, so that computing the rows again would fail.
+        for file in data_files(store.history.location):
+            file.write_text("unreadable")
+        listed.read_at("timestamp", [MIDNIGHT])
+        assert rows_of(rows, "count") == [(1,)]
+
+
+def test_a_listing_sees_what_another_session_wrote(spark, store):
+    assert not store.history.listed().has_files()
+    other = Store(spark.newSession(), store.root, store.namespace)
+    for count in (1, 2):
+        other.history.upsert(table(other.spark, "keyword_history", [minute(0, "0", count)]))
+        listed = store.history.listed()
+        assert listed.has_files() and rows_of(listed.read(), "count") == [(count,)]
+
+
 def test_a_repeated_backfill_changes_nothing(spark, store):
     log = table(spark, "messages", [message(1, 0, 1.0), message(2, 5, 0.0), message("x", 5)])
 

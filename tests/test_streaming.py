@@ -396,6 +396,38 @@ def test_an_earlier_arrival_takes_over_from_the_copy_read_first(store, log):
     assert rows_of(store.history.read(), "timestamp", "sentiment") == [(MIDNIGHT - 60, "-1.000")]
 
 
+def test_a_first_batch_with_resends_is_ranked_once_and_summed_once(spark, store, log):
+    # The broken messages are made up for the test.
+    broken = raw_message(2, None), raw_message(2, ""), message(2, None), message(2, 0, 9.0)
+    copies = [message(1, 0, 1.0)] * 2 + [message(1, 70, 2.0), message(1, 1, None, keyword="rain")]
+    log.add(*broken, *copies, message(2, 5, text=None), message("", 6, 0.5), message(None, 7, 2.0))
+    jobs = jobs_run(spark, resends.start_history_without_resends(log.stream, store))
+    assert rows_of(store.history.read(), "keyword", "count", "sentiment") == [
+        ("rain", 1, None),
+        ("tea", 3, "0.500"),
+    ]
+    needed = {"first copies": 2, "their minutes": 2, "history": 2, "counted messages": 1}
+    assert 0 < jobs <= sum(needed.values())
+
+
+def test_only_the_minutes_that_gain_or_lose_a_message_are_written_again(store, log):
+    def history_after(*rows):
+        log.add(*rows)
+        wait_for(resends.start_history_without_resends(log.stream, store))
+        stored = rows_of(store.history.read(), "keyword", "timestamp", "count")
+        return [(keyword, end - MIDNIGHT, count) for keyword, end, count in stored]
+
+    assert history_after(message(None, 0)) == []
+    tea = (message(key, seconds) for key, seconds in enumerate((0, 60, 61, 120, 121)))
+    history_after(*tea, message(1, 60, keyword="rain"))
+    assert history_after(message(0, 200), *(message(key, 1) for key in (1, 3, 4))) == [
+        ("rain", 120, 1),
+        ("tea", 60, 4),
+        ("tea", 120, 1),
+    ]
+    assert store.history.read_all_versions().where("keyword = 'rain'").count() == 1
+
+
 def test_late_messages_create_join_and_withdraw_alerts(store, log):
     def alerts_after(score, *minutes):
         log.add(*(message(1, 60 * number - 1, score) for number in minutes))
